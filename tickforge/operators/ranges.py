@@ -42,7 +42,7 @@ def with_day_bounds(df: DataFrame, day_col: str = "day", tz: str = NEW_YORK) ->
 def _parse_day(text: Column, today: Column) -> Column:
     """A date from ``today`` (any case) or ``YYYY-M-D``; NULL when neither."""
     return F.when(F.lower(text) == F.lit("today"), today).when(
-        text.rlike(_DATE_TEXT), F.try_to_date(text, F.lit("yyyy-M-d"))
+        text.rlike(_DATE_TEXT), F.try_to_date(text, "yyyy-M-d")
     )
 
 
@@ -84,7 +84,7 @@ def resolve_day_requests(requests: DataFrame, spec_col: str = "spec", today: Col
     spec = F.when(spec.isNull() | (spec == F.lit("")), F.lit("today")).otherwise(spec)
     texts = F.filter(F.transform(F.split(spec, ","), strip_space), lambda t: t != F.lit(""))
     parts = F.transform(texts, lambda t: _part(t, today, tz))
-    first_error = F.element_at(F.filter(parts, lambda p: p["error"].isNotNull()), 1)["error"]
+    first_error = F.try_element_at(F.filter(parts, lambda p: p["error"].isNotNull()), F.lit(1))["error"]
     error = F.when(F.size(parts) == 0, F.lit(NO_DATES)).otherwise(first_error)
     return requests.withColumn("parts", parts).withColumn("error", error)
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tickforge.functions.clock import local_day, month_start, week_start
 from tickforge.operators.bars import ohlc
 from tickforge.operators.merge import upsert_bars
-from tickforge.settings import DAILY, MONTHLY, NEW_YORK, PERIOD_TYPES, WEEKLY
+from tickforge.schemas import BAR_COLUMNS
+from tickforge.settings import BAR_KEY, DAILY, MONTHLY, NEW_YORK, PERIOD_TYPES, STANDARD_REFRESH, WEEKLY
 from tickforge.sources.stores import BarStore
 from tickforge.sources.tables import read_table, work_path
 
@@ -133,3 +134,107 @@ GROUP BY market_id, period_type, period_date
 OHLC_DAILY_SQL = f"SELECT * FROM ({OHLC_BARS_SQL}) WHERE period_type = 'DAILY'"
 OHLC_WEEKLY_SQL = f"SELECT * FROM ({OHLC_BARS_SQL}) WHERE period_type = 'WEEKLY'"
 OHLC_MONTHLY_SQL = f"SELECT * FROM ({OHLC_BARS_SQL}) WHERE period_type = 'MONTHLY'"
+
+
+def bar_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars rebuilt from the remote ticks of aggregated markets, upserted into the stored bars."""
+    markets = read_table(spark, tables_dir, "markets")
+    store = BarStore(spark, work_path(spark, "bars"), initial=read_table(spark, tables_dir, "stored_bars"))
+    fresh = rebuild_bars(read_table(spark, tables_dir, "remote_ticks"), markets)
+    store.replace(upsert_bars(store.read(), fresh))
+    return store.read()
+
+
+def full_refresh(store: BarStore, ticks: DataFrame, markets: DataFrame, tz: str = NEW_YORK) -> int:
+    """Refresh every bar of the aggregated markets from all ticks, as one new snapshot."""
+    return store.replace(refresh_bars(ticks, store.read(), markets, tz))
+
+
+def bar_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bar table after a full refresh from the stored ticks."""
+    store = BarStore(spark, work_path(spark, "bars"), initial=read_table(spark, tables_dir, "stored_bars"))
+    full_refresh(store, read_table(spark, tables_dir, "local_ticks"), read_table(spark, tables_dir, "markets"))
+    return store.read()
+
+
+def _standard_refresh(ticks: DataFrame, stored: DataFrame, markets: DataFrame) -> DataFrame:
+    return refresh_bars(ticks, stored, markets)
+
+
+# Bar refreshes a market can name in markets.aggregation_function; NULL means
+# the standard one.
+AGGREGATIONS = {STANDARD_REFRESH: _standard_refresh}
+
+
+def resolve_aggregation(name):
+    """The refresh function a market's settings name; an unknown name is an error."""
+    key = STANDARD_REFRESH if name is None else name
+    if key not in AGGREGATIONS:
+        raise ValueError(f"unknown aggregation function: {name!r}")
+    return AGGREGATIONS[key]
+
+
+def refresh_by_settings(ticks: DataFrame, stored: DataFrame, markets: DataFrame) -> DataFrame:
+    """Run, per aggregated market, the refresh its settings name.
+
+    Markets are grouped by the named function (a handful of names), and each
+    function runs once over the ticks of its markets; the results are merged
+    into one new bar table.
+    """
+    aggregated = markets.filter(F.col("run_aggregation"))
+    names = [r["name"] for r in aggregated.select(
+        F.coalesce(F.col("aggregation_function"), F.lit(STANDARD_REFRESH)).alias("name")).distinct().collect()]
+    functions = {name: resolve_aggregation(name) for name in names}
+    result = stored
+    for name, fn in sorted(functions.items()):
+        chosen = aggregated.filter(F.coalesce(F.col("aggregation_function"), F.lit(STANDARD_REFRESH)) == name)
+        result = fn(ticks, result, chosen)
+    return result
+
+
+def pluggable_aggregation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bar table after each aggregated market's named refresh."""
+    store = BarStore(spark, work_path(spark, "bars"), initial=read_table(spark, tables_dir, "stored_bars"))
+    store.replace(refresh_by_settings(read_table(spark, tables_dir, "local_ticks"), store.read(),
+                                      read_table(spark, tables_dir, "markets")))
+    return store.read()
+
+
+def rebuild_diff(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Rebuilt bars whose stored bar is missing or differs (NULL equals only NULL)."""
+    values = ("open", "high", "low", "close")
+    s = stored.select(*BAR_KEY, *[F.col(c).alias("stored_" + c) for c in values], F.lit(True).alias("_stored"))
+    joined = rebuilt.select(*BAR_KEY, *values).join(s, list(BAR_KEY), "left")
+    missing = F.col("_stored").isNull()
+    differs = None
+    for c in values:
+        d = ~F.col(c).eqNullSafe(F.col("stored_" + c))
+        differs = d if differs is None else (differs | d)
+    return joined.filter(missing | differs).select(
+        *BAR_KEY, missing.alias("missing"), *["stored_" + c for c in values], *values
+    )
+
+
+def bar_rebuild_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored bars that differ from a rebuild from the stored ticks."""
+    rebuilt = rebuild_bars(read_table(spark, tables_dir, "local_ticks"), read_table(spark, tables_dir, "markets"))
+    return rebuild_diff(read_table(spark, tables_dir, "stored_bars"), rebuilt)
+
+
+def bar_key_problems(bars: DataFrame) -> DataFrame:
+    """Bars breaking a rule, with the first broken one: bad_type, misaligned, inverted."""
+    ptype = F.col("period_type")
+    date = F.col("period_date")
+    problem = (
+        F.when(~F.coalesce(ptype.isin(*PERIOD_TYPES), F.lit(False)), F.lit("bad_type"))
+        .when((ptype == WEEKLY) & (week_start(date) != date), F.lit("misaligned"))
+        .when((ptype == MONTHLY) & (month_start(date) != date), F.lit("misaligned"))
+        .when(F.col("high").isNotNull() & F.col("low").isNotNull() & (F.col("low") > F.col("high")),
+              F.lit("inverted"))
+    )
+    return bars.select(*BAR_KEY, problem.alias("problem")).filter(F.col("problem").isNotNull())
+
+
+def bar_table_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored bars with an unknown period type, a misaligned period date, or low above high."""
+    return bar_key_problems(read_table(spark, tables_dir, "stored_bars"))
