@@ -16,11 +16,12 @@ import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tickforge.schemas import BAR_COLUMNS, BARS, TICK_COLUMNS, TICKS
 
 
-def _read_parquet_or_none(spark: SparkSession, path: str, schema=None):
+def read_parquet_or_none(spark: SparkSession, path: str, schema=None):
     reader = spark.read if schema is None else spark.read.schema(schema)
     try:
         return reader.parquet(path)
@@ -33,24 +34,35 @@ def _read_parquet_or_none(spark: SparkSession, path: str, schema=None):
 class TickStore:
     """An insert-only tick table: ``base`` (read-only, may be None) plus appends."""
 
-    def __init__(self, spark: SparkSession, path: str, base: DataFrame = None, partition_by=("market_id",)):
+    def __init__(self, spark: SparkSession, path: str, base: DataFrame = None, partition_by=("market_id",),
+                 keep_seq: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
         self.base = base
         self.partition_by = tuple(partition_by)
+        self.keep_seq = keep_seq
 
-    def appended(self) -> DataFrame:
-        """Rows appended under this store's own path (empty when none)."""
+    def _schema(self):
         # Partition values are read with a declared type: a market id that
         # looks like a number must stay a string.
-        schema = TICKS
+        schema = T.StructType(list(TICKS.fields))
+        if self.keep_seq:
+            schema = schema.add("seq", T.LongType())
         for name in self.partition_by:
             if name not in TICK_COLUMNS:
-                schema = schema.add(name, "string")
-        df = _read_parquet_or_none(self.spark, self.path, schema)
+                schema = schema.add(name, T.StringType())
+        return schema
+
+    def appended(self, with_extra: bool = False) -> DataFrame:
+        """Rows appended under this store's own path (empty when none).
+
+        ``with_extra`` keeps the feed sequence number (when kept) and routing columns.
+        """
+        schema = self._schema()
+        df = read_parquet_or_none(self.spark, self.path, schema)
         if df is None:
-            return self.spark.createDataFrame([], TICKS)
-        return df.select(*TICK_COLUMNS)
+            df = self.spark.createDataFrame([], schema)
+        return df if with_extra else df.select(*TICK_COLUMNS)
 
     def read(self) -> DataFrame:
         """All ticks: the base table and every committed append."""
@@ -66,6 +78,8 @@ class TickStore:
         does not check keys, so one writer per store is assumed.
         """
         extra = [c for c in self.partition_by if c not in TICK_COLUMNS]
+        if self.keep_seq:
+            extra = ["seq"] + extra
         out = ticks.select(*TICK_COLUMNS, *extra)
         (
             out.sortWithinPartitions(*self.partition_by, "time_raw")
@@ -87,7 +101,7 @@ class BarStore:
         self.initial = initial
 
     def latest_version(self):
-        df = _read_parquet_or_none(self.spark, self.path)
+        df = read_parquet_or_none(self.spark, self.path)
         if df is None:
             return None
         versions = [int(m.group(1)) for f in df.inputFiles() for m in [_VERSION.search(f)] if m]
