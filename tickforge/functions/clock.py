@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tickforge.settings import NEW_YORK
 
-# The UTC epoch as a zone-less timestamp.
-_EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+def _epoch() -> Column:
+    """The UTC epoch as a zone-less timestamp."""
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 # Instants the tick store accepts: years 1 to 9999 in UTC, in epoch milliseconds.
 MIN_TIME_RAW = -62135596800000
@@ -29,7 +30,7 @@ def _col(c):
 
 def utc_clock(time_raw) -> Column:
     """The UTC wall clock of an epoch-millisecond instant, as TIMESTAMP_NTZ."""
-    return F.timestamp_add("MILLISECOND", _col(time_raw), _EPOCH)
+    return F.timestamp_add("MILLISECOND", _col(time_raw), _epoch())
 
 
 def wall_clock(time_raw, tz: str = NEW_YORK) -> Column:
@@ -43,7 +44,7 @@ def wall_clock(time_raw, tz: str = NEW_YORK) -> Column:
 
 def clock_ms(ts) -> Column:
     """Milliseconds of a zone-less timestamp since 1970-01-01 00:00:00."""
-    return F.timestamp_diff("MILLISECOND", _EPOCH, _col(ts))
+    return F.timestamp_diff("MILLISECOND", _epoch(), _col(ts))
 
 
 def wall_order_key(time_raw, tz: str = NEW_YORK) -> Column:
