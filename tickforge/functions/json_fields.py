@@ -76,13 +76,18 @@ def decode_one(message, decoder=None):
     return (True,) + tuple(_field_text(obj.get(name)) for name in FIELDS)
 
 
-@F.pandas_udf(DECODED)
 def _decode_batch(messages: pd.Series) -> pd.DataFrame:
     decoder = _decoder()
     rows = [decode_one(m, decoder) for m in messages]
     return pd.DataFrame(rows, columns=("valid",) + FIELDS)
 
 
+# Marked non-deterministic only so the optimizer keeps one evaluation per
+# message: otherwise a filter on the decoded fields is pushed below the
+# projection and the decoder runs twice.
+_decode_udf = F.pandas_udf(_decode_batch, DECODED).asNondeterministic()
+
+
 # Ship this module's code with the UDF, so Python workers need no installed copy
 # of the package (the same effect as --py-files for this one module).
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -91,4 +96,4 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def decode_json_fields(message) -> Column:
     """Struct ``<valid, type, id, time, value>`` decoded from a message column."""
     col = F.col(message) if isinstance(message, str) else message
-    return _decode_batch(col)
+    return _decode_udf(col)

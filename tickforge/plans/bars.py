@@ -15,7 +15,7 @@ from tickforge.operators.merge import upsert_bars
 from tickforge.schemas import BAR_COLUMNS
 from tickforge.settings import BAR_KEY, DAILY, MONTHLY, NEW_YORK, PERIOD_TYPES, STANDARD_REFRESH, WEEKLY
 from tickforge.sources.stores import BarStore
-from tickforge.sources.tables import read_table, work_path
+from tickforge.sources.tables import materialize, read_table, work_path
 
 
 def aggregated_markets(markets: DataFrame) -> DataFrame:
@@ -72,9 +72,11 @@ def ticks_of_periods(ticks: DataFrame, periods: DataFrame, tz: str = NEW_YORK) -
 def refresh_periods(ticks: DataFrame, stored: DataFrame, periods: DataFrame, tz: str = NEW_YORK) -> DataFrame:
     """Incremental refresh: recompute only the given periods from all their ticks
     and upsert them; every other stored bar stays exactly as it is."""
+    # The period list is small (bounded by markets times calendar periods) and
+    # is read three times below, so it is computed once.
+    periods = materialize(periods.select("market_id", "period_type", "period_date").distinct())
     fresh = ohlc(ticks_of_periods(ticks, periods, tz), PERIOD_TYPES, tz)
-    fresh = fresh.join(periods.select("market_id", "period_type", "period_date").distinct(),
-                       ["market_id", "period_type", "period_date"], "left_semi")
+    fresh = fresh.join(periods, ["market_id", "period_type", "period_date"], "left_semi")
     return upsert_bars(stored, fresh)
 
 

@@ -28,9 +28,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="tickforge-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def work_path(spark: SparkSession, name: str) -> str:
