@@ -107,3 +107,41 @@ def archive_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     scan = archive_scan(spark, tables_dir)
     valid = archive_key_counts(scan).filter(F.col("valid")).select("market_id")
     return ohlc(scan.join(valid, "market_id", "left_semi"), PERIOD_TYPES)
+
+
+# Reference SQL (DuckDB).  Archive prices are rounded through their shortest
+# decimal text, as the loader does.
+ARCHIVE_SCAN_SQL = """
+SELECT a.market_id, a.time_raw, CAST(CAST(a.price AS VARCHAR) AS DECIMAL(18,2)) AS price
+FROM archive_ticks a
+WHERE a.market_id IN (SELECT market_id FROM markets WHERE archive_path IS NOT NULL)
+"""
+
+ARCHIVE_KEY_CHECK_SQL = f"""
+WITH s AS ({ARCHIVE_SCAN_SQL})
+SELECT market_id, count(*) AS rows,
+       count(*) FILTER (WHERE time_raw IS NULL) AS null_keys,
+       count(time_raw) - count(DISTINCT time_raw) AS repeated_keys,
+       count(*) FILTER (WHERE time_raw IS NULL) = 0 AND count(time_raw) = count(DISTINCT time_raw) AS valid
+FROM s GROUP BY market_id
+"""
+
+BOOTSTRAP_REPORT_SQL = f"""
+WITH k AS ({ARCHIVE_KEY_CHECK_SQL}),
+r AS (
+  SELECT m.market_id,
+         CASE WHEN m.archive_path IS NULL OR k.rows IS NULL THEN 'no_archive'
+              WHEN EXISTS (SELECT 1 FROM local_ticks t WHERE t.market_id = m.market_id) THEN 'skipped_not_empty'
+              WHEN NOT k.valid THEN 'invalid'
+              ELSE 'loaded' END AS status,
+         k.rows
+  FROM markets m LEFT JOIN k ON k.market_id = m.market_id)
+SELECT market_id, status, CASE WHEN status = 'loaded' THEN rows ELSE 0 END AS rows_loaded FROM r
+"""
+
+ARCHIVE_BOOTSTRAP_SQL = f"""
+WITH s AS ({ARCHIVE_SCAN_SQL}), r AS ({BOOTSTRAP_REPORT_SQL})
+SELECT market_id, time_raw, price FROM local_ticks
+UNION ALL
+SELECT market_id, time_raw, price FROM s WHERE market_id IN (SELECT market_id FROM r WHERE status = 'loaded')
+"""

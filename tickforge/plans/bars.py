@@ -240,3 +240,49 @@ def bar_key_problems(bars: DataFrame) -> DataFrame:
 def bar_table_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored bars with an unknown period type, a misaligned period date, or low above high."""
     return bar_key_problems(read_table(spark, tables_dir, "stored_bars"))
+
+
+def _bars_sql(ticks_sql: str) -> str:
+    """Reference bars over the ticks a query names."""
+    return OHLC_BARS_SQL.replace("FROM local_ticks", f"FROM ({ticks_sql})")
+
+
+def _upsert_sql(fresh_sql: str, stored: str = "stored_bars") -> str:
+    return f"""
+WITH f AS ({fresh_sql})
+SELECT coalesce(s.market_id, f.market_id) AS market_id, coalesce(s.period_type, f.period_type) AS period_type,
+       coalesce(s.period_date, f.period_date) AS period_date,
+       CASE WHEN s.market_id IS NOT NULL THEN s.open ELSE f.open END AS open,
+       CASE WHEN f.market_id IS NOT NULL THEN f.high ELSE s.high END AS high,
+       CASE WHEN f.market_id IS NOT NULL THEN f.low ELSE s.low END AS low,
+       CASE WHEN f.market_id IS NOT NULL THEN f.close ELSE s.close END AS close
+FROM {stored} s FULL OUTER JOIN f
+  ON s.market_id = f.market_id AND s.period_type = f.period_type AND s.period_date = f.period_date
+"""
+
+
+_AGGREGATED = "market_id IN (SELECT market_id FROM markets WHERE run_aggregation)"
+
+BAR_UPSERT_SQL = _upsert_sql(_bars_sql(f"SELECT * FROM remote_ticks WHERE {_AGGREGATED}"))
+BAR_REFRESH_SQL = _upsert_sql(_bars_sql(f"SELECT * FROM local_ticks WHERE {_AGGREGATED}"))
+
+BAR_REBUILD_DIFF_SQL = f"""
+WITH r AS ({_bars_sql(f"SELECT * FROM local_ticks WHERE {_AGGREGATED}")})
+SELECT r.market_id, r.period_type, r.period_date, s.market_id IS NULL AS missing,
+       s.open AS stored_open, s.high AS stored_high, s.low AS stored_low, s.close AS stored_close,
+       r.open, r.high, r.low, r.close
+FROM r LEFT JOIN stored_bars s
+  ON s.market_id = r.market_id AND s.period_type = r.period_type AND s.period_date = r.period_date
+WHERE s.market_id IS NULL OR s.open IS DISTINCT FROM r.open OR s.high IS DISTINCT FROM r.high
+   OR s.low IS DISTINCT FROM r.low OR s.close IS DISTINCT FROM r.close
+"""
+
+BAR_TABLE_VALIDATION_SQL = """
+SELECT market_id, period_type, period_date,
+       CASE WHEN period_type NOT IN ('DAILY', 'WEEKLY', 'MONTHLY') THEN 'bad_type'
+            WHEN period_type = 'WEEKLY' AND isodow(period_date) <> 1 THEN 'misaligned'
+            WHEN period_type = 'MONTHLY' AND day(period_date) <> 1 THEN 'misaligned'
+            WHEN high IS NOT NULL AND low IS NOT NULL AND low > high THEN 'inverted' END AS problem
+FROM stored_bars
+WHERE problem IS NOT NULL
+"""

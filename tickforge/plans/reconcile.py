@@ -90,3 +90,40 @@ def tick_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = TickStore(spark, work_path(spark, "ticks"), base=local)
     migrate(store, remote)
     return store.read()
+
+
+# Reference SQL (DuckDB).
+_NY_DAY = "CAST(timezone('America/New_York', timezone('UTC', epoch_ms(time_raw))) AS DATE)"
+
+PRICE_CONFLICTS_SQL = """
+SELECT r.market_id, r.time_raw, r.price AS remote_price, l.price AS local_price
+FROM remote_ticks r JOIN local_ticks l ON r.market_id = l.market_id AND r.time_raw = l.time_raw
+WHERE r.price IS DISTINCT FROM l.price
+"""
+
+REMOTE_LOCAL_RECONCILE_SQL = f"""
+WITH j AS (
+  SELECT coalesce(r.market_id, l.market_id) AS market_id, coalesce(r.time_raw, l.time_raw) AS time_raw,
+         r.market_id IS NOT NULL AS in_r, l.market_id IS NOT NULL AS in_l, r.price AS rp, l.price AS lp
+  FROM remote_ticks r FULL OUTER JOIN local_ticks l ON r.market_id = l.market_id AND r.time_raw = l.time_raw)
+SELECT market_id, {_NY_DAY} AS day,
+       count(*) FILTER (WHERE in_r) AS remote_ticks, count(*) FILTER (WHERE in_l) AS local_ticks,
+       count(*) FILTER (WHERE in_r AND NOT in_l) AS missing_local,
+       count(*) FILTER (WHERE in_l AND NOT in_r) AS extra_local,
+       count(*) FILTER (WHERE in_r AND in_l AND rp IS DISTINCT FROM lp) AS price_conflicts
+FROM j GROUP BY 1, 2
+"""
+
+MIGRATION_REPORT_SQL = """
+SELECT r.market_id, count(*) AS fetched, count(*) FILTER (WHERE l.market_id IS NULL) AS inserted,
+       count(*) FILTER (WHERE l.market_id IS NOT NULL AND r.price IS DISTINCT FROM l.price) AS conflicts
+FROM remote_ticks r LEFT JOIN local_ticks l ON r.market_id = l.market_id AND r.time_raw = l.time_raw
+GROUP BY r.market_id
+"""
+
+TICK_MIGRATION_SQL = """
+SELECT market_id, time_raw, price FROM local_ticks
+UNION ALL
+SELECT r.market_id, r.time_raw, r.price FROM remote_ticks r
+WHERE NOT EXISTS (SELECT 1 FROM local_ticks l WHERE l.market_id = r.market_id AND l.time_raw = r.time_raw)
+"""

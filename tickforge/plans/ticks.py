@@ -91,3 +91,53 @@ def day_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Half-open epoch-millisecond bounds of every New York day holding a stored tick."""
     days = with_periods(_ticks(spark, tables_dir).select("time_raw")).select("day").distinct()
     return with_day_bounds(days, "day")
+
+
+# Reference SQL (DuckDB) for the per-tick views and accounting.
+_NY_CLOCK = "timezone('America/New_York', timezone('UTC', epoch_ms(time_raw)))"
+
+LOCAL_WALL_CLOCK_SQL = f"SELECT market_id, time_raw, {_NY_CLOCK} AS time_est FROM local_ticks"
+
+PERIOD_BUCKETS_SQL = f"""
+SELECT market_id, time_raw, CAST({_NY_CLOCK} AS DATE) AS day,
+       CAST(date_trunc('week', {_NY_CLOCK}) AS DATE) AS week,
+       CAST(date_trunc('month', {_NY_CLOCK}) AS DATE) AS month
+FROM local_ticks
+"""
+
+FIRST_LAST_PRICE_SQL = f"""
+SELECT market_id, CAST({_NY_CLOCK} AS DATE) AS day,
+       (array_agg(time_raw ORDER BY {_NY_CLOCK}, time_raw))[1] AS first_time_raw,
+       (array_agg(price ORDER BY {_NY_CLOCK}, time_raw))[1] AS first_price,
+       (array_agg(time_raw ORDER BY {_NY_CLOCK} DESC, time_raw DESC))[1] AS last_time_raw,
+       (array_agg(price ORDER BY {_NY_CLOCK} DESC, time_raw DESC))[1] AS last_price
+FROM local_ticks GROUP BY 1, 2
+"""
+
+TICK_INVENTORY_SQL = f"""
+SELECT market_id, count(*) AS ticks, count(*) FILTER (WHERE price IS NULL) AS null_prices,
+       min(time_raw) AS first_time_raw, max(time_raw) AS last_time_raw,
+       count(DISTINCT CAST({_NY_CLOCK} AS DATE)) AS days
+FROM local_ticks GROUP BY market_id
+"""
+
+LAST_TICK_PER_MARKET_SQL = f"""
+SELECT market_id, time_raw, price, {_NY_CLOCK} AS time_est
+FROM local_ticks
+QUALIFY row_number() OVER (PARTITION BY market_id ORDER BY time_raw DESC) = 1
+"""
+
+HAS_TICKS_SQL = """
+SELECT m.market_id, EXISTS (SELECT 1 FROM local_ticks t WHERE t.market_id = m.market_id) AS has_ticks
+FROM markets m
+"""
+
+DAY_BOUNDS_SQL = f"""
+WITH d AS (SELECT DISTINCT CAST({_NY_CLOCK} AS DATE) AS day FROM local_ticks),
+b AS (
+  SELECT day,
+         epoch_ms(timezone('America/New_York', CAST(day AS TIMESTAMP))) AS start_ms,
+         epoch_ms(timezone('America/New_York', CAST(day + 1 AS TIMESTAMP))) AS end_ms
+  FROM d)
+SELECT day, start_ms, end_ms, CAST((end_ms - start_ms) / 3600000 AS INTEGER) AS hours FROM b
+"""
