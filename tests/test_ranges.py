@@ -75,7 +75,9 @@ def test_range_join_path_matches_literal_path(spark, monkeypatch):
     literal = sorted(r["time_raw"] for r in rg.filter_ranges(ticks, ranges).collect())
     monkeypatch.setattr(rg, "LITERAL_RANGES", 2)
     joined = sorted(r["time_raw"] for r in rg.filter_ranges(ticks, ranges).collect())
-    assert literal == joined == sorted(t for t, _ in EDGE_TICKS)
+    monkeypatch.setattr(rg, "MERGE_LIMIT", 1)
+    unmerged = sorted(r["time_raw"] for r in rg.filter_ranges(ticks, ranges).collect())
+    assert literal == joined == unmerged == sorted(t for t, _ in EDGE_TICKS)
 
 
 def test_day_bounds_cover_23_24_and_25_hour_days(spark):

@@ -23,11 +23,24 @@ ACCEPTED = "accepted"
 FILTERED = "filtered"
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-bound Python work.
+
+    A source with fewer splits than the cluster has cores (one large file, a
+    small micro-batch) would run the decoder in a few tasks.  Sources with
+    enough splits are left as they are, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def decode_messages(feed: DataFrame, message_col: str = "message") -> DataFrame:
     """Add ``valid``, ``type``, ``id``, ``time`` and ``value`` decoded from the
     message text (all NULL for an invalid message)."""
     decoded = decode_json_fields(message_col)
-    return feed.withColumn("_decoded", decoded).select(
+    return spread_for_python(feed).withColumn("_decoded", decoded).select(
         "*",
         F.col("_decoded.valid").alias("valid"),
         F.col("_decoded.type").alias("type"),

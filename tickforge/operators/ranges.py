@@ -131,50 +131,77 @@ def _distinct_ranges(ranges: DataFrame) -> DataFrame:
     )
 
 
-def _merge_literal(rows):
-    """Merge a few half-open ranges (driver side, at most LITERAL_RANGES rows)."""
+# Most distinct ranges merged on the driver; beyond it the range join works
+# on the unmerged ranges directly.
+MERGE_LIMIT = 100_000
+
+
+def merge_intervals(pairs):
+    """Merge half-open (start, end) pairs that overlap or touch, in order."""
     merged = []
-    for start, end in sorted(rows):
+    for start, end in sorted(pairs):
         if merged and start <= merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], end)
         else:
             merged.append([start, end])
-    return merged
+    return [tuple(m) for m in merged]
+
+
+def merged_ranges(ranges: DataFrame, limit: int = MERGE_LIMIT):
+    """The ranges' union as sorted disjoint (start_ms, end_ms) pairs, or None when
+    there are more than ``limit`` distinct ranges.  Day requests have at most
+    one distinct range per pair of calendar days, so this stays small."""
+    rows = _distinct_ranges(ranges).limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    return merge_intervals((r["start_ms"], r["end_ms"]) for r in rows)
+
+
+def _bucketed(intervals: DataFrame) -> DataFrame:
+    lo_bucket = F.floor(F.col("start_ms") / F.lit(_BUCKET_MS)).cast("long")
+    hi_bucket = F.floor((F.col("end_ms") - F.lit(1)) / F.lit(_BUCKET_MS)).cast("long")
+    return intervals.select(
+        "start_ms", "end_ms", F.explode(F.sequence(lo_bucket, hi_bucket)).alias("bucket")
+    ).select(
+        "bucket",
+        F.greatest(F.col("start_ms"), F.col("bucket") * F.lit(_BUCKET_MS)).alias("lo"),
+        F.least(F.col("end_ms"), (F.col("bucket") + F.lit(1)) * F.lit(_BUCKET_MS)).alias("hi"),
+    ).distinct()
 
 
 def filter_ranges(ticks: DataFrame, ranges: DataFrame, time_col: str = "time_raw") -> DataFrame:
     """Ticks whose time lies in at least one half-open range ``[start_ms, end_ms)``,
     each tick once however many ranges overlap it.
 
-    Few distinct ranges become an OR of literal bounds, which Spark pushes into
-    the Parquet scan.  Many ranges are cut into one-day buckets and joined with
-    a broadcast left-semi range join; the bucketed table holds at most a few rows
-    per calendar day of the requested span, so its size is bounded by the
-    calendar, and it is counted before it is broadcast.
+    The ranges are merged into disjoint intervals first.  Up to LITERAL_RANGES
+    intervals become an OR of literal bounds, which Spark pushes into the
+    Parquet scan (row groups outside every interval are skipped).  More
+    intervals are cut at day boundaries and joined with a left-semi range
+    join: the bucketed table holds at most a few rows per calendar day of the
+    requested span, it is counted before it is broadcast, and the ticks are
+    first narrowed to the overall span by literal bounds.
     """
-    distinct = _distinct_ranges(ranges)
-    few = distinct.limit(LITERAL_RANGES + 1).collect()
     t = F.col(time_col)
-    if len(few) <= LITERAL_RANGES:
-        if not few:
+    merged = merged_ranges(ranges)
+    if merged is not None and len(merged) <= LITERAL_RANGES:
+        if not merged:
             return ticks.limit(0)
         cond = None
-        for start, end in _merge_literal([(r["start_ms"], r["end_ms"]) for r in few]):
+        for start, end in merged:
             term = (t >= F.lit(start)) & (t < F.lit(end))
             cond = term if cond is None else (cond | term)
         return ticks.filter(cond)
 
-    lo_bucket = F.floor(F.col("start_ms") / F.lit(_BUCKET_MS)).cast("long")
-    hi_bucket = F.floor((F.col("end_ms") - F.lit(1)) / F.lit(_BUCKET_MS)).cast("long")
-    bucketed = distinct.select(
-        "start_ms", "end_ms", F.explode(F.sequence(lo_bucket, hi_bucket)).alias("bucket")
-    ).select(
-        "bucket",
-        F.greatest(F.col("start_ms"), F.col("bucket") * F.lit(_BUCKET_MS)).alias("lo"),
-        F.least(F.col("end_ms"), (F.col("bucket") + F.lit(1)) * F.lit(_BUCKET_MS)).alias("hi"),
-    ).distinct()
-    bounds = distinct.agg(F.min("start_ms").alias("lo"), F.max("end_ms").alias("hi")).first()
-    narrowed = ticks.filter((t >= F.lit(bounds["lo"])) & (t < F.lit(bounds["hi"])))
+    spark = ticks.sparkSession
+    if merged is not None:
+        intervals = spark.createDataFrame(merged, "start_ms long, end_ms long")
+        lo, hi = merged[0][0], merged[-1][1]
+    else:
+        intervals = _distinct_ranges(ranges)
+        bounds = intervals.agg(F.min("start_ms").alias("lo"), F.max("end_ms").alias("hi")).first()
+        lo, hi = bounds["lo"], bounds["hi"]
+    bucketed = _bucketed(intervals)
+    narrowed = ticks.filter((t >= F.lit(lo)) & (t < F.lit(hi)))
     keyed = narrowed.withColumn("_bucket", F.floor(t / F.lit(_BUCKET_MS)).cast("long"))
     side = bucketed
     if bucketed.count() <= BROADCAST_RANGE_ROWS:

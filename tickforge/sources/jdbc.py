@@ -11,6 +11,7 @@ and name only market_id, time_raw and price, so columns the database derives
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickforge.operators.ranges import merged_ranges
 from tickforge.schemas import PRICE, TICK_COLUMNS
 from tickforge.settings import TICK_KEY
 from tickforge.sources.tables import materialize
@@ -22,22 +23,10 @@ MAX_RANGES = 100_000
 
 def merge_ranges(ranges: DataFrame, limit: int = MAX_RANGES):
     """Distinct half-open (start_ms, end_ms) ranges, merged where they overlap or touch."""
-    rows = (
-        ranges.select("start_ms", "end_ms")
-        .filter(F.col("start_ms") < F.col("end_ms"))
-        .distinct()
-        .limit(limit + 1)
-        .collect()
-    )
-    if len(rows) > limit:
+    merged = merged_ranges(ranges, limit)
+    if merged is None:
         raise ValueError(f"more than {limit} distinct ranges; read the table by larger ranges")
-    merged = []
-    for start, end in sorted((r["start_ms"], r["end_ms"]) for r in rows):
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end])
-    return [tuple(r) for r in merged]
+    return merged
 
 
 def slice_predicates(merged, splits: int, column: str = "time_raw"):
