@@ -152,3 +152,61 @@ def test_filter_ranges_and_request_counts(spark, folder):
               for rid, (err, ps) in expanded if not err}
     got_counts = {r["request_id"]: r["ticks"] for r in sync.request_tick_counts(spark, folder).collect()}
     assert got_counts == counts
+
+
+def _chosen(folder):
+    expanded = _requests(folder)
+    remote = _read(folder, "remote_ticks")
+    ranges = [(s, e) for _, (err, ps) in expanded if not err for _, _, s, e in ps]
+    return {(m, int(t)): (None if pd.isna(p) else p) for m, t, p in zip(remote.market_id, remote.time_raw, remote.price)
+            if any(s <= int(t) < e for s, e in ranges)}
+
+
+def test_day_sync_and_reports(spark, folder):
+    local = _local(folder)
+    chosen = _chosen(folder)
+    added = {k: v for k, v in chosen.items() if k not in local}
+    got = {(r["market_id"], r["time_raw"]): r["price"] for r in sync.day_sync(spark, folder).collect()}
+    assert got == {**local, **added}
+    report = {r["market_id"]: (r["fetched"], r["inserted"], r["already_present"])
+              for r in sync.sync_report(spark, folder).collect()}
+    expected = {}
+    for (m, _) in chosen:
+        f, i, a = expected.get(m, (0, 0, 0))
+        new = (m, _) in added
+        expected[m] = (f + 1, i + int(new), a + int(not new))
+    assert report == expected
+    days = {(r["market_id"], r["day"]) for r in sync.sync_touched_days(spark, folder).collect()}
+    assert days == {(m, brute.local_date(t)) for m, t in added}
+
+
+def test_sync_then_refresh(spark, folder):
+    local = _local(folder)
+    added = {k: v for k, v in _chosen(folder).items() if k not in local}
+    ticks = {**local, **added}
+    markets = _read(folder, "markets")
+    aggregated = set(markets[markets.run_aggregation.fillna(False)].market_id)
+    touched = {(m, pt, pd_) for (m, t) in added if m in aggregated for pt, pd_ in brute.periods_of(brute.local_date(t))}
+    fresh = {k: v for k, v in brute.bars((m, t, p) for (m, t), p in ticks.items()).items() if k in touched}
+    expected = brute.upsert(_stored_bars(folder), fresh)
+    got = {(r["market_id"], r["period_type"], r["period_date"]): (r["open"], r["high"], r["low"], r["close"])
+           for r in sync.sync_then_refresh(spark, folder).collect()}
+    assert got == expected
+
+
+def test_incremental_bar_refresh(spark, folder):
+    rows = _feed_outcomes(folder)
+    local = _local(folder)
+    firsts = brute.first_writes([(s, sub, t, p) for s, sub, o, t, p, _ in rows if o == "accepted"])
+    ticks = dict(local)
+    for k, (_, p) in firsts.items():
+        ticks.setdefault(k, p)
+    markets = _read(folder, "markets")
+    aggregated = set(markets[markets.run_aggregation.fillna(False)].market_id)
+    touched = {(sub, pt, pd_) for s, sub, o, t, p, _ in rows if o == "accepted" and sub in aggregated
+               for pt, pd_ in brute.periods_of(brute.local_date(t))}
+    fresh = {k: v for k, v in brute.bars((m, t, p) for (m, t), p in ticks.items()).items() if k in touched}
+    expected = brute.upsert(_stored_bars(folder), fresh)
+    got = {(r["market_id"], r["period_type"], r["period_date"]): (r["open"], r["high"], r["low"], r["close"])
+           for r in feed.incremental_bar_refresh(spark, folder).collect()}
+    assert got == expected
