@@ -210,3 +210,61 @@ def test_incremental_bar_refresh(spark, folder):
     got = {(r["market_id"], r["period_type"], r["period_date"]): (r["open"], r["high"], r["low"], r["close"])
            for r in feed.incremental_bar_refresh(spark, folder).collect()}
     assert got == expected
+
+
+def _history_expected(folder):
+    lines = _read(folder, "bar_history")
+    files = {"daily.csv": "DAILY", "weekly.csv": "WEEKLY", "monthly.csv": "MONTHLY"}
+    good, rejects = {}, {}
+    for r in sorted(lines.itertuples(), key=lambda r: (r.market_id, r.source_file, r.line_no)):
+        if r.source_file not in files or r.date is None or r.date == "date" or r.date.strip(brute._WS) == "":
+            continue
+        key = (r.market_id, r.source_file, r.line_no)
+        day = brute._day(r.date.strip(brute._WS), None) if r.date.strip(brute._WS).lower() != "today" else None
+        if day is None:
+            rejects[key] = "bad_date"
+            continue
+        prices = []
+        bad = False
+        for v in (r.open, r.high, r.low, r.close):
+            if v is None or v == "":
+                prices.append(None)
+                continue
+            out, _, p = brute.outcome("M", '{"type":"value","id":"M","time":1,"value":"%s"}' % v)
+            if out != "accepted":
+                bad = True
+            prices.append(p)
+        if bad:
+            rejects[key] = "bad_price"
+            continue
+        bar_key = (r.market_id, files[r.source_file], day)
+        if bar_key in good:
+            rejects[key] = "repeated"
+            continue
+        good[bar_key] = tuple(prices)
+    return good, rejects
+
+
+def test_bar_history_import_and_rejects(spark, folder):
+    from tickforge.plans import history
+    good, rejects = _history_expected(folder)
+    got = {(r["market_id"], r["source_file"], r["line_no"]): r["reason"]
+           for r in history.bar_history_rejects(spark, folder).collect()}
+    assert got == rejects
+    stored = _stored_bars(folder)
+    expected = {**{k: v for k, v in good.items() if k not in stored}, **stored}
+    got_bars = {(r["market_id"], r["period_type"], r["period_date"]): (r["open"], r["high"], r["low"], r["close"])
+                for r in history.bar_history_import(spark, folder).collect()}
+    assert got_bars == expected
+
+
+def test_exports_read_back_in_time_order(spark, folder):
+    from tickforge.plans import exports
+    local = _local(folder)
+    for job in (exports.export_parquet, exports.export_csv):
+        got = job(spark, folder).collect()
+        assert {(r["market_id"], r["time_raw"]): r["price"] for r in got} == local
+        for m in {k[0] for k in local}:
+            mine = sorted((r["position"], r["time_raw"]) for r in got if r["market_id"] == m)
+            assert [p for p, _ in mine] == list(range(1, len(mine) + 1))
+            assert [t for _, t in mine] == sorted(t for mm, t in local if mm == m)

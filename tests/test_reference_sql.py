@@ -15,6 +15,7 @@ CASES = [
     ("archive_key_check", archive.archive_key_check, archive.ARCHIVE_KEY_CHECK_SQL),
     ("bootstrap_report", archive.bootstrap_report, archive.BOOTSTRAP_REPORT_SQL),
     ("archive_bootstrap", archive.archive_bootstrap, archive.ARCHIVE_BOOTSTRAP_SQL),
+    ("archive_bars", archive.archive_bars, archive.ARCHIVE_BARS_SQL),
     ("has_ticks", ticks.has_ticks, ticks.HAS_TICKS_SQL),
     ("local_wall_clock", ticks.local_wall_clock, ticks.LOCAL_WALL_CLOCK_SQL),
     ("period_buckets", ticks.period_buckets, ticks.PERIOD_BUCKETS_SQL),

@@ -145,3 +145,20 @@ SELECT market_id, time_raw, price FROM local_ticks
 UNION ALL
 SELECT market_id, time_raw, price FROM s WHERE market_id IN (SELECT market_id FROM r WHERE status = 'loaded')
 """
+
+ARCHIVE_BARS_SQL = f"""
+WITH s AS ({ARCHIVE_SCAN_SQL}), k AS ({ARCHIVE_KEY_CHECK_SQL}),
+t AS (
+  SELECT market_id, time_raw, price,
+         timezone('America/New_York', timezone('UTC', epoch_ms(time_raw))) AS time_est
+  FROM s WHERE market_id IN (SELECT market_id FROM k WHERE valid)
+), p AS (
+  SELECT *, 'DAILY' AS period_type, CAST(time_est AS DATE) AS period_date FROM t
+  UNION ALL SELECT *, 'WEEKLY', CAST(date_trunc('week', time_est) AS DATE) FROM t
+  UNION ALL SELECT *, 'MONTHLY', CAST(date_trunc('month', time_est) AS DATE) FROM t
+)
+SELECT market_id, period_type, period_date,
+       (array_agg(price ORDER BY time_est, time_raw))[1] AS open, max(price) AS high, min(price) AS low,
+       (array_agg(price ORDER BY time_est DESC, time_raw DESC))[1] AS close
+FROM p GROUP BY market_id, period_type, period_date
+"""
