@@ -120,7 +120,9 @@ def feed_quality(classified_feed: DataFrame, new_ticks: DataFrame) -> DataFrame:
             )
         ],
     )
-    new = new_ticks.groupBy("subscription").agg(F.count(F.lit(1)).alias("new"))
+    # An accepted message's market is its subscription, so the winning message
+    # of a new tick key was sent on the connection of the key's market.
+    new = new_ticks.groupBy(F.col("market_id").alias("subscription")).agg(F.count(F.lit(1)).alias("new"))
     joined = by_outcome.join(new, "subscription", "left")
     return joined.select(
         "subscription",
@@ -137,8 +139,7 @@ def feed_quality(classified_feed: DataFrame, new_ticks: DataFrame) -> DataFrame:
 def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per subscribed market, feed messages counted by outcome."""
     cls = materialize(classified(spark, tables_dir))
-    new = _insert_if_absent(read_table(spark, tables_dir, "local_ticks"), msg.accepted_ticks(cls),
-                            carry=("subscription",))
+    new = _insert_if_absent(read_table(spark, tables_dir, "local_ticks"), msg.accepted_ticks(cls))
     return feed_quality(cls, new)
 
 
@@ -181,8 +182,8 @@ def replayed_bars(stored_ticks: DataFrame, accepted: DataFrame, stored_bars: Dat
 def batched_bar_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bar table live operation yields when the feed is replayed in daily
     batches (UTC date of arrival), each batch appending ticks then refreshing bars."""
-    accepted = msg.accepted_ticks(classified(spark, tables_dir)).withColumn(
-        "batch", local_day(F.unix_millis("received_at"), "UTC"))
+    accepted = materialize(msg.accepted_ticks(classified(spark, tables_dir)).select(
+        "seq", "market_id", "time_raw", "price", local_day(F.unix_millis("received_at"), "UTC").alias("batch")))
     bars = BarStore(spark, work_path(spark, "bars"), initial=read_table(spark, tables_dir, "stored_bars"))
     result = replayed_bars(read_table(spark, tables_dir, "local_ticks"), accepted, bars.read(),
                            read_table(spark, tables_dir, "markets"))

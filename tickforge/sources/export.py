@@ -15,8 +15,8 @@ from tickforge.schemas import PRICE
 
 FORMATS = ("parquet", "csv")
 
-# Width of the buckets used to number rows in time order (one hour of ticks).
-_POSITION_BUCKET_MS = 3_600_000
+# Width of the buckets used to number rows in time order (one minute of ticks).
+_POSITION_BUCKET_MS = 60_000
 
 
 def _check_format(fmt: str) -> str:
@@ -60,8 +60,8 @@ def with_positions(ticks: DataFrame) -> DataFrame:
     """Add ``position``: the 1-based rank of each tick by time_raw within its market.
 
     Ranks are computed in two levels so no task holds a whole market: ticks are
-    counted per (market, hour), a running sum over those counts gives each
-    hour's offset, and rows are numbered inside their hour.
+    counted per (market, minute), a running sum over those counts gives each
+    minute's offset, and rows are numbered inside their minute.
     """
     bucket = F.floor(F.col("time_raw") / F.lit(_POSITION_BUCKET_MS)).cast("long")
     keyed = ticks.withColumn("_bucket", bucket)
