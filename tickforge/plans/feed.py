@@ -61,10 +61,10 @@ def new_feed_ticks(spark: SparkSession, tables_dir: str, stored: DataFrame = Non
 def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed ticks to append (first write wins, stored ticks never change); appended
     to a tick store over local_ticks.  Returns the appended rows with their seq."""
-    store = TickStore(spark, work_path(spark, "ticks"), base=read_table(spark, tables_dir, "local_ticks"))
-    new = materialize(new_feed_ticks(spark, tables_dir, store.read()))
-    store.append(new)
-    return new.select("market_id", "time_raw", "price", "seq")
+    store = TickStore(spark, work_path(spark, "ticks"), base=read_table(spark, tables_dir, "local_ticks"),
+                      keep_seq=True)
+    store.append(new_feed_ticks(spark, tables_dir, store.read()))
+    return store.appended(with_extra=True).select("market_id", "time_raw", "price", "seq")
 
 
 def price_disagreements(incoming: DataFrame) -> DataFrame:
@@ -99,8 +99,7 @@ def incremental_bar_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     accepted = materialize(msg.accepted_ticks(classified(spark, tables_dir)).select(
         "seq", "market_id", "time_raw", "price"))
     touched = _touched(only_markets(accepted, aggregated_markets(markets)))
-    new = materialize(_insert_if_absent(store.read(), accepted))
-    store.append(new)
+    store.append(_insert_if_absent(store.read(), accepted))
     bars.replace(refresh_periods(store.read(), bars.read(), touched))
     return bars.read()
 
