@@ -31,6 +31,15 @@ def test_archive_prices_round_half_away_from_zero(spark):
     assert got == {1: D("1.01"), 2: D("-2.68"), 3: None, 4: D("2.68")}
 
 
+def test_missing_archive_file_is_skipped_with_a_warning(spark):
+    from tickforge.sources.archive import read_archive
+    with pytest.warns(UserWarning):
+        assert read_archive(spark, work_path(spark, "no-such-archive"), "BTC") is None
+    path = work_path(spark, "archive")
+    archive_df(spark, "ignored", EDGE_TICKS).drop("market_id").write.parquet(path)
+    assert read_archive(spark, path, "BTC").filter(F.col("market_id") == "BTC").count() == 13
+
+
 def test_archive_without_price_column_fails(spark):
     with pytest.raises(ArchiveSchemaError):
         conform_archive(archive_df(spark, "BTC", [(1, "1")]).drop("price"))

@@ -1,8 +1,12 @@
 """Tick archives: historical (time_raw, price) files, one archive per market."""
 
-from pyspark.sql import DataFrame
+import warnings
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickforge.sources.stores import read_parquet_or_none
+
 from tickforge.functions.numbers import price_from_double
 
 
@@ -44,3 +48,16 @@ def archive_key_counts(scan: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(~null_key, F.col("n") - 1)), F.lit(0)).cast("long").alias("repeated_keys"),
     )
     return per_market.withColumn("valid", (F.col("null_keys") == 0) & (F.col("repeated_keys") == 0))
+
+
+def read_archive(spark: SparkSession, path: str, market_id: str):
+    """One market's archive file as (market_id, time_raw, price).
+
+    A missing file is skipped with a warning (None is returned); a file
+    without time_raw or price is an error.
+    """
+    df = read_parquet_or_none(spark, path)
+    if df is None:
+        warnings.warn(f"archive {path} not found; market {market_id} is not loaded", stacklevel=2)
+        return None
+    return conform_archive(df.withColumn("market_id", F.lit(market_id)))
