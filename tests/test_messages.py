@@ -28,6 +28,11 @@ FEED = [
     (22, '{"type":"value","id":"BTC","time":15,"value":"1,234.50"}', "bad_price", None, None),
     (23, '{"type":"value","id":"BTC","time":16,"value":" 1.5"}', "bad_price", None, None),
     (24, '{"time":17,"value":1.00,"id":"BTC","type":"value","note":{"value":9}}', "accepted", 17, "1.00"),
+    (25, '{"type":"value","id":"BTC\\ud800","time":18,"value":"1"}', "filtered", None, None),
+    (26, '{"type":"value","id":"BTC","time":19,"value":"2","note":"\\udfff"}', "accepted", 19, "2.00"),
+    (27, '{"type":"value","id":"BTC","time":-62135596800001,"value":"1"}', "bad_time", None, None),
+    (28, '{"type":"value","id":"BTC","time":253402300799999,"value":"-9999999999999999.994"}', "accepted",
+     253402300799999, "-9999999999999999.99"),
 ]
 
 
@@ -49,3 +54,6 @@ def test_decoder_keeps_number_literals_and_is_strict():
     assert decode_one('{"value":NaN}')[0] is False
     assert decode_one('"value"')[0] is False
     assert decode_one('{"id":"K\\u00e9 ID"}') == (True, None, "Ké ID", None, None)
+    assert decode_one('{"id":"a\\ud800b"}') == (True, None, "a\ufffdb", None, None)
+    assert decode_one('{"id":"\\ud83d\\ude00"}') == (True, None, "\U0001F600", None, None)
+    assert decode_one("[" * 100000 + "]" * 100000)[0] is False

@@ -50,12 +50,22 @@ def _compact(value):
     return json.dumps(value, ensure_ascii=False)
 
 
+def _utf8_safe(text):
+    """Replace lone surrogates (from escapes such as \\ud800) with U+FFFD, as a
+    UTF-8 encoder does; Arrow strings must be valid UTF-8."""
+    try:
+        text.encode("utf-8")
+        return text
+    except UnicodeEncodeError:
+        return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
 def _field_text(value):
     if value is None:
         return None
     if isinstance(value, str):
-        return str(value)
-    return _compact(value)
+        return _utf8_safe(str(value))
+    return _utf8_safe(_compact(value))
 
 
 def decode_one(message, decoder=None):
