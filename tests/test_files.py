@@ -128,3 +128,18 @@ def test_history_import_keeps_stored_bars_and_is_idempotent(spark):
     kept = [r for r in first if r[1] == "DAILY" and r[2] == dt.date(2023, 12, 30)]
     assert kept == [("BTC", "DAILY", dt.date(2023, 12, 30), D("1"), D("2"), D("0.5"), D("1.5"))]
     assert len(first) == 4
+
+
+def test_history_files_read_as_numbered_lines(spark, tmp_path):
+    from tickforge.operators.history import read_history_files
+    folder = tmp_path / "BTC"
+    folder.mkdir()
+    (folder / "daily.csv").write_text("date,open,high,low,close\n2023-12-30,90,92,89,91\n2023-12-29,1,2,0.5,1.5\n")
+    (folder / "weekly.csv").write_text("date,open,high,low,close\n2023-12-18,80,95,79,88\n")
+    (folder / "monthly.csv").write_text("date,open,high,low,close\n2023-11-01,70,85,65,78\n\n")
+    lines = read_history_files(spark, {"BTC": str(folder)})
+    got = sorted((r["source_file"], r["line_no"], r["date"]) for r in lines.collect())
+    assert got == [("daily.csv", 1, "date"), ("daily.csv", 2, "2023-12-30"), ("daily.csv", 3, "2023-12-29"),
+                   ("monthly.csv", 1, "date"), ("monthly.csv", 2, "2023-11-01"),
+                   ("weekly.csv", 1, "date"), ("weekly.csv", 2, "2023-12-18")]
+    assert {r["period_type"] for r in history_bars(lines).collect()} == {"DAILY", "WEEKLY", "MONTHLY"}

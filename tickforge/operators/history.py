@@ -75,3 +75,38 @@ def history_rejects(lines: DataFrame) -> DataFrame:
     """History lines the import cannot use, with the reason."""
     ranked = rank_history(typed_history(lines))
     return ranked.filter(F.col("reason").isNotNull()).select("market_id", "source_file", "line_no", "reason")
+
+
+def read_history_files(spark, folders: dict) -> DataFrame:
+    """History CSV files as lines: market_id, source_file, line_no, date, open, high, low, close.
+
+    ``folders`` maps a market to the folder holding its daily.csv, weekly.csv
+    and monthly.csv.  Fields stay text (typing happens in ``typed_history``).
+    A small file is read by one task in order, so a per-partition increasing
+    id orders each file's lines; the line number is that order within the file
+    (the header is line 1), numbered per file, a few thousand lines each.
+    """
+    frames = []
+    for market, folder in folders.items():
+        paths = [f"{folder.rstrip('/')}/{name}" for name in FILE_PERIODS]
+        lines = (
+            spark.read.option("header", False).schema(
+                "date string, open string, high string, low string, close string")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(paths)
+            .select("*", F.col("_metadata.file_name").alias("source_file"),
+                    F.monotonically_increasing_id().alias("_order"))
+            .withColumn("market_id", F.lit(market))
+        )
+        frames.append(lines)
+    if not frames:
+        return spark.createDataFrame([], "market_id string, source_file string, line_no int, date string, "
+                                         "open string, high string, low string, close string")
+    lines = frames[0]
+    for extra in frames[1:]:
+        lines = lines.unionByName(extra)
+    order = Window.partitionBy("market_id", "source_file").orderBy("_order")
+    return lines.select(
+        "market_id", "source_file", F.row_number().over(order).cast("int").alias("line_no"),
+        "date", "open", "high", "low", "close",
+    )
