@@ -49,32 +49,30 @@ def typed_history(lines: DataFrame) -> DataFrame:
     )
 
 
-def rank_history(typed: DataFrame) -> DataFrame:
-    """Add ``reason``: the problem, or ``repeated`` for a good line whose date an
-    earlier good line of the same file already had.
-
-    The window is partitioned by (market, file, date): each group holds the
-    lines of one date of one file, a handful at most.
-    """
-    w = Window.partitionBy("market_id", "source_file", "period_date").orderBy("line_no")
-    good = typed.filter(F.col("problem").isNull()).withColumn("_rank", F.row_number().over(w))
-    ranked = good.withColumn("reason", F.when(F.col("_rank") > 1, F.lit(REPEATED))).drop("_rank")
-    bad = typed.filter(F.col("problem").isNotNull()).withColumn("reason", F.col("problem"))
-    return ranked.unionByName(bad).drop("problem")
+_LINE_KEY = ["market_id", "source_file", "period_date"]
 
 
 def history_bars(lines: DataFrame) -> DataFrame:
-    """Bars from history lines: the first good line per (market, file, date)."""
-    ranked = rank_history(typed_history(lines))
-    return ranked.filter(F.col("reason").isNull()).select(
-        "market_id", "period_type", "period_date", *_PRICES
-    )
+    """Bars from history lines: the first good line (lowest line number) per
+    (market, file, date).  An aggregation with ``min_by`` rather than a window,
+    so a date repeated on many lines is combined map-side, not sorted in one task."""
+    good = typed_history(lines).filter(F.col("problem").isNull())
+    return good.groupBy(*_LINE_KEY, "period_type").agg(
+        *[F.min_by(c, "line_no").alias(c) for c in _PRICES]
+    ).select("market_id", "period_type", "period_date", *_PRICES)
 
 
 def history_rejects(lines: DataFrame) -> DataFrame:
-    """History lines the import cannot use, with the reason."""
-    ranked = rank_history(typed_history(lines))
-    return ranked.filter(F.col("reason").isNotNull()).select("market_id", "source_file", "line_no", "reason")
+    """History lines the import cannot use, with the reason: bad_date, bad_price,
+    or repeated (a good line whose date an earlier good line of the file had)."""
+    typed = typed_history(lines)
+    good = typed.filter(F.col("problem").isNull())
+    firsts = good.groupBy(*_LINE_KEY).agg(F.min("line_no").alias("first_line"))
+    repeated = good.join(firsts, _LINE_KEY).filter(F.col("line_no") > F.col("first_line")).select(
+        "market_id", "source_file", "line_no", F.lit(REPEATED).alias("reason"))
+    bad = typed.filter(F.col("problem").isNotNull()).select(
+        "market_id", "source_file", "line_no", F.col("problem").alias("reason"))
+    return bad.unionByName(repeated)
 
 
 def read_history_files(spark, folders: dict) -> DataFrame:

@@ -19,6 +19,10 @@ from tickforge.sources.stores import BarStore, TickStore
 from tickforge.sources.tables import materialize, read_table, work_path
 
 
+# Largest per-day count table that is broadcast (about 2,700 years of days).
+BROADCAST_DAYS = 1_000_000
+
+
 def _requests(spark, tables_dir):
     return read_table(spark, tables_dir, "day_requests")
 
@@ -54,7 +58,11 @@ def ticks_per_request(ticks: DataFrame, requests: DataFrame, tz: str = NEW_YORK)
     resolved = rg.resolve_day_requests(requests, tz=tz)
     parts = rg.expand_day_parts(resolved)
     days = rg.requested_days(parts, keys=("request_id",))
-    per_day = ticks.select(local_day("time_raw", tz).alias("day")).groupBy("day").count()
+    per_day = materialize(ticks.select(local_day("time_raw", tz).alias("day")).groupBy("day").count())
+    # One row per calendar day holding ticks: bounded by the calendar, counted
+    # before it is broadcast so a day named by many requests causes no skew.
+    if per_day.count() <= BROADCAST_DAYS:
+        per_day = F.broadcast(per_day)
     counted = days.join(per_day, "day").groupBy("request_id").agg(F.sum("count").alias("ticks"))
     good = resolved.filter(F.col("error").isNull()).select("request_id")
     return good.join(counted, "request_id", "left").select(

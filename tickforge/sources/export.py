@@ -12,12 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickforge.schemas import PRICE
+from tickforge.sources.tables import materialize
 
 FORMATS = ("parquet", "csv")
 
-# Width of the buckets used to number rows in time order (one minute of ticks).
-_POSITION_BUCKET_MS = 60_000
-
 
 def _check_format(fmt: str) -> str:
     if fmt not in FORMATS:
@@ -59,18 +57,21 @@ def read_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
 def with_positions(ticks: DataFrame) -> DataFrame:
     """Add ``position``: the 1-based rank of each tick by time_raw within its market.
 
-    Ranks are computed in two levels so no task holds a whole market: ticks are
-    counted per (market, minute), a running sum over those counts gives each
-    minute's offset, and rows are numbered inside their minute.
+    Rows are range-partitioned by (market_id, time_raw), which splits a large
+    market (or a busy minute) over many tasks by sampled boundaries.  Each
+    task's rows per market are counted, a running sum over those counts (one
+    row per task and market) gives each slice's offset, and rows are numbered
+    inside their slice.  The sliced rows are checkpointed so that both branches
+    see the same slices (a second range exchange could sample other bounds).
     """
-    bucket = F.floor(F.col("time_raw") / F.lit(_POSITION_BUCKET_MS)).cast("long")
-    keyed = ticks.withColumn("_bucket", bucket)
-    counts = keyed.groupBy("market_id", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.partitionBy("market_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    ranged = materialize(
+        ticks.repartitionByRange("market_id", "time_raw").withColumn("_slice", F.spark_partition_id()))
+    counts = ranged.groupBy("market_id", "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.partitionBy("market_id").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0))).drop("_n")
-    inner = Window.partitionBy("market_id", "_bucket").orderBy("time_raw")
-    numbered = keyed.withColumn("_row", F.row_number().over(inner))
-    return numbered.join(offsets, ["market_id", "_bucket"]).select(
+    inner = Window.partitionBy("market_id", "_slice").orderBy("time_raw")
+    numbered = ranged.withColumn("_row", F.row_number().over(inner))
+    return numbered.join(offsets, ["market_id", "_slice"]).select(
         "market_id",
         (F.col("_offset") + F.col("_row")).cast("long").alias("position"),
         "time_raw",
