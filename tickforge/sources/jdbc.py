@@ -11,24 +11,16 @@ and name only market_id, time_raw and price, so columns the database derives
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.operators.ranges import merged_ranges
+from tickforge.operators.ranges import filter_ranges, merged_ranges
 from tickforge.schemas import PRICE, TICK_COLUMNS
 from tickforge.settings import TICK_KEY
 from tickforge.sources.tables import materialize
 
-# Most ranges a read accepts; day requests merge to at most one range per
-# calendar day of the requested span.
+# Most distinct ranges turned into WHERE clauses; beyond it the read covers
+# their overall span and Spark keeps the rows inside a range.
 MAX_RANGES = 100_000
 
 
-def merge_ranges(ranges: DataFrame, limit: int = MAX_RANGES):
-    """Distinct half-open (start_ms, end_ms) ranges, merged where they overlap or touch."""
-    merged = merged_ranges(ranges, limit)
-    if merged is None:
-        raise ValueError(f"more than {limit} distinct ranges; read the table by larger ranges")
-    return merged
-
-
 def slice_predicates(merged, splits: int, column: str = "time_raw"):
     """Disjoint WHERE predicates covering the merged ranges, about ``splits`` in all."""
     total = sum(end - start for start, end in merged)
@@ -76,7 +68,14 @@ def read_ticks_jdbc(spark: SparkSession, url: str, table: str, ranges: DataFrame
             .load()
         )
         return _typed(df)
-    merged = merge_ranges(ranges)
+    merged = merged_ranges(ranges, MAX_RANGES)
+    if merged is None:
+        # Too many ranges for one WHERE clause each: read their overall span in
+        # slices, then keep the rows inside a range with the Spark range filter.
+        bounds = ranges.agg(F.min("start_ms"), F.max("end_ms")).first()
+        span = [(bounds[0], bounds[1])]
+        df = _typed(spark.read.jdbc(url, table, predicates=slice_predicates(span, splits), properties=props))
+        return filter_ranges(df, ranges)
     if not merged:
         return spark.createDataFrame([], "market_id string, time_raw bigint, price decimal(18,2)")
     return _typed(spark.read.jdbc(url, table, predicates=slice_predicates(merged, splits), properties=props))
