@@ -62,3 +62,15 @@ def test_incremental_refresh_equals_full_refresh_of_touched_periods(spark):
     incremental = refresh_periods(all_ticks, stored, touched_periods(late))
     full = refresh_bars(all_ticks, stored)
     assert sorted(map(tuple, incremental.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_incremental_refresh_through_the_month_join(spark, monkeypatch):
+    import tickforge.plans.bars as bars_plan
+    base = ticks_df(spark, EDGE_TICKS[:8])
+    late = ticks_df(spark, EDGE_TICKS[8:])
+    stored = refresh_bars(base, bars_df(spark, []))
+    all_ticks = base.unionByName(late)
+    literal = sorted(map(tuple, refresh_periods(all_ticks, stored, touched_periods(late)).collect()))
+    monkeypatch.setattr(bars_plan, "LITERAL_MONTHS", 0)
+    joined = sorted(map(tuple, refresh_periods(all_ticks, stored, touched_periods(late)).collect()))
+    assert literal == joined

@@ -9,7 +9,8 @@ incremental one reads only the ticks of the periods new ticks fall in.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.functions.clock import local_day, month_start, week_start
+from tickforge.functions.clock import day_start_ms, local_day, month_start, week_start
+from tickforge.operators.ranges import merge_intervals
 from tickforge.operators.bars import ohlc
 from tickforge.operators.merge import upsert_bars
 from tickforge.schemas import BAR_COLUMNS
@@ -52,12 +53,20 @@ def touched_periods(ticks: DataFrame, tz: str = NEW_YORK) -> DataFrame:
     return days.select("market_id", F.inline(periods)).distinct()
 
 
+# Most (market, month) pairs turned into literal scan predicates; more pairs
+# are selected with a semi join on the local month instead.
+LITERAL_MONTHS = 512
+
+
 def ticks_of_periods(ticks: DataFrame, periods: DataFrame, tz: str = NEW_YORK) -> DataFrame:
     """All ticks lying in any of the given periods.
 
     A touched month contains every touched day and week-part, so ticks are
-    selected by (market, month) first; the time span of the touched months is
-    pushed to the scan as literal bounds.
+    selected by (market, month).  When the touched months are few, each
+    becomes ``market_id = m AND time_raw in [month start, next month start)``:
+    literals that prune market partitions and skip Parquet row groups, so an
+    incremental refresh reads only the touched months.  Otherwise the local
+    month of every tick is semi-joined with the touched months.
     """
     months = (
         periods.select("market_id", month_start("period_date").alias("month"))
@@ -65,6 +74,27 @@ def ticks_of_periods(ticks: DataFrame, periods: DataFrame, tz: str = NEW_YORK) -
             "market_id", month_start(F.date_add("period_date", 6)).alias("month")))
         .distinct()
     )
+    bounds = months.select(
+        "market_id",
+        day_start_ms("month", tz).alias("start_ms"),
+        day_start_ms(F.add_months("month", 1), tz).alias("end_ms"),
+    )
+    few = bounds.limit(LITERAL_MONTHS + 1).collect()
+    if len(few) <= LITERAL_MONTHS:
+        if not few:
+            return ticks.limit(0)
+        by_market = {}
+        for r in few:
+            by_market.setdefault(r["market_id"], []).append((r["start_ms"], r["end_ms"]))
+        cond = None
+        for market, spans in sorted(by_market.items()):
+            inside = None
+            for start, end in merge_intervals(spans):
+                term = (F.col("time_raw") >= F.lit(start)) & (F.col("time_raw") < F.lit(end))
+                inside = term if inside is None else (inside | term)
+            term = (F.col("market_id") == F.lit(market)) & inside
+            cond = term if cond is None else (cond | term)
+        return ticks.filter(cond)
     keyed = ticks.withColumn("month", month_start(local_day("time_raw", tz)))
     return keyed.join(months, ["market_id", "month"], "left_semi").drop("month")
 
