@@ -16,7 +16,6 @@ import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickforge.schemas import BAR_COLUMNS, BARS, TICK_COLUMNS, TICKS
@@ -82,12 +81,11 @@ class TickStore:
         if self.keep_seq:
             extra = ["seq"] + extra
         out = ticks.select(*TICK_COLUMNS, *extra)
-        # Hash by (partition, month): each task writes a few folders, a market
-        # holding a third of the rows is still spread over many tasks, and no
-        # sampling pass over the input is needed (as a range partitioning would).
-        month = F.floor(F.col("time_raw") / F.lit(_MONTH_MS))
+        # Rebalance by the partition columns: each task writes few folders, and
+        # adaptive execution splits a market holding a large share of the rows
+        # over several tasks and merges small ones, with no sampling pass.
         (
-            out.repartition(*[F.col(c) for c in self.partition_by], month)
+            out.hint("rebalance", *self.partition_by)
             .sortWithinPartitions(*self.partition_by, "time_raw")
             .write.mode("append")
             .partitionBy(*self.partition_by)
@@ -95,8 +93,6 @@ class TickStore:
         )
 
 
-_MONTH_MS = 31 * 86_400_000
-
 _VERSION = re.compile(r"/version=(\d+)/")
 
 
