@@ -37,11 +37,16 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tickforge/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut lineage by writing the frame as a Parquet table in the shared folder
+    and reading it back.
 
     Used where one computed frame feeds several branches of a job (so it is
-    computed once) and before writes back to a table the frame was read from.
+    computed once) or must not change once rows are appended elsewhere.  One
+    write job computes the frame once (an RDD checkpoint would compute it a
+    second time to save it), and a lost executor loses nothing.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
