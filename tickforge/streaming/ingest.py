@@ -68,10 +68,16 @@ class LiveIngest:
             raise ValueError("routing needs markets")
 
     def _quarantine(self, rejects: DataFrame) -> None:
+        """Append rejects whose seq is not quarantined yet.  Only the batch's seq
+        span of the quarantine is read (literal bounds reach the scan)."""
         done = read_parquet_or_none(self.spark, self.quarantine_path, REJECTS)
         if done is not None:
+            span = rejects.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+            if span["lo"] is None:
+                return
+            done = done.filter(F.col("seq").between(span["lo"], span["hi"]))
             rejects = rejects.join(done.select("seq"), "seq", "left_anti")
-        rejects.write.mode("append").parquet(self.quarantine_path)
+        rejects.sortWithinPartitions("seq").write.mode("append").parquet(self.quarantine_path)
 
     def _record_touched(self, accepted: DataFrame, epoch_id: int) -> None:
         kept = only_markets(accepted, aggregated_markets(self.markets))
