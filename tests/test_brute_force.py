@@ -1,6 +1,5 @@
 """Spark jobs checked against plain-Python versions of the same rules."""
 
-import datetime as dt
 import os
 from collections import Counter
 

@@ -13,7 +13,6 @@ from tickforge.functions.clock import day_start_ms, local_day, month_start, week
 from tickforge.operators.ranges import merge_intervals
 from tickforge.operators.bars import ohlc
 from tickforge.operators.merge import upsert_bars
-from tickforge.schemas import BAR_COLUMNS
 from tickforge.settings import BAR_KEY, DAILY, MONTHLY, NEW_YORK, PERIOD_TYPES, STANDARD_REFRESH, WEEKLY
 from tickforge.sources.stores import BarStore
 from tickforge.sources.tables import materialize, read_table, work_path

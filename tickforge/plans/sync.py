@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.operators import ranges as rg
-from tickforge.operators.merge import absent_keys
 from tickforge.plans.bars import aggregated_markets, only_markets, refresh_periods, touched_periods
 from tickforge.schemas import TICK_COLUMNS
 from tickforge.settings import NEW_YORK, TICK_KEY
