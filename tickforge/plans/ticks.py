@@ -75,6 +75,9 @@ def markets_with_ticks(markets: DataFrame, ticks: DataFrame) -> DataFrame:
 
     Only the market_id column of the ticks is read, and it is reduced to its
     distinct values map-side before the (small) join with the markets table.
+    In the tick store market_id is the partition folder, so no column data is
+    read at all; per-market probes with a limit of one row were measured
+    slower, as each probe is a separate stage.
     """
     present = ticks.select("market_id").distinct().withColumn("has_ticks", F.lit(True))
     return markets.select("market_id").join(present, "market_id", "left").select(
