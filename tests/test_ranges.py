@@ -7,7 +7,7 @@ from tests.conftest import EDGE_TICKS, ticks_df
 from tickforge.operators import ranges as rg
 from tickforge.plans.sync import ticks_per_request
 
-# (spec, ranges, F1 ticks kept) with today fixed at 2024-01-01.
+# (spec, ranges, edge ticks kept) with today fixed at 2024-01-01.
 CASES = [
     ("2024-01-01", [(1704085200000, 1704171600000)], 4),
     ("2024-1-1", [(1704085200000, 1704171600000)], 4),
