@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from tickforge.plans import archive, bars, reconcile, ticks
+from tickforge.plans import archive, bars, history, reconcile, sync, ticks
 
 TABLES = ["markets", "archive_ticks", "remote_ticks", "local_ticks", "stored_bars", "bar_history", "day_requests"]
 
@@ -34,6 +34,17 @@ CASES = [
     ("remote_local_reconcile", reconcile.remote_local_reconcile, reconcile.REMOTE_LOCAL_RECONCILE_SQL),
     ("migration_report", reconcile.migration_report, reconcile.MIGRATION_REPORT_SQL),
     ("tick_migration", reconcile.tick_migration, reconcile.TICK_MIGRATION_SQL),
+    ("bar_history_import", history.bar_history_import, history.BAR_HISTORY_IMPORT_SQL),
+    ("bar_history_rejects", history.bar_history_rejects, history.BAR_HISTORY_REJECTS_SQL),
+    ("history_then_refresh", history.history_then_refresh, history.HISTORY_THEN_REFRESH_SQL),
+    ("expand_day_requests", sync.expand_day_requests, sync.EXPAND_DAY_REQUESTS_SQL),
+    ("day_request_errors", sync.day_request_errors, sync.DAY_REQUEST_ERRORS_SQL),
+    ("filter_ranges", sync.filter_ranges, sync.FILTER_RANGES_SQL),
+    ("request_tick_counts", sync.request_tick_counts, sync.REQUEST_TICK_COUNTS_SQL),
+    ("day_sync", sync.day_sync, sync.DAY_SYNC_SQL),
+    ("sync_report", sync.sync_report, sync.SYNC_REPORT_SQL),
+    ("sync_touched_days", sync.sync_touched_days, sync.SYNC_TOUCHED_DAYS_SQL),
+    ("sync_then_refresh", sync.sync_then_refresh, sync.SYNC_THEN_REFRESH_SQL),
 ]
 
 

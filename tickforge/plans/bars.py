@@ -271,12 +271,12 @@ def bar_table_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bar_key_problems(read_table(spark, tables_dir, "stored_bars"))
 
 
-def _bars_sql(ticks_sql: str) -> str:
+def bars_sql(ticks_sql: str) -> str:
     """Reference bars over the ticks a query names."""
     return OHLC_BARS_SQL.replace("FROM local_ticks", f"FROM ({ticks_sql})")
 
 
-def _upsert_sql(fresh_sql: str, stored: str = "stored_bars") -> str:
+def upsert_sql(fresh_sql: str, stored: str = "stored_bars") -> str:
     return f"""
 WITH f AS ({fresh_sql})
 SELECT coalesce(s.market_id, f.market_id) AS market_id, coalesce(s.period_type, f.period_type) AS period_type,
@@ -292,11 +292,11 @@ FROM {stored} s FULL OUTER JOIN f
 
 _AGGREGATED = "market_id IN (SELECT market_id FROM markets WHERE run_aggregation)"
 
-BAR_UPSERT_SQL = _upsert_sql(_bars_sql(f"SELECT * FROM remote_ticks WHERE {_AGGREGATED}"))
-BAR_REFRESH_SQL = _upsert_sql(_bars_sql(f"SELECT * FROM local_ticks WHERE {_AGGREGATED}"))
+BAR_UPSERT_SQL = upsert_sql(bars_sql(f"SELECT * FROM remote_ticks WHERE {_AGGREGATED}"))
+BAR_REFRESH_SQL = upsert_sql(bars_sql(f"SELECT * FROM local_ticks WHERE {_AGGREGATED}"))
 
 BAR_REBUILD_DIFF_SQL = f"""
-WITH r AS ({_bars_sql(f"SELECT * FROM local_ticks WHERE {_AGGREGATED}")})
+WITH r AS ({bars_sql(f"SELECT * FROM local_ticks WHERE {_AGGREGATED}")})
 SELECT r.market_id, r.period_type, r.period_date, s.market_id IS NULL AS missing,
        s.open AS stored_open, s.high AS stored_high, s.low AS stored_low, s.close AS stored_close,
        r.open, r.high, r.low, r.close

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickforge.operators.history import history_bars, history_rejects
-from tickforge.plans.bars import refresh_bars
+from tickforge.plans.bars import bars_sql, upsert_sql, refresh_bars
 from tickforge.schemas import BAR_COLUMNS
 from tickforge.settings import BAR_KEY
 from tickforge.sources.stores import BarStore
@@ -40,3 +40,62 @@ def history_then_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     store.replace(refresh_bars(read_table(spark, tables_dir, "local_ticks"), store.read(),
                                read_table(spark, tables_dir, "markets")))
     return store.read()
+
+
+# Reference SQL (DuckDB) for the history import: lines typed one by one, the
+# first good line per market, file and date kept, stored bars winning.
+_TYPED_HISTORY_SQL = r"""
+WITH l AS (
+  SELECT *, regexp_replace(date, '^\s+|\s+$', '', 'g') AS d,
+         CASE source_file WHEN 'daily.csv' THEN 'DAILY' WHEN 'weekly.csv' THEN 'WEEKLY'
+                          WHEN 'monthly.csv' THEN 'MONTHLY' END AS period_type
+  FROM bar_history
+), t AS (
+  SELECT market_id, source_file, line_no, period_type,
+         CASE WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN TRY_CAST(d AS DATE) END AS period_date,
+         open, high, low, close
+  FROM l
+  WHERE date IS NOT NULL AND date <> 'date' AND d <> '' AND period_type IS NOT NULL
+), p AS (
+  SELECT *,
+         CASE WHEN period_date IS NULL THEN 'bad_date'
+              WHEN NOT (coalesce(open, '') = '' OR (regexp_full_match(open, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                                                    AND TRY_CAST(open AS DECIMAL(18,2)) IS NOT NULL))
+                OR NOT (coalesce(high, '') = '' OR (regexp_full_match(high, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                                                    AND TRY_CAST(high AS DECIMAL(18,2)) IS NOT NULL))
+                OR NOT (coalesce(low, '') = '' OR (regexp_full_match(low, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                                                   AND TRY_CAST(low AS DECIMAL(18,2)) IS NOT NULL))
+                OR NOT (coalesce(close, '') = '' OR (regexp_full_match(close, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                                                     AND TRY_CAST(close AS DECIMAL(18,2)) IS NOT NULL))
+              THEN 'bad_price' END AS problem
+  FROM t
+), r AS (
+  SELECT *, CASE WHEN problem IS NOT NULL THEN problem
+                 WHEN row_number() OVER (PARTITION BY market_id, source_file, period_date,
+                                         problem IS NULL ORDER BY line_no) > 1 THEN 'repeated' END AS reason
+  FROM p
+)
+"""
+
+BAR_HISTORY_REJECTS_SQL = _TYPED_HISTORY_SQL + """
+SELECT market_id, source_file, line_no, reason FROM r WHERE reason IS NOT NULL
+"""
+
+BAR_HISTORY_IMPORT_SQL = _TYPED_HISTORY_SQL + """
+, h AS (
+  SELECT market_id, period_type, period_date,
+         TRY_CAST(nullif(open, '') AS DECIMAL(18,2)) AS open, TRY_CAST(nullif(high, '') AS DECIMAL(18,2)) AS high,
+         TRY_CAST(nullif(low, '') AS DECIMAL(18,2)) AS low, TRY_CAST(nullif(close, '') AS DECIMAL(18,2)) AS close
+  FROM r WHERE reason IS NULL
+)
+SELECT market_id, period_type, period_date, open, high, low, close FROM stored_bars
+UNION ALL
+SELECT * FROM h WHERE NOT EXISTS (
+  SELECT 1 FROM stored_bars s
+  WHERE s.market_id = h.market_id AND s.period_type = h.period_type AND s.period_date = h.period_date)
+"""
+
+HISTORY_THEN_REFRESH_SQL = upsert_sql(
+    bars_sql("SELECT * FROM local_ticks WHERE market_id IN (SELECT market_id FROM markets WHERE run_aggregation)"),
+    stored=f"({BAR_HISTORY_IMPORT_SQL})",
+)

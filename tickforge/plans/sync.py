@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.operators import ranges as rg
-from tickforge.plans.bars import aggregated_markets, only_markets, refresh_periods, touched_periods
+from tickforge.plans.bars import (
+    aggregated_markets,
+    bars_sql,
+    only_markets,
+    refresh_periods,
+    touched_periods,
+    upsert_sql,
+)
 from tickforge.schemas import TICK_COLUMNS
 from tickforge.settings import NEW_YORK, TICK_KEY
 from tickforge.functions.clock import local_day
@@ -145,3 +152,112 @@ def sync_then_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     bars = BarStore(spark, work_path(spark, "bars"), initial=read_table(spark, tables_dir, "stored_bars"))
     bars.replace(refresh_periods(store.read(), bars.read(), touched_periods(added)))
     return bars.read()
+
+
+# Reference SQL (DuckDB) for day requests and the day sync.
+_WS = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_DAY_MS = "epoch_ms(timezone('America/New_York', CAST({d} AS TIMESTAMP)))"
+
+_PARTS_SQL = rf"""
+WITH r AS (
+  SELECT request_id, CAST(timezone('America/New_York', requested_at) AS DATE) AS today,
+         CASE WHEN spec IS NULL OR spec = '' THEN 'today' ELSE spec END AS s
+  FROM day_requests
+), l AS (
+  SELECT request_id, today,
+         list_filter(list_transform(string_split(s, ','),
+                                    lambda x: regexp_replace(x, '^{_WS}+|{_WS}+$', '', 'g')),
+                     lambda x: x <> '') AS ps
+  FROM r
+), p AS (
+  SELECT request_id, today, unnest(ps) AS part, unnest(range(1, len(ps) + 1)) AS part_no FROM l
+), s AS (
+  SELECT request_id, today, part_no,
+         CASE WHEN strpos(part, ':') > 0
+              THEN regexp_replace(substr(part, 1, strpos(part, ':') - 1), '^{_WS}+|{_WS}+$', '', 'g')
+              ELSE part END AS a,
+         CASE WHEN strpos(part, ':') > 0
+              THEN regexp_replace(substr(part, strpos(part, ':') + 1), '^{_WS}+|{_WS}+$', '', 'g')
+              ELSE part END AS b
+  FROM p
+), d AS (
+  SELECT request_id, part_no,
+         CASE WHEN lower(a) = 'today' THEN today
+              WHEN regexp_full_match(a, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN TRY_CAST(a AS DATE) END AS first_day,
+         CASE WHEN lower(b) = 'today' THEN today
+              WHEN regexp_full_match(b, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN TRY_CAST(b AS DATE) END AS last_day
+  FROM s
+), m AS (
+  SELECT request_id, part_no, first_day, last_day,
+         {_DAY_MS.format(d="first_day")} AS start_ms,
+         {_DAY_MS.format(d="last_day + 1")} AS end_ms
+  FROM d
+), e AS (
+  SELECT *, CASE WHEN first_day IS NULL OR last_day IS NULL THEN 'bad_date'
+                 WHEN start_ms > end_ms THEN 'start_after_end' END AS error
+  FROM m
+), q AS (
+  SELECT l.request_id,
+         CASE WHEN len(l.ps) = 0 THEN 'no_dates'
+              ELSE (SELECT error FROM e WHERE e.request_id = l.request_id AND error IS NOT NULL
+                    ORDER BY part_no LIMIT 1) END AS error
+  FROM l
+), good AS (
+  SELECT e.request_id, e.part_no, e.first_day, e.last_day, e.start_ms, e.end_ms
+  FROM e JOIN q ON q.request_id = e.request_id WHERE q.error IS NULL
+)
+"""
+
+EXPAND_DAY_REQUESTS_SQL = _PARTS_SQL + "SELECT request_id, CAST(part_no AS INTEGER) AS part_no, start_ms, end_ms FROM good"
+
+DAY_REQUEST_ERRORS_SQL = _PARTS_SQL + "SELECT request_id, error FROM q WHERE error IS NOT NULL"
+
+FILTER_RANGES_SQL = _PARTS_SQL + """
+SELECT t.market_id, t.time_raw, t.price FROM remote_ticks t
+WHERE EXISTS (SELECT 1 FROM good g WHERE g.start_ms <= t.time_raw AND t.time_raw < g.end_ms)
+"""
+
+REQUEST_TICK_COUNTS_SQL = _PARTS_SQL + """
+SELECT q.request_id,
+       (SELECT count(*) FROM remote_ticks t
+        WHERE EXISTS (SELECT 1 FROM good g WHERE g.request_id = q.request_id
+                      AND g.start_ms <= t.time_raw AND t.time_raw < g.end_ms)) AS ticks
+FROM q WHERE q.error IS NULL
+"""
+
+_CHOSEN_SQL = FILTER_RANGES_SQL.replace(
+    "SELECT t.market_id, t.time_raw, t.price FROM remote_ticks t",
+    "SELECT t.market_id, t.time_raw, t.price, EXISTS (SELECT 1 FROM local_ticks l WHERE l.market_id = t.market_id "
+    "AND l.time_raw = t.time_raw) AS present FROM remote_ticks t")
+
+DAY_SYNC_SQL = f"""
+WITH c AS ({_CHOSEN_SQL})
+SELECT market_id, time_raw, price FROM local_ticks
+UNION ALL
+SELECT market_id, time_raw, price FROM c WHERE NOT present
+"""
+
+SYNC_REPORT_SQL = f"""
+WITH c AS ({_CHOSEN_SQL})
+SELECT market_id, count(*) AS fetched, count(*) FILTER (WHERE NOT present) AS inserted,
+       count(*) FILTER (WHERE present) AS already_present
+FROM c GROUP BY market_id
+"""
+
+SYNC_TOUCHED_DAYS_SQL = f"""
+WITH c AS ({_CHOSEN_SQL})
+SELECT DISTINCT market_id, CAST(timezone('America/New_York', timezone('UTC', epoch_ms(time_raw))) AS DATE) AS day
+FROM c WHERE NOT present
+"""
+
+_NY_DAY = "CAST(timezone('America/New_York', timezone('UTC', epoch_ms(time_raw))) AS DATE)"
+
+SYNC_THEN_REFRESH_SQL = upsert_sql(f"""
+SELECT b.* FROM ({bars_sql(DAY_SYNC_SQL)}) b
+JOIN (
+  SELECT DISTINCT market_id, 'DAILY' AS period_type, day AS period_date FROM a
+  UNION SELECT DISTINCT market_id, 'WEEKLY', CAST(date_trunc('week', day) AS DATE) FROM a
+  UNION SELECT DISTINCT market_id, 'MONTHLY', CAST(date_trunc('month', day) AS DATE) FROM a
+) p ON p.market_id = b.market_id AND p.period_type = b.period_type AND p.period_date = b.period_date
+""".replace("FROM a", f"""FROM (SELECT market_id, {_NY_DAY} AS day FROM ({_CHOSEN_SQL}) c
+     WHERE NOT present AND market_id IN (SELECT market_id FROM markets WHERE run_aggregation)) a"""))
