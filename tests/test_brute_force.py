@@ -267,3 +267,29 @@ def test_exports_read_back_in_time_order(spark, folder):
             mine = sorted((r["position"], r["time_raw"]) for r in got if r["market_id"] == m)
             assert [p for p, _ in mine] == list(range(1, len(mine) + 1))
             assert [t for _, t in mine] == sorted(t for mm, t in local if mm == m)
+
+
+def test_decode_and_select_messages(spark, folder):
+    msgs = _read(folder, "feed_messages")
+    expected, selected = {}, {}
+    for seq, sub, message in zip(msgs.seq, msgs.subscription, msgs.message):
+        obj = brute.decode(message)
+        if obj is None:
+            expected[int(seq)] = (sub, False, None, None, None, None)
+            continue
+        fields = tuple(None if obj.get(k) is None else (str(obj[k]) if isinstance(obj[k], str) else "x")
+                       for k in ("type", "id", "time", "value"))
+        expected[int(seq)] = (sub, True) + fields
+        if fields[0] == "value" and fields[1] == sub:
+            selected[int(seq)] = (fields[1], fields[2], fields[3])
+    got = {}
+    for r in feed.decode_messages(spark, folder).collect():
+        fields = tuple(r[k] for k in ("type", "id", "time", "value"))
+        want = expected[r["seq"]][2:]
+        # Nested values are compared only for presence; their text form is checked in test_messages.
+        fields = tuple("x" if w == "x" and f is not None else f for f, w in zip(fields, want))
+        got[r["seq"]] = (r["subscription"], r["valid"]) + fields
+    assert got == expected
+    got_sel = {r["seq"]: (r["market_id"], r["time"], r["value"])
+               for r in feed.select_value_messages(spark, folder).collect()}
+    assert got_sel == selected

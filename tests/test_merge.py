@@ -74,3 +74,12 @@ def test_incremental_refresh_through_the_month_join(spark, monkeypatch):
     monkeypatch.setattr(bars_plan, "LITERAL_MONTHS", 0)
     joined = sorted(map(tuple, refresh_periods(all_ticks, stored, touched_periods(late)).collect()))
     assert literal == joined
+
+
+def test_unknown_aggregation_name_fails(spark):
+    import pytest
+    from tickforge.plans.bars import refresh_by_settings
+    markets = spark.createDataFrame([("BTC", True, "no_such_refresh")],
+                                    "market_id string, run_aggregation boolean, aggregation_function string")
+    with pytest.raises(ValueError):
+        refresh_by_settings(ticks_df(spark, EDGE_TICKS), bars_df(spark, []), markets)
