@@ -30,8 +30,13 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     small micro-batch) would run the decoder in a few tasks.  Sources with
     enough splits are left as they are, with no extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the source's splits.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 

@@ -20,11 +20,13 @@ def shared_dir(spark: SparkSession) -> str:
     on a cluster an unset folder is an error rather than a silent local path.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
+    context = spark.sparkContext
+    configured = context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    master = context.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="tickforge-")
