@@ -31,6 +31,8 @@ def select_value_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classified(spark: SparkSession, tables_dir: str, keep_message: bool = False) -> DataFrame:
+    """Every feed message with its outcome and tick fields (see ``operators.messages``);
+    the raw text is dropped unless ``keep_message``, so later shuffles stay narrow."""
     feed = _feed(spark, tables_dir)
     cols = ["seq", "received_at", "subscription", "message"]
     out = msg.classify_feed(feed.select(*cols))

@@ -62,6 +62,7 @@ class LiveIngest:
         self._last_refresh = None
         self._refreshed_through = None
         self._epoch = None
+        self._refreshed_path = None if pending_path is None else pending_path.rstrip("/") + "-refreshed"
         if bars is not None and (markets is None or pending_path is None):
             raise ValueError("bar refresh needs markets and a pending_path")
         if route and markets is None:
@@ -93,18 +94,27 @@ class LiveIngest:
     def refresh(self) -> None:
         """Recompute the bars of the periods touched since the last refresh, as one new snapshot.
 
-        After a restart every recorded period is refreshed once more, which is
-        harmless: a refresh over the same ticks gives the same bars.
+        The last refreshed epoch is recorded next to the pending periods, so a
+        restarted job resumes from it; periods of a refresh that failed before
+        its record was written are refreshed again, which is harmless: a
+        refresh over the same ticks gives the same bars.
         """
         pending = read_parquet_or_none(self.spark, self.pending_path)
         if pending is None:
             return
+        if self._refreshed_through is None:
+            done = read_parquet_or_none(self.spark, self._refreshed_path)
+            if done is not None:
+                self._refreshed_through = done.agg(F.max("through_epoch")).first()[0]
         if self._refreshed_through is not None:
             pending = pending.filter(F.col("epoch") > F.lit(self._refreshed_through))
         periods = pending.select("market_id", "period_type", "period_date").distinct()
         self.bars.replace(self.aggregate(self.ticks.read(), self.bars.read(), periods))
         self._last_refresh = time.monotonic()
-        self._refreshed_through = self._epoch
+        if self._epoch is not None:
+            self.spark.createDataFrame([(self._epoch,)], "through_epoch long").write.mode("append").parquet(
+                self._refreshed_path)
+            self._refreshed_through = self._epoch
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         self._epoch = epoch_id
