@@ -52,6 +52,9 @@ def touched_periods(ticks: DataFrame, tz: str = NEW_YORK) -> DataFrame:
     return days.select("market_id", F.inline(periods)).distinct()
 
 
+# Most touched periods kept as literal rows by an incremental refresh.
+LITERAL_PERIODS = 10_000
+
 # Most (market, month) pairs turned into literal scan predicates; more pairs
 # are selected with a semi join on the local month instead.
 LITERAL_MONTHS = 512
@@ -101,9 +104,15 @@ def ticks_of_periods(ticks: DataFrame, periods: DataFrame, tz: str = NEW_YORK) -
 def refresh_periods(ticks: DataFrame, stored: DataFrame, periods: DataFrame, tz: str = NEW_YORK) -> DataFrame:
     """Incremental refresh: recompute only the given periods from all their ticks
     and upsert them; every other stored bar stays exactly as it is."""
-    # The period list is small (bounded by markets times calendar periods) and
-    # is read three times below, so it is computed once.
-    periods = materialize(periods.select("market_id", "period_type", "period_date").distinct())
+    # The period list is read three times below, so it is computed once: a
+    # short list (a live micro-batch touches a few periods) comes back to the
+    # driver as literal rows, a long one is written as a table.
+    periods = periods.select("market_id", "period_type", "period_date").distinct()
+    few = periods.limit(LITERAL_PERIODS + 1).collect()
+    if len(few) <= LITERAL_PERIODS:
+        periods = periods.sparkSession.createDataFrame(few, periods.schema)
+    else:
+        periods = materialize(periods)
     fresh = ohlc(ticks_of_periods(ticks, periods, tz), PERIOD_TYPES, tz)
     fresh = fresh.join(periods, ["market_id", "period_type", "period_date"], "left_semi")
     return upsert_bars(stored, fresh)
