@@ -65,3 +65,43 @@ def test_range_filter_keeps_each_tick_once(spark, rows, spans):
     df = filter_ranges(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(ranges, "start_ms long, end_ms long"))
     got = sorted((r["market_id"], r["time_raw"]) for r in df.collect())
     assert got == sorted((m, t) for m, t, _ in rows if any(s <= t < e for s, e in ranges))
+
+
+day_text = st.one_of(
+    st.sampled_from(["today", "TODAY", "ToDay", "", "yesterday", "2024-02-30", "2023-02-29", "2024-13-01",
+                     "01/02/2024", "2024-05-06T10:00", "02024-1-1"]),
+    st.builds(lambda y, m, d: f"{y}-{m}-{d}", st.integers(2023, 2025), st.integers(1, 12), st.integers(1, 31)),
+    st.builds(lambda y, m, d: f"{y}-{m:02d}-{d:02d}", st.integers(2023, 2025), st.integers(1, 12), st.integers(1, 28)),
+)
+space = st.sampled_from(["", " ", "\t", " ", "　", "  "])
+part = st.one_of(
+    st.builds(lambda a, s1, s2: s1 + a + s2, day_text, space, space),
+    st.builds(lambda a, b, s1, s2, s3: s1 + a + s2 + ":" + s3 + b, day_text, day_text, space, space, space),
+    st.builds(lambda a, b, c: f"{a}:{b}:{c}", day_text, day_text, day_text),
+)
+spec_st = st.one_of(st.none(), st.lists(part, min_size=1, max_size=4).map(",".join))
+
+
+@SLOW
+@given(st.lists(spec_st, min_size=1, max_size=8))
+def test_day_requests_match_a_plain_parser(spark, specs):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from tickforge.operators import ranges as rg
+
+    today = dt.date(2024, 3, 10)
+    reqs = spark.createDataFrame(list(enumerate(specs)), "request_id long, spec string")
+    got_parts = {(r["request_id"], r["part_no"]): (r["start_ms"], r["end_ms"])
+                 for r in rg.expand_day_requests(reqs, today=F.lit(today)).collect()}
+    got_errors = {r["request_id"]: r["error"] for r in rg.day_request_errors(reqs, today=F.lit(today)).collect()}
+    parts, errors = {}, {}
+    for i, spec in enumerate(specs):
+        err, ps = brute.expand(spec, today)
+        if err:
+            errors[i] = err
+        for n, (_, _, s, e) in enumerate(ps, 1):
+            parts[(i, n)] = (s, e)
+    assert got_errors == errors
+    assert got_parts == parts
