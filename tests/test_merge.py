@@ -83,3 +83,24 @@ def test_unknown_aggregation_name_fails(spark):
                                     "market_id string, run_aggregation boolean, aggregation_function string")
     with pytest.raises(ValueError):
         refresh_by_settings(ticks_df(spark, EDGE_TICKS), bars_df(spark, []), markets)
+
+
+def test_failed_bar_write_leaves_the_previous_table(spark):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from tickforge.sources.stores import BarStore
+    from tickforge.sources.tables import work_path
+
+    store = BarStore(spark, work_path(spark, "bars"))
+    good = ohlc(ticks_df(spark, EDGE_TICKS))
+    store.replace(good)
+    before = sorted(map(tuple, store.read().collect()))
+    # A made-up failure while the next snapshot is being written.
+    failing = good.withColumn("open", F.when(F.col("high").isNotNull(), F.raise_error(F.lit("made-up failure")))
+                              .otherwise(F.col("open")).cast("decimal(18,2)"))
+    with pytest.raises(Exception):
+        store.replace(failing)
+    assert sorted(map(tuple, store.read().collect())) == before
+    store.replace(good)
+    assert sorted(map(tuple, store.read().collect())) == before
