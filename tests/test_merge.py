@@ -104,3 +104,23 @@ def test_failed_bar_write_leaves_the_previous_table(spark):
     assert sorted(map(tuple, store.read().collect())) == before
     store.replace(good)
     assert sorted(map(tuple, store.read().collect())) == before
+
+
+def test_failed_tick_append_adds_nothing(spark):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from tickforge.sources.stores import TickStore
+    from tickforge.sources.tables import work_path
+
+    store = TickStore(spark, work_path(spark, "ticks"), base=ticks_df(spark, EDGE_TICKS[:3]))
+    incoming = ticks_df(spark, EDGE_TICKS[3:])
+    # A made-up failure in one row while the append job runs.
+    failing = incoming.withColumn("price", F.when(F.col("time_raw") == EDGE_TICKS[5][0],
+                                                  F.raise_error(F.lit("made-up failure")))
+                                  .otherwise(F.col("price")).cast("decimal(18,2)"))
+    with pytest.raises(Exception):
+        store.append(failing)
+    assert store.read().count() == 3
+    store.append(incoming)
+    assert store.read().count() == len(EDGE_TICKS)
