@@ -143,3 +143,12 @@ def test_history_files_read_as_numbered_lines(spark, tmp_path):
                    ("monthly.csv", 1, "date"), ("monthly.csv", 2, "2023-11-01"),
                    ("weekly.csv", 1, "date"), ("weekly.csv", 2, "2023-12-18")]
     assert {r["period_type"] for r in history_bars(lines).collect()} == {"DAILY", "WEEKLY", "MONTHLY"}
+
+
+def test_bootstrap_can_raise_for_invalid_archives_after_loading_valid_ones(spark):
+    from tickforge.plans.archive import InvalidArchiveError
+    arc = archive_df(spark, "BTC", EDGE_TICKS).unionByName(archive_df(spark, "BAD", [(1, "5"), (1, "6")]))
+    store = TickStore(spark, work_path(spark, "ticks"))
+    with pytest.raises(InvalidArchiveError, match="BAD"):
+        bootstrap(store, arc, markets_df(spark, ["BTC", "BAD"]), raise_invalid=True)
+    assert {r["market_id"] for r in store.read().collect()} == {"BTC"}
