@@ -23,6 +23,7 @@ from tickforge.operators import messages as msg
 from tickforge.operators.merge import insert_if_absent
 from tickforge.plans.bars import aggregated_markets, only_markets, refresh_periods, touched_periods
 from tickforge.schemas import FEED_MESSAGES, REJECTS
+from tickforge.settings import BAD_JSON, BAD_PRICE, BAD_TIME
 from tickforge.sources.stores import BarStore, TickStore, read_parquet_or_none
 
 
@@ -68,15 +69,14 @@ class LiveIngest:
         if route and markets is None:
             raise ValueError("routing needs markets")
 
-    def _quarantine(self, rejects: DataFrame) -> None:
+    def _quarantine(self, rejects: DataFrame, lo, hi) -> None:
         """Append rejects whose seq is not quarantined yet.  Only the batch's seq
-        span of the quarantine is read (literal bounds reach the scan)."""
+        span [lo, hi] of the quarantine is read (literal bounds reach the scan)."""
         done = read_parquet_or_none(self.spark, self.quarantine_path, REJECTS)
         if done is not None:
-            span = rejects.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-            if span["lo"] is None:
+            if lo is None:
                 return
-            done = done.filter(F.col("seq").between(span["lo"], span["hi"]))
+            done = done.filter(F.col("seq").between(lo, hi))
             rejects = rejects.join(done.select("seq"), "seq", "left_anti")
         rejects.sortWithinPartitions("seq").write.mode("append").parquet(self.quarantine_path)
 
@@ -120,11 +120,25 @@ class LiveIngest:
         self._epoch = epoch_id
         classified = msg.classify_feed(batch).persist()
         try:
-            self._quarantine(msg.rejected_messages(classified))
+            # One small job gives both spans: the rejects' seq span for the
+            # quarantine check and the accepted ticks' time span for the store.
+            rejected = F.col("outcome").isin(BAD_JSON, BAD_TIME, BAD_PRICE)
+            span = classified.agg(
+                F.min(F.when(rejected, F.col("seq"))).alias("seq_lo"),
+                F.max(F.when(rejected, F.col("seq"))).alias("seq_hi"),
+                F.min("time_raw").alias("time_lo"),
+                F.max("time_raw").alias("time_hi"),
+            ).first()
+            self._quarantine(msg.rejected_messages(classified), span["seq_lo"], span["seq_hi"])
             accepted = msg.accepted_ticks(classified).select("seq", "market_id", "time_raw", "price")
             if self.bars is not None:
                 self._record_touched(accepted, epoch_id)
-            new = insert_if_absent(self.ticks.read(), accepted, prune=True)
+            stored = self.ticks.read()
+            if span["time_lo"] is None:
+                stored = stored.limit(0)
+            else:
+                stored = stored.filter(F.col("time_raw").between(span["time_lo"], span["time_hi"]))
+            new = insert_if_absent(stored, accepted)
             if self.route:
                 new = new.join(self.markets.select("market_id", "table_name"), "market_id")
             self.ticks.append(new)
