@@ -42,6 +42,7 @@ def merge_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
+        batch = pa.RecordBatch.from_arrays(batch.columns, batch.schema.names)  # drops "not null", as joined rows have it
         rows = pa.Table.from_batches([held, batch] if held else [batch]).combine_chunks().to_batches()[0]
         run, digest, best, copies = rows.columns
         last = len(rows) - 1
