@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickforge.llm import byte_bpe, exact_dedup, line_windows, packing, passages
+from tickforge.llm import byte_bpe, exact_dedup, language_id, line_windows, packing, passages, quality, top_k
 from tickforge.sources.tables import materialize, read_table
 
 
@@ -36,3 +37,34 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranks = byte_bpe.read_ranks(byte_bpe.default_ranks())
     pieces = packing.cut_pieces(read_table(spark, tables_dir, "documents"), ranks)
     return packing.pack(materialize(pieces, "pieces"))
+
+
+def fold(id_col: str, folds: int):
+    """The fold of a row, from a checksum of its id; fold 1 is held out."""
+    return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit(""))) % folds
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = language_id.train(documents.where(fold("doc_id", 3) != 1))
+    found = language_id.identify(documents.select("doc_id", "text"), model)
+    return found.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def grade_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected grade of every document and whether to select it.
+
+    The labels give three grades: 0 for toxic, 1 for clean but poor, 2 for good.
+    """
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where("quality is not null and toxic is not null")
+    grade = F.when(F.col("toxic") == 1, 0).otherwise(1 + F.col("quality"))
+    model = quality.train(documents.join(labels.select("doc_id", grade.alias("grade")), "doc_id"))
+    return quality.grade_documents(documents, model).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth embedding among all others."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    return top_k.search(embeddings, F.col("vec_id") % 100 == 0)
