@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.llm import byte_bpe, exact_dedup, language_id, line_windows, packing, passages, quality, top_k
+from tickforge.llm import byte_bpe, exact_dedup, language_id, line_windows, near_duplicates, packing, passages, quality, top_k
 from tickforge.sources.tables import materialize, read_table
 
 
@@ -68,3 +68,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best matches of every hundredth embedding among all others."""
     embeddings = read_table(spark, tables_dir, "embeddings")
     return top_k.search(embeddings, F.col("vec_id") % 100 == 0)
+
+
+def join_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near duplicates and the number of links of every document."""
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
