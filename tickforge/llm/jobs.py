@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.llm import byte_bpe, exact_dedup, language_id, line_windows, near_duplicates, packing, passages, quality, top_k
+from tickforge.llm import (
+    byte_bpe,
+    context_mixing,
+    exact_dedup,
+    language_id,
+    line_windows,
+    near_duplicates,
+    packing,
+    passages,
+    quality,
+    top_k,
+)
 from tickforge.sources.tables import materialize, read_table
 
 
@@ -73,3 +84,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near duplicates and the number of links of every document."""
     return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of every document by a model of four fifths of them."""
+    return context_mixing.score_texts(read_table(spark, tables_dir, "documents"), fold("doc_id", 5) == 1)
