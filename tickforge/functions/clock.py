@@ -96,3 +96,9 @@ def in_time_range(time_raw) -> Column:
     """True when an epoch-millisecond value lies in years 1 to 9999 (UTC)."""
     t = _col(time_raw)
     return t.between(F.lit(MIN_TIME_RAW), F.lit(MAX_TIME_RAW))
+
+
+def calendar_date(text: Column) -> Column:
+    """The date written as ``YYYY-M-D``; NULL for impossible dates and for year 0, which no calendar has."""
+    day = F.try_to_date(text, "yyyy-M-d")
+    return F.when(F.year(day) >= 1, day)

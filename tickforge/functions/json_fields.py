@@ -38,16 +38,30 @@ def _decoder():
     return json.JSONDecoder(parse_int=_Literal, parse_float=_Literal, parse_constant=_reject_constant)
 
 
+class _Mark(str):
+    """Punctuation and names, written as they are."""
+
+
 def _compact(value):
-    """Compact JSON text of a nested value, numbers as written."""
-    if isinstance(value, _Literal):
-        return str(value)
-    if isinstance(value, dict):
-        items = (json.dumps(k, ensure_ascii=False) + ":" + _compact(v) for k, v in value.items())
-        return "{" + ",".join(items) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(_compact(v) for v in value) + "]"
-    return json.dumps(value, ensure_ascii=False)
+    """Compact JSON text of a nested value, numbers as written; any depth of nesting."""
+    text, waiting = [], [value]
+    while waiting:
+        value = waiting.pop()
+        if isinstance(value, (_Literal, _Mark)):
+            text.append(str(value))
+        elif isinstance(value, dict):
+            parts = [_Mark("{")]
+            for i, (k, v) in enumerate(value.items()):
+                parts += [_Mark("," * (i > 0) + json.dumps(k, ensure_ascii=False) + ":"), v]
+            waiting += reversed([*parts, _Mark("}")])
+        elif isinstance(value, list):
+            parts = [_Mark("[")]
+            for i, v in enumerate(value):
+                parts += [_Mark("," * (i > 0)), v]
+            waiting += reversed([*parts, _Mark("]")])
+        else:
+            text.append(json.dumps(value, ensure_ascii=False))
+    return "".join(text)
 
 
 def _utf8_safe(text):

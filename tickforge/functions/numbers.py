@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from tickforge.schemas import PRICE
 
 # A decimal number as text: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # An integer as text: digits with an optional leading minus.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+
+# Stands for any exponent too large to matter.
+_FAR_EXPONENT = 10**15
 
 
 def _col(c):
@@ -28,7 +31,19 @@ def price_from_text(text) -> Column:
     whose rounded value does not fit DECIMAL(18,2) (10^16 and above), gives NULL.
     """
     t = _col(text)
-    return F.when(is_decimal_text(t), t.try_cast(PRICE))
+    mantissa = F.regexp_extract(t, r"^[+-]?([0-9.]+)", 1)
+    written = F.regexp_extract(t, r"[eE]([+-]?[0-9]+)", 1)
+    far = F.when(written.startswith("-"), F.lit(-_FAR_EXPONENT)).when(written != "", F.lit(_FAR_EXPONENT)).otherwise(F.lit(0))
+    exponent = F.greatest(F.least(F.coalesce(written.try_cast("bigint"), far), F.lit(_FAR_EXPONENT)), F.lit(-_FAR_EXPONENT))
+    whole = F.length(F.regexp_extract(mantissa, r"^0*([0-9]*)", 1))
+    zeros = F.length(F.regexp_extract(mantissa, r"^0*\.(0*)", 1))
+    # The power of ten of the first digit that is not 0 decides before any cast:
+    # an extreme exponent would make the cast fail instead of giving NULL.
+    power = F.when(whole > 0, whole - 1).otherwise(-zeros - 1) + exponent
+    return F.when(
+        is_decimal_text(t),
+        F.when(~mantissa.rlike("[1-9]") | (power < -3), F.lit(0).cast(PRICE)).when(power < 17, t.try_cast(PRICE)),
+    )
 
 
 def price_from_double(value) -> Column:

@@ -7,6 +7,7 @@ Each line is typed row by row; the first good line of a file for a date wins
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickforge.functions.clock import calendar_date
 from tickforge.functions.numbers import is_decimal_text, price_from_text
 from tickforge.functions.text import strip_space
 from tickforge.settings import DAILY, MONTHLY, WEEKLY
@@ -32,7 +33,7 @@ def typed_history(lines: DataFrame) -> DataFrame:
     data = lines.filter(
         F.col("date").isNotNull() & (F.col("date") != F.lit("date")) & (date_text != F.lit(""))
     ).filter(period.isNotNull())
-    day = F.when(date_text.rlike(_DATE_TEXT), F.try_to_date(date_text, "yyyy-M-d"))
+    day = F.when(date_text.rlike(_DATE_TEXT), calendar_date(date_text))
     price_ok = None
     for c in _PRICES:
         ok = F.col(c).isNull() | (F.col(c) == F.lit("")) | (is_decimal_text(c) & price_from_text(c).isNotNull())

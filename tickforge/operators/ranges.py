@@ -10,7 +10,7 @@ and a bad request never fails the others.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickforge.functions.clock import day_end_ms, day_start_ms, local_day
+from tickforge.functions.clock import calendar_date, day_end_ms, day_start_ms, local_day
 from tickforge.functions.text import strip_space
 from tickforge.settings import NEW_YORK
 
@@ -42,7 +42,7 @@ def with_day_bounds(df: DataFrame, day_col: str = "day", tz: str = NEW_YORK) ->
 def _parse_day(text: Column, today: Column) -> Column:
     """A date from ``today`` (any case) or ``YYYY-M-D``; NULL when neither."""
     return F.when(F.lower(text) == F.lit("today"), today).when(
-        text.rlike(_DATE_TEXT), F.try_to_date(text, "yyyy-M-d")
+        text.rlike(_DATE_TEXT), calendar_date(text)
     )
 
 

@@ -3,19 +3,22 @@
 Ticks are insert-only: a store is an optional read-only base table plus Parquet
 files appended under its own path, partitioned by ``market_id`` (or by the
 market's table name when routing) and sorted by ``time_raw`` inside each file, so
-that range filters on ``time_raw`` skip row groups.  Appends go through Spark's
-file commit protocol: a failed job leaves no visible rows.
+that range filters on ``time_raw`` skip row groups.
 
 Bars are small (one row per market and period) and updated in place, which
 Parquet cannot do.  The bar store therefore writes every new state as a whole
-new snapshot folder ``version=<n>`` and readers take the highest committed
-version: a refresh becomes visible all at once or not at all.
+new snapshot folder ``version=<n>``.
+
+Every write, of ticks or of bars, goes to a folder of its own and is recorded in
+the store's ``commits`` table once it has ended.  Readers take recorded folders only,
+so a write shows all at once or not at all, even if the driver dies while it runs.
 """
 
-import re
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickforge.schemas import BAR_COLUMNS, BARS, TICK_COLUMNS, TICKS
@@ -31,6 +34,16 @@ def read_parquet_or_none(spark: SparkSession, path: str, schema=None):
         raise
 
 
+def read_commits(spark: SparkSession, path: str) -> DataFrame:
+    """The names of the recorded writes under ``path``."""
+    found = read_parquet_or_none(spark, f"{path}/commits", "name string")
+    return spark.createDataFrame([], "name string") if found is None else found
+
+
+def record_commit(spark: SparkSession, path: str, name: str) -> None:
+    spark.createDataFrame([(name,)], "name string").coalesce(1).write.mode("append").parquet(f"{path}/commits")
+
+
 class TickStore:
     """An insert-only tick table: ``base`` (read-only, may be None) plus appends."""
 
@@ -59,9 +72,12 @@ class TickStore:
         ``with_extra`` keeps the feed sequence number (when kept) and routing columns.
         """
         schema = self._schema()
-        df = read_parquet_or_none(self.spark, self.path, schema)
+        df = read_parquet_or_none(self.spark, f"{self.path}/ticks", T.StructType([*schema.fields, T.StructField("write", T.StringType())]))
         if df is None:
             df = self.spark.createDataFrame([], schema)
+        else:
+            commits = read_commits(self.spark, self.path).withColumnRenamed("name", "write")
+            df = df.join(commits, "write", "left_semi").drop("write")
         return df if with_extra else df.select(*TICK_COLUMNS)
 
     def read(self) -> DataFrame:
@@ -84,16 +100,14 @@ class TickStore:
         # Rebalance by the partition columns: each task writes few folders, and
         # adaptive execution splits a market holding a large share of the rows
         # over several tasks and merges small ones, with no sampling pass.
+        write = uuid.uuid4().hex
         (
             out.hint("rebalance", *self.partition_by)
             .sortWithinPartitions(*self.partition_by, "time_raw")
-            .write.mode("append")
-            .partitionBy(*self.partition_by)
-            .parquet(self.path)
+            .write.partitionBy(*self.partition_by)
+            .parquet(f"{self.path}/ticks/write={write}")
         )
-
-
-_VERSION = re.compile(r"/version=(\d+)/")
+        record_commit(self.spark, self.path, write)
 
 
 class BarStore:
@@ -105,11 +119,7 @@ class BarStore:
         self.initial = initial
 
     def latest_version(self):
-        df = read_parquet_or_none(self.spark, self.path)
-        if df is None:
-            return None
-        versions = [int(m.group(1)) for f in df.inputFiles() for m in [_VERSION.search(f)] if m]
-        return max(versions) if versions else None
+        return read_commits(self.spark, self.path).agg(F.max(F.col("name").cast("bigint"))).first()[0]
 
     def read(self) -> DataFrame:
         version = self.latest_version()
@@ -122,8 +132,7 @@ class BarStore:
     def replace(self, bars: DataFrame) -> int:
         """Write ``bars`` as the next snapshot and return its version number.
 
-        The snapshot folder only holds data files once Spark commits the job,
-        so readers never see a half-written table.  ``bars`` may be computed
+        Readers see it once it is recorded, after all its files are written.  ``bars`` may be computed
         from ``read()``: the new snapshot goes to a different folder.
         """
         version = (self.latest_version() or 0) + 1
@@ -133,4 +142,5 @@ class BarStore:
             .write.mode("overwrite")
             .parquet(f"{self.path}/version={version}")
         )
+        record_commit(self.spark, self.path, str(version))
         return version
