@@ -39,6 +39,8 @@ def codewords(languages: int, seed: int = 7) -> np.ndarray:
     Up to five languages get all distinct splits into two sides; more get random
     balanced splits, about ten for each doubling of the number.
     """
+    if not languages:
+        return np.zeros((0, 1), np.float32)
     if languages <= 5:
         splits = range(1, max(2, 1 << (languages - 1)))
         return np.array([[1 if split >> k & 1 else -1 for split in splits] for k in range(languages)], np.float32)
