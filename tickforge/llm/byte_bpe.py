@@ -195,7 +195,7 @@ def encode(df: DataFrame, ranks: bytes, text: str = "text", ids: str = "token_id
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(ranks)
         for batch in batches:
-            packed = [bpe.encode(t or "") for t in batch.column(text).to_pylist()]
+            packed = [bpe.encode(t.as_py() or "") for t in batch.column(text)]
             offsets = [0]
             for p in packed:
                 offsets.append(offsets[-1] + len(p) // 4)
@@ -216,8 +216,9 @@ def decode(df: DataFrame, ranks: bytes, ids: str = "token_ids", decoded: str = "
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(ranks)
         for batch in batches:
-            lists = batch.column(ids)
-            column = pa.array((bpe.decode(x or ()) for x in lists.to_pylist()), pa.binary())
+            # One row's ids at a time: Python integers take many times the space of the column.
+            rows = (row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else () for row in batch.column(ids))
+            column = pa.array(map(bpe.decode, rows), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, decoded])
 
     return df.mapInArrow(run, StructType([*df.schema.fields, StructField(decoded, BinaryType())]))
