@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import D, EDGE_TICKS, ticks_df
 from tickforge.operators.history import history_bars, history_rejects
-from tickforge.plans.archive import INVALID, LOADED, NO_ARCHIVE, SKIPPED_NOT_EMPTY, bootstrap
+from tickforge.plans.archive import INVALID, LOADED, NO_ARCHIVE, SKIPPED_NOT_EMPTY, InvalidArchiveError, bootstrap
 from tickforge.plans.history import import_history
 from tickforge.sources.archive import ArchiveSchemaError, conform_archive
 from tickforge.sources.export import export_ticks, read_export, with_positions
@@ -52,12 +52,16 @@ def test_bootstrap_loads_empty_valid_markets_all_or_nothing(spark):
            .unionByName(archive_df(spark, "NUL", [(None, "5"), (2, "7")])))
     markets = markets_df(spark, ["BTC", "ETH", "BAD", "NUL", "NONE"])
     store = TickStore(spark, work_path(spark, "ticks"), base=ticks_df(spark, [(9, "1")], market="ETH"))
-    report = {r["market_id"]: (r["status"], r["rows_loaded"]) for r in bootstrap(store, arc, markets).collect()}
+    with pytest.raises(InvalidArchiveError, match="BAD, NUL") as invalid:
+        bootstrap(store, arc, markets)
+    report = {r["market_id"]: (r["status"], r["rows_loaded"]) for r in invalid.value.report.collect()}
     assert report == {"BTC": (LOADED, 13), "ETH": (SKIPPED_NOT_EMPTY, 0), "BAD": (INVALID, 0),
                       "NUL": (INVALID, 0), "NONE": (NO_ARCHIVE, 0)}
     by_market = {r["market_id"]: r["count"] for r in store.read().groupBy("market_id").count().collect()}
     assert by_market == {"BTC": 13, "ETH": 1}
-    again = {r["market_id"]: r["status"] for r in bootstrap(store, arc, markets).collect()}
+    with pytest.raises(InvalidArchiveError) as invalid:
+        bootstrap(store, arc, markets)
+    again = {r["market_id"]: r["status"] for r in invalid.value.report.collect()}
     assert again["BTC"] == SKIPPED_NOT_EMPTY
     assert store.read().count() == 14
 
@@ -145,10 +149,9 @@ def test_history_files_read_as_numbered_lines(spark, tmp_path):
     assert {r["period_type"] for r in history_bars(lines).collect()} == {"DAILY", "WEEKLY", "MONTHLY"}
 
 
-def test_bootstrap_can_raise_for_invalid_archives_after_loading_valid_ones(spark):
-    from tickforge.plans.archive import InvalidArchiveError
+def test_bootstrap_raises_for_invalid_archives_after_loading_valid_ones(spark):
     arc = archive_df(spark, "BTC", EDGE_TICKS).unionByName(archive_df(spark, "BAD", [(1, "5"), (1, "6")]))
     store = TickStore(spark, work_path(spark, "ticks"))
     with pytest.raises(InvalidArchiveError, match="BAD"):
-        bootstrap(store, arc, markets_df(spark, ["BTC", "BAD"]), raise_invalid=True)
+        bootstrap(store, arc, markets_df(spark, ["BTC", "BAD"]))
     assert {r["market_id"] for r in store.read().collect()} == {"BTC"}

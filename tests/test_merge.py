@@ -1,9 +1,10 @@
 import datetime as dt
+import re
 
 from tests.conftest import D, EDGE_TICKS, ticks_df
 from tickforge.operators.bars import ohlc
 from tickforge.operators.merge import insert_if_absent, upsert_bars
-from tickforge.plans.bars import refresh_bars, refresh_periods, touched_periods
+from tickforge.plans.bars import refresh_bars, refresh_periods, refresh_touched, touched_periods
 
 BARS_SCHEMA = ("market_id string, period_type string, period_date date, open decimal(18,2), "
                "high decimal(18,2), low decimal(18,2), close decimal(18,2)")
@@ -23,7 +24,7 @@ def test_first_write_wins_and_stored_ticks_never_change(spark):
          (4, "BTC", 3, None), (5, "BTC", 3, D("30.00"))],
         "seq long, market_id string, time_raw bigint, price decimal(18,2)",
     )
-    new = insert_if_absent(stored, incoming, prune=True).collect()
+    new = insert_if_absent(stored, incoming).collect()
     assert sorted((r["time_raw"], r["price"], r["seq"]) for r in new) == [(2, D("21.00"), 2), (3, None, 4)]
     after = stored.unionByName(insert_if_absent(stored, incoming).select("market_id", "time_raw", "price"))
     assert insert_if_absent(after, incoming).count() == 0
@@ -64,16 +65,32 @@ def test_incremental_refresh_equals_full_refresh_of_touched_periods(spark):
     assert sorted(map(tuple, incremental.collect())) == sorted(map(tuple, full.collect()))
 
 
-def test_incremental_refresh_through_the_month_join(spark, monkeypatch):
-    import tickforge.plans.bars as bars_plan
-    base = ticks_df(spark, EDGE_TICKS[:8])
-    late = ticks_df(spark, EDGE_TICKS[8:])
-    stored = refresh_bars(base, bars_df(spark, []))
-    all_ticks = base.unionByName(late)
-    literal = sorted(map(tuple, refresh_periods(all_ticks, stored, touched_periods(late)).collect()))
-    monkeypatch.setattr(bars_plan, "LITERAL_MONTHS", 0)
-    joined = sorted(map(tuple, refresh_periods(all_ticks, stored, touched_periods(late)).collect()))
-    assert literal == joined
+def test_touched_refresh_covers_the_first_hours_of_year_one(spark):
+    from tickforge.sources.stores import BarStore, TickStore
+    from tickforge.sources.tables import work_path
+
+    first = ticks_df(spark, [(-62135596800000, "1.00"), (-62135596799999, "3.00")])
+    ticks = TickStore(spark, work_path(spark, "ticks"), base=ticks_df(spark, EDGE_TICKS))
+    ticks.append(first)
+    bars = BarStore(spark, work_path(spark, "bars"))
+    refresh_touched(ticks, bars, touched_periods(first))
+    # Dates before year 1 have no Python value, so the bars are compared as text.
+    got = bars.read().selectExpr("period_type", "string(open)", "string(high)", "string(low)", "string(close)").collect()
+    assert sorted(map(tuple, got)) == [(p, "1.00", "3.00", "1.00", "3.00") for p in ("DAILY", "MONTHLY", "WEEKLY")]
+
+
+def test_store_reads_only_the_months_asked_for(spark):
+    from tests.test_plans import plan_text
+    from tickforge.sources.stores import TickStore, months_of
+    from tickforge.sources.tables import work_path
+
+    ticks = TickStore(spark, work_path(spark, "ticks"))
+    ticks.append(ticks_df(spark, EDGE_TICKS))
+    incoming = ticks_df(spark, [(-62135596800000, "1.00"), (1710054000000, "2.00")])
+    assert months_of(incoming) == [101, 202403]
+    found = ticks.read(months_of(incoming))
+    assert sorted(r["time_raw"] for r in found.collect()) == [1710053999999, 1710054000000]
+    assert re.search(r"PartitionFilters: \[month#\d+ IN \(101,202403\)", plan_text(found))
 
 
 def test_unknown_aggregation_name_fails(spark):

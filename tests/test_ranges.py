@@ -68,16 +68,24 @@ def test_filter_ranges_keeps_each_tick_once(spark, spec_index):
     assert rg.filter_ranges(ticks_df(spark, EDGE_TICKS), ranges).count() == kept
 
 
-def test_range_join_path_matches_literal_path(spark, monkeypatch):
+def test_many_overlapping_ranges_keep_each_tick_once(spark):
     specs = [c[0] for c in CASES] + [f"2024-01-{d:02d}" for d in range(1, 29)] + ["2023-12-31:2024-11-30"]
     ranges = rg.expand_day_requests(requests_df(spark, specs), today=today())
-    ticks = ticks_df(spark, EDGE_TICKS)
-    literal = sorted(r["time_raw"] for r in rg.filter_ranges(ticks, ranges).collect())
-    monkeypatch.setattr(rg, "LITERAL_RANGES", 2)
-    joined = sorted(r["time_raw"] for r in rg.filter_ranges(ticks, ranges).collect())
-    monkeypatch.setattr(rg, "MERGE_LIMIT", 1)
-    unmerged = sorted(r["time_raw"] for r in rg.filter_ranges(ticks, ranges).collect())
-    assert literal == joined == unmerged == sorted(t for t, _ in EDGE_TICKS)
+    kept = sorted(r["time_raw"] for r in rg.filter_ranges(ticks_df(spark, EDGE_TICKS), ranges).collect())
+    assert kept == sorted(t for t, _ in EDGE_TICKS)
+
+
+def test_a_request_over_all_years_stays_a_few_rows(spark):
+    reqs = spark.createDataFrame(
+        [(1, dt.datetime(2024, 1, 1, 17, 0), "0001-01-01:9999-12-30, 2024-01-01:2024-01-31"),
+         (2, dt.datetime(2024, 1, 1, 17, 0), "2025-01-01:2030-01-01"),
+         (3, dt.datetime(2024, 1, 1, 17, 0), "2024-01-01:2024-01-31, 2024-01-01, 2024-01-31:2024-02-01")],
+        "request_id long, requested_at timestamp, spec string",
+    )
+    spans = rg.disjoint_days(rg.expand_day_parts(rg.resolve_day_requests(reqs)))
+    assert spans.count() == 4
+    got = {r["request_id"]: r["ticks"] for r in ticks_per_request(ticks_df(spark, EDGE_TICKS), reqs).collect()}
+    assert got == {1: len(EDGE_TICKS), 2: 0, 3: 7}
 
 
 def test_day_bounds_cover_23_24_and_25_hour_days(spark):

@@ -4,13 +4,16 @@ import datetime as dt
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import D
+from tickforge.plans.bars import refresh_bars
 from tickforge.schemas import FEED_MESSAGES
 from tickforge.sources.stores import BarStore, TickStore
 from tickforge.sources.tables import work_path
 from tickforge.streaming.ingest import LiveIngest, read_feed_stream, start_ingest
+from tickforge.streaming.startup import start_up
 
 # Made-up feed batches for the test: (time_raw, price text), one landed file per batch.
 BATCHES = [
@@ -89,3 +92,48 @@ def test_restart_after_a_failed_batch_writes_nothing_twice(spark):
         (1704085200000, 9), (1704128400000, 1), (1704171599999, 5), (1730611800000, 7)]
     rejects = spark.read.parquet(quarantine).collect()
     assert sorted(r["seq"] for r in rejects) == [2, 4, 6, 8, 10]
+
+
+def test_new_checkpoint_still_refreshes_every_touched_bar(spark):
+    ticks = TickStore(spark, work_path(spark, "ticks"))
+    bars = BarStore(spark, work_path(spark, "bars"))
+    quarantine, pending = work_path(spark, "quarantine"), work_path(spark, "pending")
+    for batches in (BATCHES[:2], BATCHES[2:]):
+        handler = LiveIngest(spark, ticks, quarantine, markets=_markets(spark), bars=bars, refresh_every=None,
+                             pending_path=pending)
+        _run(spark, handler, _land(spark, batches), work_path(spark, "checkpoint"))
+        handler.refresh()
+    days = bars.read().filter(F.col("period_type") == "DAILY").select("period_date").collect()
+    assert sorted(r[0] for r in days) == [dt.date(2024, 1, 1), dt.date(2024, 11, 3)]
+
+
+def test_live_aggregation_follows_the_settings(spark):
+    markets = _markets(spark).withColumn("aggregation_function", F.lit("twice"))
+    ticks, bars = TickStore(spark, work_path(spark, "ticks")), BarStore(spark, work_path(spark, "bars"))
+    settings = dict(markets=markets, bars=bars, refresh_every=None, pending_path=work_path(spark, "pending"), by_setting=True)
+    with pytest.raises(ValueError, match="twice"):
+        LiveIngest(spark, ticks, work_path(spark, "quarantine"), **settings)
+
+    def twice(ticks, stored, markets):
+        return refresh_bars(ticks.withColumn("price", (F.col("price") * 2).cast("decimal(18,2)")), stored, markets)
+
+    handler = LiveIngest(spark, ticks, work_path(spark, "quarantine"), aggregations={"twice": twice}, **settings)
+    _run(spark, handler, _land(spark, BATCHES[:1]), work_path(spark, "checkpoint"))
+    handler.refresh()
+    assert {r["open"] for r in bars.read().collect()} == {D("221.00")}
+
+
+def test_start_up_goes_live_when_an_archive_is_broken(spark):
+    archive = work_path(spark, "archive")
+    spark.range(3).write.parquet(archive)  # made up for the test: an archive without tick columns
+    markets = _markets(spark).withColumn("archive_path", F.lit(archive))
+    ticks, bars = TickStore(spark, work_path(spark, "ticks")), BarStore(spark, work_path(spark, "bars"))
+    handler = LiveIngest(spark, ticks, work_path(spark, "quarantine"), markets=markets, bars=bars, refresh_every=0,
+                         pending_path=work_path(spark, "pending"))
+    stream = read_feed_stream(spark, _land(spark, BATCHES), max_files_per_trigger=1).drop("batch")
+    with pytest.warns(UserWarning, match="not loaded"):
+        query, report = start_up(handler, stream, work_path(spark, "checkpoint"), trigger={"availableNow": True})
+    query.awaitTermination()
+    assert [tuple(r) for r in report.collect()] == [("BTC", "failed", 0)]
+    assert ticks.read().count() == 4
+    assert bars.read().filter(F.col("period_type") == "DAILY").count() == 2

@@ -28,37 +28,18 @@ def first_writes(incoming: DataFrame, order_col: str = "seq", carry=()) -> DataF
     )
 
 
-def restrict_to_span(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Limit stored ticks to the incoming ticks' ``time_raw`` span.
-
-    The two bounds are one tiny aggregate; as literals they reach the Parquet
-    scan, which then skips row groups outside the span (the store sorts files by
-    ``time_raw``).  Rows outside the span cannot share a key with the incoming
-    ticks, so the anti join gives the same result on far less data.
-    """
-    bounds = incoming.agg(F.min("time_raw").alias("lo"), F.max("time_raw").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return stored.limit(0)
-    return stored.filter(F.col("time_raw").between(bounds["lo"], bounds["hi"]))
-
-
 def absent_keys(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Incoming rows whose tick key is not in ``stored`` (compared exactly)."""
     return incoming.join(stored.select(*TICK_KEY), list(TICK_KEY), "left_anti")
 
 
-def insert_if_absent(stored: DataFrame, incoming: DataFrame, order_col: str = "seq", prune: bool = False,
-                     carry=()) -> DataFrame:
+def insert_if_absent(stored: DataFrame, incoming: DataFrame, order_col: str = "seq", carry=()) -> DataFrame:
     """Ticks to append: first write per key among ``incoming``, for keys not stored.
 
     Stored ticks are never changed, whatever their price.  Appending the result
-    and running again yields no rows.  With ``prune`` the stored side is first
-    limited to the incoming span (worth one small job on a large store).
+    and running again yields no rows.  ``stored`` may leave out months without incoming ticks.
     """
-    firsts = first_writes(incoming, order_col, carry)
-    if prune:
-        stored = restrict_to_span(stored, firsts)
-    return absent_keys(firsts, stored)
+    return absent_keys(first_writes(incoming, order_col, carry), stored)
 
 
 def upsert_bars(stored: DataFrame, fresh: DataFrame) -> DataFrame:

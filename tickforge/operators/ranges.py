@@ -7,12 +7,13 @@ Requests are expanded row by row with array functions, so no shuffle is needed
 and a bad request never fails the others.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickforge.functions.clock import calendar_date, day_end_ms, day_start_ms, local_day
 from tickforge.functions.text import strip_space
 from tickforge.settings import NEW_YORK
+from tickforge.sources.tables import materialize
 
 NO_DATES = "no_dates"
 BAD_DATE = "bad_date"
@@ -21,14 +22,8 @@ START_AFTER_END = "start_after_end"
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 _RANGE_TEXT = r"(?s)^([^:]*):(.*)$"
 
-# Up to this many distinct ranges become literal predicates on time_raw, which
-# reach the Parquet scan; more ranges go through a broadcast range join.
-LITERAL_RANGES = 64
 # Milliseconds per bucket of the range join.
 _BUCKET_MS = 86_400_000
-# Largest range table (after bucketing) that is broadcast; larger ones shuffle.
-BROADCAST_RANGE_ROWS = 2_000_000
-
 
 def with_day_bounds(df: DataFrame, day_col: str = "day", tz: str = NEW_YORK) -> DataFrame:
     """Add ``start_ms``, ``end_ms`` (local midnights) and ``hours`` (23, 24 or 25)."""
@@ -115,96 +110,56 @@ def day_request_errors(requests: DataFrame, tz: str = NEW_YORK, today: Column =
     return resolved.filter(F.col("error").isNotNull()).select("request_id", "error")
 
 
-def requested_days(parts: DataFrame, keys=()) -> DataFrame:
-    """Distinct local days covered by parts (per ``keys``); an empty range covers none."""
-    days = F.when(
-        F.col("last_day") >= F.col("first_day"), F.sequence(F.col("first_day"), F.col("last_day"))
-    ).otherwise(F.array().cast("array<date>"))
-    return parts.select(*keys, F.explode(days).alias("day")).distinct()
-
-
-def _distinct_ranges(ranges: DataFrame) -> DataFrame:
-    return (
-        ranges.select("start_ms", "end_ms")
-        .filter(F.col("start_ms") < F.col("end_ms"))
-        .distinct()
-    )
-
-
-# Most distinct ranges merged on the driver; beyond it the range join works
-# on the unmerged ranges directly.
-MERGE_LIMIT = 100_000
+def disjoint_days(parts: DataFrame) -> DataFrame:
+    """The days of each request as disjoint spans: request_id, first_day, last_day (both included).
 
+    A part starts after the last day that the request's earlier parts reach, so each day
+    counts once however many parts name it, and a long span stays one row.
+    """
+    earlier = Window.partitionBy("request_id").orderBy("first_day", "part_no").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.greatest("first_day", F.date_add(F.max("last_day").over(earlier), 1))
+    return parts.select("request_id", start.alias("first_day"), "last_day").filter("first_day <= last_day")
 
-def merge_intervals(pairs):
-    """Merge half-open (start, end) pairs that overlap or touch, in order."""
-    merged = []
-    for start, end in sorted(pairs):
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end])
-    return [tuple(m) for m in merged]
 
+def merge_ranges(ranges: DataFrame) -> DataFrame:
+    """The union of half-open ranges as disjoint ``start_ms, end_ms`` rows.
 
-def merged_ranges(ranges: DataFrame, limit: int = MERGE_LIMIT):
-    """The ranges' union as sorted disjoint (start_ms, end_ms) pairs, or None when
-    there are more than ``limit`` distinct ranges.  Day requests have at most
-    one distinct range per pair of calendar days, so this stays small."""
-    rows = _distinct_ranges(ranges).limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return merge_intervals((r["start_ms"], r["end_ms"]) for r in rows)
+    Each start counts one up and each end one down; the union lasts while the running sum
+    is above zero.  Bounds are summed before they are put in time order, so ranges of whole
+    days bring at most one row per calendar day to that step.
+    """
+    bounds = F.array(
+        F.struct(F.col("start_ms").alias("at"), F.lit(1).alias("step")),
+        F.struct(F.col("end_ms").alias("at"), F.lit(-1).alias("step")),
+    )
+    steps = ranges.filter("start_ms < end_ms").select(F.inline(bounds)).groupBy("at").agg(F.sum("step").alias("step"))
+    in_time = Window.orderBy("at")
+    inside = steps.select("at", (F.sum("step").over(in_time) > 0).alias("inside"))
+    edges = inside.withColumn("before", F.lag("inside", 1, False).over(in_time)).filter("inside <> before")
+    spans = edges.select("inside", F.col("at").alias("start_ms"), F.lead("at").over(in_time).alias("end_ms"))
+    return spans.filter("inside").drop("inside")
 
 
 def _bucketed(intervals: DataFrame) -> DataFrame:
     lo_bucket = F.floor(F.col("start_ms") / F.lit(_BUCKET_MS)).cast("long")
     hi_bucket = F.floor((F.col("end_ms") - F.lit(1)) / F.lit(_BUCKET_MS)).cast("long")
-    return intervals.select(
-        "start_ms", "end_ms", F.explode(F.sequence(lo_bucket, hi_bucket)).alias("bucket")
-    ).select(
-        "bucket",
-        F.greatest(F.col("start_ms"), F.col("bucket") * F.lit(_BUCKET_MS)).alias("lo"),
-        F.least(F.col("end_ms"), (F.col("bucket") + F.lit(1)) * F.lit(_BUCKET_MS)).alias("hi"),
-    ).distinct()
+    return intervals.select("start_ms", "end_ms", F.explode(F.sequence(lo_bucket, hi_bucket)).alias("bucket"))
 
 
 def filter_ranges(ticks: DataFrame, ranges: DataFrame, time_col: str = "time_raw") -> DataFrame:
     """Ticks whose time lies in at least one half-open range ``[start_ms, end_ms)``,
     each tick once however many ranges overlap it.
 
-    The ranges are merged into disjoint intervals first.  Up to LITERAL_RANGES
-    intervals become an OR of literal bounds, which Spark pushes into the
-    Parquet scan (row groups outside every interval are skipped).  More
-    intervals are cut at day boundaries and joined with a left-semi range
-    join: the bucketed table holds at most a few rows per calendar day of the
-    requested span, it is counted before it is broadcast, and the ticks are
-    first narrowed to the overall span by literal bounds.
+    The ranges are merged into disjoint intervals, cut into UTC days and written as a
+    table, so that Spark knows its size when it plans the semi join.  The overall span
+    becomes literal bounds, which reach the scan of the ticks.
     """
     t = F.col(time_col)
-    merged = merged_ranges(ranges)
-    if merged is not None and len(merged) <= LITERAL_RANGES:
-        if not merged:
-            return ticks.limit(0)
-        cond = None
-        for start, end in merged:
-            term = (t >= F.lit(start)) & (t < F.lit(end))
-            cond = term if cond is None else (cond | term)
-        return ticks.filter(cond)
-
-    spark = ticks.sparkSession
-    if merged is not None:
-        intervals = spark.createDataFrame(merged, "start_ms long, end_ms long")
-        lo, hi = merged[0][0], merged[-1][1]
-    else:
-        intervals = _distinct_ranges(ranges)
-        bounds = intervals.agg(F.min("start_ms").alias("lo"), F.max("end_ms").alias("hi")).first()
-        lo, hi = bounds["lo"], bounds["hi"]
-    bucketed = _bucketed(intervals)
-    narrowed = ticks.filter((t >= F.lit(lo)) & (t < F.lit(hi)))
-    keyed = narrowed.withColumn("_bucket", F.floor(t / F.lit(_BUCKET_MS)).cast("long"))
-    side = bucketed
-    if bucketed.count() <= BROADCAST_RANGE_ROWS:
-        side = F.broadcast(bucketed)
-    cond = (keyed["_bucket"] == side["bucket"]) & (t >= side["lo"]) & (t < side["hi"])
-    return keyed.join(side, cond, "left_semi").drop("_bucket")
+    wanted = materialize(_bucketed(merge_ranges(ranges)), "ranges")
+    span = wanted.agg(F.min("start_ms").alias("lo"), F.max("end_ms").alias("hi")).first()
+    if span["lo"] is None:
+        return ticks.limit(0)
+    keyed = ticks.filter((t >= F.lit(span["lo"])) & (t < F.lit(span["hi"]))).withColumn(
+        "_bucket", F.floor(t / F.lit(_BUCKET_MS)).cast("long"))
+    inside = (keyed["_bucket"] == wanted["bucket"]) & (t >= wanted["start_ms"]) & (t < wanted["end_ms"])
+    return keyed.join(wanted, inside, "left_semi").drop("_bucket")

@@ -6,14 +6,16 @@ non-NULL.  All loaded markets are appended in one write job, so a failure
 leaves no partial rows; a market that fails validation adds nothing.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.operators.bars import ohlc
 from tickforge.plans.ticks import markets_with_ticks
-from tickforge.schemas import TICK_COLUMNS
+from tickforge.schemas import TICK_COLUMNS, TICKS
 from tickforge.settings import PERIOD_TYPES
-from tickforge.sources.archive import archive_key_counts, conform_archive
+from tickforge.sources.archive import archive_key_counts, conform_archive, read_archive
 from tickforge.sources.stores import TickStore
 from tickforge.sources.tables import materialize, read_table, work_path
 
@@ -24,7 +26,14 @@ LOADED = "loaded"
 
 
 class InvalidArchiveError(RuntimeError):
-    """Archives with NULL or repeated keys; raised after the valid markets load."""
+    """Archives with NULL or repeated keys; raised after the valid markets load.
+
+    ``report`` holds the status of every market.
+    """
+
+    def __init__(self, markets: list[str], report: DataFrame):
+        super().__init__(f"archives with NULL or repeated keys: {', '.join(markets)}")
+        self.report = report
 
 
 def scan_archives(archive_ticks: DataFrame, markets: DataFrame) -> DataFrame:
@@ -44,16 +53,22 @@ def archive_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_plan(markets: DataFrame, scan: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per market: status (no_archive, skipped_not_empty, invalid, loaded) and rows to load."""
-    checks = archive_key_counts(scan)
-    present = markets_with_ticks(markets, stored)
+    """Per market: status (no_archive, skipped_not_empty, invalid, loaded) and rows to load.
+
+    Keys are counted for archives of empty markets only; of the others just the market ids are read.
+    """
+    present = materialize(markets_with_ticks(markets, stored), "present")
+    empty = present.filter(~F.col("has_ticks")).select("market_id")
+    checks = archive_key_counts(scan.join(empty, "market_id", "left_semi"))
+    archived = scan.select("market_id").distinct().withColumn("archived", F.lit(True))
     plan = (
         markets.select("market_id", "archive_path")
         .join(present, "market_id", "left")
+        .join(archived, "market_id", "left")
         .join(checks, "market_id", "left")
     )
     status = (
-        F.when(F.col("archive_path").isNull() | F.col("rows").isNull(), F.lit(NO_ARCHIVE))
+        F.when(F.col("archive_path").isNull() | F.col("archived").isNull(), F.lit(NO_ARCHIVE))
         .when(F.col("has_ticks"), F.lit(SKIPPED_NOT_EMPTY))
         .when(~F.col("valid"), F.lit(INVALID))
         .otherwise(F.lit(LOADED))
@@ -65,28 +80,37 @@ def load_plan(markets: DataFrame, scan: DataFrame, stored: DataFrame) -> DataFra
     )
 
 
-def bootstrap(store: TickStore, archive_ticks: DataFrame, markets: DataFrame, raise_invalid: bool = False) -> DataFrame:
+def bootstrap(store: TickStore, archive_ticks: DataFrame, markets: DataFrame) -> DataFrame:
     """Load every empty market's valid archive into the store; return the report.
 
     The report is computed and materialized before any write, then the loaded
-    markets' rows are appended in one job.  With ``raise_invalid`` an
-    ``InvalidArchiveError`` names the invalid markets after the valid ones load.
+    markets' rows are appended in one job.  After that an ``InvalidArchiveError`` names
+    the markets whose archive is invalid, if there are any.
     """
     scan = scan_archives(archive_ticks, markets)
     report = materialize(load_plan(markets, scan, store.read()))
     loaded = report.filter(F.col("status") == LOADED).select("market_id")
     rows = scan.join(loaded, "market_id", "left_semi").select(*TICK_COLUMNS)
     store.append(rows)
-    if raise_invalid:
-        invalid = [r["market_id"] for r in report.filter(F.col("status") == INVALID).select("market_id").collect()]
-        if invalid:
-            raise InvalidArchiveError(f"archives with NULL or repeated keys: {', '.join(sorted(invalid))}")
+    invalid = [r["market_id"] for r in report.filter(F.col("status") == INVALID).select("market_id").collect()]
+    if invalid:
+        raise InvalidArchiveError(sorted(invalid), report)
     return report
 
 
+def configured_archives(spark: SparkSession, markets: DataFrame) -> DataFrame:
+    """The archive files that ``markets.archive_path`` names, as one table; missing files are skipped."""
+    named = markets.filter(F.col("archive_path").isNotNull()).select("archive_path", "market_id").collect()
+    found = [archive for path, market in named if (archive := read_archive(spark, path, market)) is not None]
+    return reduce(DataFrame.unionByName, found, spark.createDataFrame([], TICKS))
+
+
 def _bootstrapped(spark, tables_dir):
     store = TickStore(spark, work_path(spark, "ticks"), base=read_table(spark, tables_dir, "local_ticks"))
-    report = bootstrap(store, read_table(spark, tables_dir, "archive_ticks"), read_table(spark, tables_dir, "markets"))
+    try:
+        report = bootstrap(store, read_table(spark, tables_dir, "archive_ticks"), read_table(spark, tables_dir, "markets"))
+    except InvalidArchiveError as invalid:
+        report = invalid.report
     return store, report
 
 

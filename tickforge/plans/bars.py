@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.functions.clock import day_start_ms, local_day, month_start, week_start
-from tickforge.operators.ranges import merge_intervals
 from tickforge.operators.bars import ohlc
 from tickforge.operators.merge import upsert_bars
 from tickforge.settings import BAR_KEY, DAILY, MONTHLY, NEW_YORK, PERIOD_TYPES, STANDARD_REFRESH, WEEKLY
-from tickforge.sources.stores import BarStore
+from tickforge.sources.stores import BarStore, TickStore, months_of
 from tickforge.sources.tables import materialize, read_table, work_path
 
 
@@ -52,70 +51,37 @@ def touched_periods(ticks: DataFrame, tz: str = NEW_YORK) -> DataFrame:
     return days.select("market_id", F.inline(periods)).distinct()
 
 
-# Most touched periods kept as literal rows by an incremental refresh.
-LITERAL_PERIODS = 10_000
-
-# Most (market, month) pairs turned into literal scan predicates; more pairs
-# are selected with a semi join on the local month instead.
-LITERAL_MONTHS = 512
+def _period_end(tz: str):
+    """Epoch milliseconds at which a period ends."""
+    after = (
+        F.when(F.col("period_type") == MONTHLY, F.add_months("period_date", 1))
+        .when(F.col("period_type") == WEEKLY, F.date_add("period_date", 7))
+        .otherwise(F.date_add("period_date", 1))
+    )
+    return day_start_ms(after, tz)
 
 
-def ticks_of_periods(ticks: DataFrame, periods: DataFrame, tz: str = NEW_YORK) -> DataFrame:
-    """All ticks lying in any of the given periods.
+def refresh_periods(ticks: DataFrame, stored: DataFrame, periods: DataFrame, tz: str = NEW_YORK) -> DataFrame:
+    """Incremental refresh: recompute only the given periods from all their ticks
+    and upsert them; every other stored bar stays exactly as it is.
 
-    A touched month contains every touched day and week-part, so ticks are
-    selected by (market, month).  When the touched months are few, each
-    becomes ``market_id = m AND time_raw in [month start, next month start)``:
-    literals that prune market partitions and skip Parquet row groups, so an
-    incremental refresh reads only the touched months.  Otherwise the local
-    month of every tick is semi-joined with the touched months.
+    Ticks are first limited to the touched months of their market, by a semi join.
     """
-    months = (
-        periods.select("market_id", month_start("period_date").alias("month"))
-        .union(periods.filter(F.col("period_type") == WEEKLY).select(
-            "market_id", month_start(F.date_add("period_date", 6)).alias("month")))
-        .distinct()
-    )
-    bounds = months.select(
-        "market_id",
-        day_start_ms("month", tz).alias("start_ms"),
-        day_start_ms(F.add_months("month", 1), tz).alias("end_ms"),
-    )
-    few = bounds.limit(LITERAL_MONTHS + 1).collect()
-    if len(few) <= LITERAL_MONTHS:
-        if not few:
-            return ticks.limit(0)
-        by_market = {}
-        for r in few:
-            by_market.setdefault(r["market_id"], []).append((r["start_ms"], r["end_ms"]))
-        cond = None
-        for market, spans in sorted(by_market.items()):
-            inside = None
-            for start, end in merge_intervals(spans):
-                term = (F.col("time_raw") >= F.lit(start)) & (F.col("time_raw") < F.lit(end))
-                inside = term if inside is None else (inside | term)
-            term = (F.col("market_id") == F.lit(market)) & inside
-            cond = term if cond is None else (cond | term)
-        return ticks.filter(cond)
+    periods = periods.select("market_id", "period_type", "period_date").distinct()
+    last_day = F.when(F.col("period_type") == WEEKLY, F.date_add("period_date", 6)).otherwise(F.col("period_date"))
+    months = periods.select(
+        "market_id", F.explode(F.array(month_start("period_date"), month_start(last_day))).alias("month")).distinct()
     keyed = ticks.withColumn("month", month_start(local_day("time_raw", tz)))
-    return keyed.join(months, ["market_id", "month"], "left_semi").drop("month")
+    fresh = ohlc(keyed.join(months, ["market_id", "month"], "left_semi").drop("month"), PERIOD_TYPES, tz)
+    return upsert_bars(stored, fresh.join(periods, ["market_id", "period_type", "period_date"], "left_semi"))
 
 
-def refresh_periods(ticks: DataFrame, stored: DataFrame, periods: DataFrame, tz: str = NEW_YORK) -> DataFrame:
-    """Incremental refresh: recompute only the given periods from all their ticks
-    and upsert them; every other stored bar stays exactly as it is."""
-    # The period list is read three times below, so it is computed once: a
-    # short list (a live micro-batch touches a few periods) comes back to the
-    # driver as literal rows, a long one is written as a table.
-    periods = periods.select("market_id", "period_type", "period_date").distinct()
-    few = periods.limit(LITERAL_PERIODS + 1).collect()
-    if len(few) <= LITERAL_PERIODS:
-        periods = periods.sparkSession.createDataFrame(few, periods.schema)
-    else:
-        periods = materialize(periods)
-    fresh = ohlc(ticks_of_periods(ticks, periods, tz), PERIOD_TYPES, tz)
-    fresh = fresh.join(periods, ["market_id", "period_type", "period_date"], "left_semi")
-    return upsert_bars(stored, fresh)
+def refresh_touched(ticks: TickStore, bars: BarStore, periods: DataFrame, tz: str = NEW_YORK) -> int:
+    """Refresh the bars of the given periods as one new snapshot, reading only the
+    months of the tick store that these periods lie in."""
+    periods = materialize(periods, "periods")
+    bounds = periods.select(F.explode(F.array(day_start_ms("period_date", tz), _period_end(tz) - 1)).alias("time_raw"))
+    return bars.replace(refresh_periods(ticks.read(months_of(bounds)), bars.read(), periods, tz))
 
 
 def _ohlc_job(spark, tables_dir, period_type):
@@ -206,27 +172,31 @@ def _standard_refresh(ticks: DataFrame, stored: DataFrame, markets: DataFrame) -
 AGGREGATIONS = {STANDARD_REFRESH: _standard_refresh}
 
 
-def resolve_aggregation(name):
+def resolve_aggregation(name, aggregations: dict = None):
     """The refresh function a market's settings name; an unknown name is an error."""
+    known = AGGREGATIONS | (aggregations or {})
     key = STANDARD_REFRESH if name is None else name
-    if key not in AGGREGATIONS:
+    if key not in known:
         raise ValueError(f"unknown aggregation function: {name!r}")
-    return AGGREGATIONS[key]
+    return known[key]
+
+
+def named_aggregations(markets: DataFrame, aggregations: dict = None) -> dict:
+    """The refresh functions that the aggregated markets name, by name."""
+    names = markets.filter(F.col("run_aggregation")).select("aggregation_function").distinct().collect()
+    return {STANDARD_REFRESH if r[0] is None else r[0]: resolve_aggregation(r[0], aggregations) for r in names}
 
 
-def refresh_by_settings(ticks: DataFrame, stored: DataFrame, markets: DataFrame) -> DataFrame:
+def refresh_by_settings(ticks: DataFrame, stored: DataFrame, markets: DataFrame, aggregations: dict = None) -> DataFrame:
     """Run, per aggregated market, the refresh its settings name.
 
     Markets are grouped by the named function (a handful of names), and each
     function runs once over the ticks of its markets; the results are merged
-    into one new bar table.
+    into one new bar table.  ``aggregations`` adds functions by name.
     """
     aggregated = markets.filter(F.col("run_aggregation"))
-    names = [r["name"] for r in aggregated.select(
-        F.coalesce(F.col("aggregation_function"), F.lit(STANDARD_REFRESH)).alias("name")).distinct().collect()]
-    functions = {name: resolve_aggregation(name) for name in names}
     result = stored
-    for name, fn in sorted(functions.items()):
+    for name, fn in sorted(named_aggregations(markets, aggregations).items()):
         chosen = aggregated.filter(F.coalesce(F.col("aggregation_function"), F.lit(STANDARD_REFRESH)) == name)
         result = fn(ticks, result, chosen)
     return result

@@ -7,10 +7,10 @@ from tickforge.functions.clock import local_day
 from tickforge.operators import messages as msg
 from tickforge.operators.bars import daily_parts, roll_up
 from tickforge.operators.merge import insert_if_absent as _insert_if_absent, upsert_bars
-from tickforge.plans.bars import aggregated_markets, only_markets, refresh_periods, touched_periods as _touched
+from tickforge.plans.bars import aggregated_markets, only_markets, refresh_touched, touched_periods as _touched
 from tickforge.schemas import BAR_COLUMNS, TICK_COLUMNS
 from tickforge.settings import BAD_JSON, BAD_PRICE, BAD_TIME, NEW_YORK, PERIOD_TYPES
-from tickforge.sources.stores import BarStore, TickStore
+from tickforge.sources.stores import BarStore, TickStore, months_of
 from tickforge.sources.tables import materialize, read_table, work_path
 
 
@@ -65,7 +65,9 @@ def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     to a tick store over local_ticks.  Returns the appended rows with their seq."""
     store = TickStore(spark, work_path(spark, "ticks"), base=read_table(spark, tables_dir, "local_ticks"),
                       keep_seq=True)
-    store.append(new_feed_ticks(spark, tables_dir, store.read()))
+    accepted = materialize(msg.accepted_ticks(classified(spark, tables_dir)).select(
+        "seq", "market_id", "time_raw", "price"))
+    store.append(_insert_if_absent(store.read(months_of(accepted)), accepted))
     return store.appended(with_extra=True).select("market_id", "time_raw", "price", "seq")
 
 
@@ -101,8 +103,8 @@ def incremental_bar_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     accepted = materialize(msg.accepted_ticks(classified(spark, tables_dir)).select(
         "seq", "market_id", "time_raw", "price"))
     touched = _touched(only_markets(accepted, aggregated_markets(markets)))
-    store.append(_insert_if_absent(store.read(), accepted))
-    bars.replace(refresh_periods(store.read(), bars.read(), touched))
+    store.append(_insert_if_absent(store.read(months_of(accepted)), accepted))
+    refresh_touched(store, bars, touched)
     return bars.read()
 
 

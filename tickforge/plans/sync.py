@@ -6,7 +6,7 @@ changes a stored tick.  It reports fetched and inserted counts and returns the
 local days it added ticks to, whose bars then need a refresh.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickforge.operators import ranges as rg
@@ -14,7 +14,7 @@ from tickforge.plans.bars import (
     aggregated_markets,
     bars_sql,
     only_markets,
-    refresh_periods,
+    refresh_touched,
     touched_periods,
     upsert_sql,
 )
@@ -25,10 +25,6 @@ from tickforge.sources.stores import BarStore, TickStore
 from tickforge.sources.tables import materialize, read_table, work_path
 
 
-# Largest per-day count table that is broadcast (about 2,700 years of days).
-BROADCAST_DAYS = 1_000_000
-
-
 def _requests(spark, tables_dir):
     return read_table(spark, tables_dir, "day_requests")
 
@@ -56,21 +52,28 @@ def filter_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ticks_per_request(ticks: DataFrame, requests: DataFrame, tz: str = NEW_YORK) -> DataFrame:
     """Per resolvable request, the ticks inside at least one of its ranges.
 
-    Request ranges are whole local days, so a tick lies in a request's ranges
-    exactly when its local day is one of the request's days.  Ticks are counted
-    once per local day (a table bounded by the calendar), and each request sums
-    the counts of its distinct days: no tick is paired with a request.
+    Request ranges are whole local days, so a request's ticks are those of its days.  The
+    ticks are counted once per local day and summed up over the calendar; a span of days
+    then holds the total at its last day less the total before its first, however long
+    it is.
     """
     resolved = rg.resolve_day_requests(requests, tz=tz)
-    parts = rg.expand_day_parts(resolved)
-    days = rg.requested_days(parts, keys=("request_id",))
-    per_day = materialize(ticks.select(local_day("time_raw", tz).alias("day")).groupBy("day").count())
-    # One row per calendar day holding ticks: bounded by the calendar, counted
-    # before it is broadcast so a day named by many requests causes no skew.
-    if per_day.count() <= BROADCAST_DAYS:
-        per_day = F.broadcast(per_day)
-    counted = days.join(per_day, "day").groupBy("request_id").agg(F.sum("count").alias("ticks"))
     good = resolved.filter(F.col("error").isNull()).select("request_id")
+    per_day = materialize(ticks.groupBy(F.unix_date(local_day("time_raw", tz)).cast("long").alias("day")).count())
+    first, last = per_day.agg(F.min("day"), F.max("day")).first()
+    if first is None:
+        return good.withColumn("ticks", F.lit(0).cast("long"))
+    calendar = ticks.sparkSession.range(first - 1, last + 1).withColumnRenamed("id", "day")
+    running = F.sum(F.coalesce("count", F.lit(0))).over(Window.orderBy("day"))
+    totals = materialize(calendar.join(per_day, "day", "left").select("day", running.alias("total")))
+
+    def end(day, sign):
+        inside = F.greatest(F.least(F.unix_date(day).cast("long"), F.lit(last)), F.lit(first - 1))
+        return F.struct(inside.alias("day"), F.lit(sign).alias("sign"))
+
+    spans = rg.disjoint_days(rg.expand_day_parts(resolved))
+    ends = spans.select("request_id", F.inline(F.array(end("last_day", 1), end(F.date_sub("first_day", 1), -1))))
+    counted = ends.join(totals, "day").groupBy("request_id").agg(F.sum(F.col("sign") * F.col("total")).alias("ticks"))
     return good.join(counted, "request_id", "left").select(
         "request_id", F.coalesce(F.col("ticks"), F.lit(0)).cast("long").alias("ticks")
     )
@@ -150,7 +153,7 @@ def sync_then_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     markets = read_table(spark, tables_dir, "markets")
     added = only_markets(chosen.filter(~F.col("present")), aggregated_markets(markets))
     bars = BarStore(spark, work_path(spark, "bars"), initial=read_table(spark, tables_dir, "stored_bars"))
-    bars.replace(refresh_periods(store.read(), bars.read(), touched_periods(added)))
+    refresh_touched(store, bars, touched_periods(added))
     return bars.read()
 
 

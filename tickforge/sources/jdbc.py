@@ -11,29 +11,27 @@ and name only market_id, time_raw and price, so columns the database derives
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.operators.ranges import filter_ranges, merged_ranges
+from tickforge.operators.ranges import merge_ranges
 from tickforge.schemas import PRICE, TICK_COLUMNS
 from tickforge.settings import TICK_KEY
 from tickforge.sources.tables import materialize
 
-# Most distinct ranges turned into WHERE clauses; beyond it the read covers
-# their overall span and Spark keeps the rows inside a range.
-MAX_RANGES = 100_000
-
 
 def slice_predicates(merged, splits: int, column: str = "time_raw"):
-    """Disjoint WHERE predicates covering the merged ranges, about ``splits`` in all."""
-    total = sum(end - start for start, end in merged)
-    predicates = []
+    """At most ``splits`` disjoint WHERE predicates that cover the merged ranges,
+    each an OR of bounds over about the same length of time."""
+    share = max(1, -(-sum(end - start for start, end in merged) // splits))
+    slices, room = [[]], share
     for start, end in merged:
-        parts = max(1, round(splits * (end - start) / total)) if total else 1
-        step = -(-(end - start) // parts)
-        lo = start
-        while lo < end:
-            hi = min(end, lo + step)
-            predicates.append(f"{column} >= {lo} AND {column} < {hi}")
-            lo = hi
-    return predicates
+        while start < end:
+            if not room:
+                slices.append([])
+                room = share
+            stop = min(end, start + room)
+            slices[-1].append(f"({column} >= {start} AND {column} < {stop})")
+            room -= stop - start
+            start = stop
+    return [" OR ".join(terms) for terms in slices if terms]
 
 
 def _typed(df: DataFrame) -> DataFrame:
@@ -68,14 +66,7 @@ def read_ticks_jdbc(spark: SparkSession, url: str, table: str, ranges: DataFrame
             .load()
         )
         return _typed(df)
-    merged = merged_ranges(ranges, MAX_RANGES)
-    if merged is None:
-        # Too many ranges for one WHERE clause each: read their overall span in
-        # slices, then keep the rows inside a range with the Spark range filter.
-        bounds = ranges.agg(F.min("start_ms"), F.max("end_ms")).first()
-        span = [(bounds[0], bounds[1])]
-        df = _typed(spark.read.jdbc(url, table, predicates=slice_predicates(span, splits), properties=props))
-        return filter_ranges(df, ranges)
+    merged = sorted(tuple(r) for r in merge_ranges(ranges).collect())
     if not merged:
         return spark.createDataFrame([], "market_id string, time_raw bigint, price decimal(18,2)")
     return _typed(spark.read.jdbc(url, table, predicates=slice_predicates(merged, splits), properties=props))

@@ -2,8 +2,9 @@
 
 Ticks are insert-only: a store is an optional read-only base table plus Parquet
 files appended under its own path, partitioned by ``market_id`` (or by the
-market's table name when routing) and sorted by ``time_raw`` inside each file, so
-that range filters on ``time_raw`` skip row groups.
+market's table name when routing) and UTC month, and sorted by ``time_raw`` inside
+each file.  Lookups of keys name their months, so one very old tick adds one month to
+what is read.
 
 Bars are small (one row per market and period) and updated in place, which
 Parquet cannot do.  The bar store therefore writes every new state as a whole
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickforge.functions.clock import utc_clock
 from tickforge.schemas import BAR_COLUMNS, BARS, TICK_COLUMNS, TICKS
 
 
@@ -44,6 +46,17 @@ def record_commit(spark: SparkSession, path: str, name: str) -> None:
     spark.createDataFrame([(name,)], "name string").coalesce(1).write.mode("append").parquet(f"{path}/commits")
 
 
+def tick_month(time_raw):
+    """The UTC month of an instant as a number like 202403."""
+    clock = utc_clock(time_raw)
+    return F.year(clock) * 100 + F.month(clock)
+
+
+def months_of(ticks: DataFrame) -> list[int]:
+    """The distinct UTC months of ``time_raw``: a list bounded by the calendar."""
+    return sorted(r[0] for r in ticks.select(tick_month("time_raw")).distinct().collect())
+
+
 class TickStore:
     """An insert-only tick table: ``base`` (read-only, may be None) plus appends."""
 
@@ -66,26 +79,32 @@ class TickStore:
                 schema = schema.add(name, T.StringType())
         return schema
 
-    def appended(self, with_extra: bool = False) -> DataFrame:
+    def appended(self, with_extra: bool = False, months: list[int] = None) -> DataFrame:
         """Rows appended under this store's own path (empty when none).
 
         ``with_extra`` keeps the feed sequence number (when kept) and routing columns.
         """
         schema = self._schema()
-        df = read_parquet_or_none(self.spark, f"{self.path}/ticks", T.StructType([*schema.fields, T.StructField("write", T.StringType())]))
+        folders = [T.StructField("write", T.StringType()), T.StructField("month", T.IntegerType())]
+        df = read_parquet_or_none(self.spark, f"{self.path}/ticks", T.StructType([*schema.fields, *folders]))
         if df is None:
             df = self.spark.createDataFrame([], schema)
         else:
             commits = read_commits(self.spark, self.path).withColumnRenamed("name", "write")
-            df = df.join(commits, "write", "left_semi").drop("write")
+            if months is not None:
+                df = df.filter(F.col("month").isin(months))
+            df = df.join(commits, "write", "left_semi").drop("write", "month")
         return df if with_extra else df.select(*TICK_COLUMNS)
 
-    def read(self) -> DataFrame:
-        """All ticks: the base table and every committed append."""
-        appended = self.appended()
+    def read(self, months: list[int] = None) -> DataFrame:
+        """All ticks, or those of the given UTC months: the base table and every committed append."""
+        appended = self.appended(months=months)
         if self.base is None:
             return appended
-        return self.base.select(*TICK_COLUMNS).unionByName(appended)
+        base = self.base.select(*TICK_COLUMNS)
+        if months is not None:
+            base = base.filter(tick_month("time_raw").isin(months))
+        return base.unionByName(appended)
 
     def append(self, ticks: DataFrame) -> None:
         """Append ticks (market_id, time_raw, price) in one write job.
@@ -96,15 +115,16 @@ class TickStore:
         extra = [c for c in self.partition_by if c not in TICK_COLUMNS]
         if self.keep_seq:
             extra = ["seq"] + extra
-        out = ticks.select(*TICK_COLUMNS, *extra)
+        out = ticks.select(*TICK_COLUMNS, *extra, tick_month("time_raw").alias("month"))
+        folders = [*self.partition_by, "month"]
         # Rebalance by the partition columns: each task writes few folders, and
         # adaptive execution splits a market holding a large share of the rows
         # over several tasks and merges small ones, with no sampling pass.
         write = uuid.uuid4().hex
         (
-            out.hint("rebalance", *self.partition_by)
-            .sortWithinPartitions(*self.partition_by, "time_raw")
-            .write.partitionBy(*self.partition_by)
+            out.hint("rebalance", *folders)
+            .sortWithinPartitions(*folders, "time_raw")
+            .write.partitionBy(*folders)
             .parquet(f"{self.path}/ticks/write={write}")
         )
         record_commit(self.spark, self.path, write)

@@ -10,8 +10,9 @@ join against the tick store (no watermark, so a tick however late is still
 stored once, and keys loaded by other jobs are seen too), and rejects are
 written only for sequence numbers not yet quarantined.  A micro-batch that
 fails after writing ticks is replayed from the checkpoint and writes nothing
-twice.  Touched periods are recorded per epoch before the anti join, so a
-replayed batch that finds its ticks already stored still refreshes their bars.
+twice.  Touched periods are recorded before the anti join, so a replayed batch
+that finds its ticks already stored still refreshes their bars.  Records are numbered
+by the table that holds them, so a job with a new checkpoint carries on from there.
 """
 
 import time
@@ -21,10 +22,17 @@ from pyspark.sql import functions as F
 
 from tickforge.operators import messages as msg
 from tickforge.operators.merge import insert_if_absent
-from tickforge.plans.bars import aggregated_markets, only_markets, refresh_periods, touched_periods
+from tickforge.plans.bars import (
+    aggregated_markets,
+    named_aggregations,
+    only_markets,
+    refresh_by_settings,
+    refresh_touched,
+    touched_periods,
+)
 from tickforge.schemas import FEED_MESSAGES, REJECTS
 from tickforge.settings import BAD_JSON, BAD_PRICE, BAD_TIME
-from tickforge.sources.stores import BarStore, TickStore, read_parquet_or_none
+from tickforge.sources.stores import BarStore, TickStore, read_parquet_or_none, tick_month
 
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int = None) -> DataFrame:
@@ -43,14 +51,15 @@ class LiveIngest:
 
     ``markets`` supplies routing (``route`` by table_name) and which markets keep
     bars (run_aggregation).  ``refresh_every`` is the minimum number of seconds
-    between bar refreshes (0 refreshes after every micro-batch; None never).
-    ``aggregate(ticks, stored_bars, periods)`` computes the refreshed bar table;
-    the default recomputes the touched periods and upserts them.
+    between bar refreshes (0 refreshes after every micro-batch; None never).  A
+    refresh recomputes the touched periods and upserts them.  With ``by_setting`` it
+    runs the aggregation that each market's settings name over all its ticks instead;
+    ``aggregations`` adds functions by name, and an unknown name is an error at once.
     """
 
     def __init__(self, spark: SparkSession, ticks: TickStore, quarantine_path: str, markets: DataFrame = None,
                  bars: BarStore = None, refresh_every: float = 60.0, pending_path: str = None,
-                 route: bool = False, aggregate=None):
+                 route: bool = False, by_setting: bool = False, aggregations: dict = None):
         self.spark = spark
         self.ticks = ticks
         self.quarantine_path = quarantine_path.rstrip("/")
@@ -59,15 +68,18 @@ class LiveIngest:
         self.refresh_every = refresh_every
         self.pending_path = pending_path
         self.route = route
-        self.aggregate = aggregate or (lambda ticks, stored, periods: refresh_periods(ticks, stored, periods))
+        self.by_setting = by_setting
+        self.aggregations = aggregations
         self._last_refresh = None
         self._refreshed_through = None
-        self._epoch = None
+        self._record = None
         self._refreshed_path = None if pending_path is None else pending_path.rstrip("/") + "-refreshed"
         if bars is not None and (markets is None or pending_path is None):
             raise ValueError("bar refresh needs markets and a pending_path")
         if route and markets is None:
             raise ValueError("routing needs markets")
+        if by_setting:
+            named_aggregations(markets, aggregations)
 
     def _quarantine(self, rejects: DataFrame, lo, hi) -> None:
         """Append rejects whose seq is not quarantined yet.  Only the batch's seq
@@ -80,9 +92,20 @@ class LiveIngest:
             rejects = rejects.join(done.select("seq"), "seq", "left_anti")
         rejects.sortWithinPartitions("seq").write.mode("append").parquet(self.quarantine_path)
 
-    def _record_touched(self, accepted: DataFrame, epoch_id: int) -> None:
+    def _resume(self) -> None:
+        """Find the last record of touched periods and the last one refreshed, once per job."""
+        if self._record is None:
+            last = []
+            for path in (self.pending_path, self._refreshed_path):
+                records = read_parquet_or_none(self.spark, path)
+                last.append(0 if records is None else records.agg(F.max("record")).first()[0] or 0)
+            self._record, self._refreshed_through = max(last), last[1]
+
+    def _record_touched(self, accepted: DataFrame) -> None:
+        self._resume()
+        self._record += 1
         kept = only_markets(accepted, aggregated_markets(self.markets))
-        touched = touched_periods(kept).withColumn("epoch", F.lit(epoch_id).cast("long"))
+        touched = touched_periods(kept).withColumn("record", F.lit(self._record).cast("long"))
         touched.write.mode("append").parquet(self.pending_path)
 
     def _refresh_due(self) -> bool:
@@ -94,51 +117,38 @@ class LiveIngest:
     def refresh(self) -> None:
         """Recompute the bars of the periods touched since the last refresh, as one new snapshot.
 
-        The last refreshed epoch is recorded next to the pending periods, so a
+        The last refreshed record is kept next to the pending periods, so a
         restarted job resumes from it; periods of a refresh that failed before
         its record was written are refreshed again, which is harmless: a
         refresh over the same ticks gives the same bars.
         """
+        self._resume()
         pending = read_parquet_or_none(self.spark, self.pending_path)
-        if pending is None:
-            return
-        if self._refreshed_through is None:
-            done = read_parquet_or_none(self.spark, self._refreshed_path)
-            if done is not None:
-                self._refreshed_through = done.agg(F.max("through_epoch")).first()[0]
-        if self._refreshed_through is not None:
-            pending = pending.filter(F.col("epoch") > F.lit(self._refreshed_through))
-        periods = pending.select("market_id", "period_type", "period_date").distinct()
-        self.bars.replace(self.aggregate(self.ticks.read(), self.bars.read(), periods))
+        if self.by_setting:
+            self.bars.replace(refresh_by_settings(self.ticks.read(), self.bars.read(), self.markets, self.aggregations))
+        elif pending is not None:
+            pending = pending.filter(F.col("record") > F.lit(self._refreshed_through))
+            refresh_touched(self.ticks, self.bars, pending.select("market_id", "period_type", "period_date").distinct())
         self._last_refresh = time.monotonic()
-        if self._epoch is not None:
-            self.spark.createDataFrame([(self._epoch,)], "through_epoch long").write.mode("append").parquet(
-                self._refreshed_path)
-            self._refreshed_through = self._epoch
+        self.spark.createDataFrame([(self._record,)], "record long").write.mode("append").parquet(self._refreshed_path)
+        self._refreshed_through = self._record
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        self._epoch = epoch_id
         classified = msg.classify_feed(batch).persist()
         try:
-            # One small job gives both spans: the rejects' seq span for the
-            # quarantine check and the accepted ticks' time span for the store.
+            # One small job gives the rejects' seq span for the quarantine check
+            # and the accepted ticks' months for the store.
             rejected = F.col("outcome").isin(BAD_JSON, BAD_TIME, BAD_PRICE)
             span = classified.agg(
                 F.min(F.when(rejected, F.col("seq"))).alias("seq_lo"),
                 F.max(F.when(rejected, F.col("seq"))).alias("seq_hi"),
-                F.min("time_raw").alias("time_lo"),
-                F.max("time_raw").alias("time_hi"),
+                F.collect_set(F.when(F.col("outcome") == msg.ACCEPTED, tick_month("time_raw"))).alias("months"),
             ).first()
             self._quarantine(msg.rejected_messages(classified), span["seq_lo"], span["seq_hi"])
             accepted = msg.accepted_ticks(classified).select("seq", "market_id", "time_raw", "price")
             if self.bars is not None:
-                self._record_touched(accepted, epoch_id)
-            stored = self.ticks.read()
-            if span["time_lo"] is None:
-                stored = stored.limit(0)
-            else:
-                stored = stored.filter(F.col("time_raw").between(span["time_lo"], span["time_hi"]))
-            new = insert_if_absent(stored, accepted)
+                self._record_touched(accepted)
+            new = insert_if_absent(self.ticks.read(span["months"]), accepted)
             if self.route:
                 new = new.join(self.markets.select("market_id", "table_name"), "market_id")
             self.ticks.append(new)
