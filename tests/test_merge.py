@@ -90,7 +90,7 @@ def test_store_reads_only_the_months_asked_for(spark):
     assert months_of(incoming) == [101, 202403]
     found = ticks.read(months_of(incoming))
     assert sorted(r["time_raw"] for r in found.collect()) == [1710053999999, 1710054000000]
-    assert re.search(r"PartitionFilters: \[month#\d+ IN \(101,202403\)", plan_text(found))
+    assert re.search(r"PushedFilters: \[In\(month, \[101,202403\]\)", plan_text(found))
 
 
 def test_unknown_aggregation_name_fails(spark):

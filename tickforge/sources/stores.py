@@ -2,9 +2,9 @@
 
 Ticks are insert-only: a store is an optional read-only base table plus Parquet
 files appended under its own path, partitioned by ``market_id`` (or by the
-market's table name when routing) and UTC month, and sorted by ``time_raw`` inside
-each file.  Lookups of keys name their months, so one very old tick adds one month to
-what is read.
+market's table name when routing) and sorted by ``time_raw`` inside each file.  A
+column holds each tick's UTC month.  Lookups of keys name their months, which skips the
+row groups of all others: one very old tick adds one month to what is read.
 
 Bars are small (one row per market and period) and updated in place, which
 Parquet cannot do.  The bar store therefore writes every new state as a whole
@@ -85,8 +85,8 @@ class TickStore:
         ``with_extra`` keeps the feed sequence number (when kept) and routing columns.
         """
         schema = self._schema()
-        folders = [T.StructField("write", T.StringType()), T.StructField("month", T.IntegerType())]
-        df = read_parquet_or_none(self.spark, f"{self.path}/ticks", T.StructType([*schema.fields, *folders]))
+        own = [T.StructField("write", T.StringType()), T.StructField("month", T.IntegerType())]
+        df = read_parquet_or_none(self.spark, f"{self.path}/ticks", T.StructType([*schema.fields, *own]))
         if df is None:
             df = self.spark.createDataFrame([], schema)
         else:
@@ -116,15 +116,14 @@ class TickStore:
         if self.keep_seq:
             extra = ["seq"] + extra
         out = ticks.select(*TICK_COLUMNS, *extra, tick_month("time_raw").alias("month"))
-        folders = [*self.partition_by, "month"]
         # Rebalance by the partition columns: each task writes few folders, and
         # adaptive execution splits a market holding a large share of the rows
         # over several tasks and merges small ones, with no sampling pass.
         write = uuid.uuid4().hex
         (
-            out.hint("rebalance", *folders)
-            .sortWithinPartitions(*folders, "time_raw")
-            .write.partitionBy(*folders)
+            out.hint("rebalance", *self.partition_by)
+            .sortWithinPartitions(*self.partition_by, "time_raw")
+            .write.partitionBy(*self.partition_by)
             .parquet(f"{self.path}/ticks/write={write}")
         )
         record_commit(self.spark, self.path, write)
