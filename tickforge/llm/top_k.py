@@ -85,13 +85,13 @@ def search(vectors: DataFrame, queries: Column, id_col: str = "vec_id", vector:
     products of the vectors as whole numbers (see ``integer_vectors``); ties go to the
     smaller id.  Vectors that are null or hold a null or non-finite component take no
     part, nor do rows without an id; only vectors of the same width are compared.  Rows
-    that repeat an id each count as candidates, and a repeated query is asked once for
-    each of its rows but reported once.
+    that repeat an id each count as candidates; a query id that repeats is asked once, with
+    the smallest of its vectors.
     """
     usable = vectors.select(F.col(id_col).cast("long").alias("id"), integer_vectors(vectors, vector, scale).alias("vector"),
                             queries.alias("asked")).where("id is not null and vector is not null")
     shards = _blocks(usable.select("id", "vector"), SHARD_VECTORS, "shards")
-    asked = _blocks(usable.where("asked").select("id", "vector").dropDuplicates(["id"]), QUERY_VECTORS, "queries")
+    asked = _blocks(usable.where("asked").groupBy("id").agg(F.min("vector").alias("vector")), QUERY_VECTORS, "queries")
     pairs = shards.join(asked.select("width", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors")), "width")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
