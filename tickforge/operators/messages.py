@@ -11,6 +11,7 @@ Every message ends in exactly one outcome:
 A bad message never fails the job: every check is a ``try_cast`` or a pattern.
 """
 
+from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
-    except Exception:
+    except (PySparkAttributeError, PySparkNotImplementedError):
         # Sessions without RDD access (Spark Connect) keep the source's splits.
         return df
     if splits < cores:

@@ -1,15 +1,15 @@
 """Jobs over the landed feed: decoding, rejects, first writes and bar upkeep."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickforge.functions.clock import local_day
 from tickforge.operators import messages as msg
 from tickforge.operators.bars import daily_parts, roll_up
-from tickforge.operators.merge import insert_if_absent as _insert_if_absent, upsert_bars
+from tickforge.operators.merge import absent_keys, insert_if_absent as _insert_if_absent, upsert_bars
 from tickforge.plans.bars import aggregated_markets, only_markets, refresh_touched, touched_periods as _touched
-from tickforge.schemas import BAR_COLUMNS, TICK_COLUMNS
-from tickforge.settings import BAD_JSON, BAD_PRICE, BAD_TIME, NEW_YORK, PERIOD_TYPES
+from tickforge.schemas import TICK_COLUMNS
+from tickforge.settings import BAD_JSON, BAD_PRICE, BAD_TIME, BAR_KEY, NEW_YORK, PERIOD_TYPES
 from tickforge.sources.stores import BarStore, TickStore, months_of
 from tickforge.sources.tables import materialize, read_table, work_path
 
@@ -146,49 +146,61 @@ def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_quality(cls, new)
 
 
-def replayed_bars(stored_ticks: DataFrame, accepted: DataFrame, stored_bars: DataFrame, markets: DataFrame,
-                  batch_col: str = "batch", tz: str = NEW_YORK) -> DataFrame:
-    """The bar table that replaying ``accepted`` in batches yields, in closed form.
+def first_written_by_batch(stored_ticks: DataFrame, accepted: DataFrame, batch_col: str = "batch") -> DataFrame:
+    """The ticks that replaying ``accepted`` in batches appends, each with its batch.
 
-    Each batch appends its first-written new ticks and then runs a full refresh.
-    High, low and close therefore equal a refresh over the final tick table; a
-    stored bar keeps its open; a new bar's open is frozen by the first batch
-    whose refresh saw a tick of its period, so it is the first tick (wall clock)
-    among the ticks present after that batch, which are exactly the period's
-    ticks of the earliest batch.  Stored ticks count as present from the first
-    batch on.  This gives the replay's result in two aggregations instead of one
-    full refresh per batch.
+    The earliest batch that holds a key writes it, with its price of lowest ``seq``.
     """
-    first_batch = accepted.agg(F.min(batch_col)).first()[0]
-    if first_batch is None:
-        return stored_bars.select(*BAR_COLUMNS)
-    # A key is first written by the earliest batch holding it, with that batch's
-    # lowest-seq price: first write per (key, batch), then the earliest batch.
-    per_batch_first = accepted.groupBy("market_id", "time_raw", batch_col).agg(
-        F.min_by("price", "seq").alias("price"))
-    firsts = per_batch_first.groupBy("market_id", "time_raw").agg(
+    per_batch = accepted.groupBy("market_id", "time_raw", batch_col).agg(F.min_by("price", "seq").alias("price"))
+    firsts = per_batch.groupBy("market_id", "time_raw").agg(
         F.min_by("price", batch_col).alias("price"), F.min(batch_col).alias(batch_col))
-    new = firsts.join(stored_ticks.select("market_id", "time_raw"), ["market_id", "time_raw"], "left_anti")
-    ticks = stored_ticks.select(*TICK_COLUMNS).withColumn(batch_col, F.lit(first_batch)).unionByName(
-        new.select(*TICK_COLUMNS, batch_col))
-    ticks = only_markets(ticks, aggregated_markets(markets))
+    return absent_keys(firsts, stored_ticks)
+
+
+def bars_by_batch(ticks: DataFrame, stored_bars: DataFrame, batch_col: str = "batch", tz: str = NEW_YORK) -> DataFrame:
+    """Each bar as it stands after each batch that changes it.
+
+    A refresh after a batch sees all ticks up to it, so high, low and close run on from
+    batch to batch.  A stored bar keeps its open; a new bar keeps the open that its first
+    batch gave it.  One running aggregate therefore gives every refresh at once.
+    """
     per_batch = roll_up(daily_parts(ticks, tz, extra_keys=(batch_col,)), PERIOD_TYPES, extra_keys=(batch_col,))
-    final = per_batch.groupBy("market_id", "period_type", "period_date").agg(
-        F.min_by("open", batch_col).alias("open"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.max_by("close", "last_key").alias("close"),
+    so_far = Window.partitionBy(*BAR_KEY).orderBy(batch_col)
+    states = per_batch.select(
+        *BAR_KEY,
+        batch_col,
+        F.first("open").over(so_far).alias("open"),
+        F.max("high").over(so_far).alias("high"),
+        F.min("low").over(so_far).alias("low"),
+        F.max_by("close", "last_key").over(so_far).alias("close"),
     )
-    return upsert_bars(stored_bars, final)
+    kept = stored_bars.select(*BAR_KEY, F.struct("open").alias("_kept"))
+    first_open = F.when(F.col("_kept").isNotNull(), F.col("_kept.open")).otherwise(F.col("open"))
+    return states.join(kept, list(BAR_KEY), "left").withColumn("open", first_open).drop("_kept")
 
 
 def batched_bar_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bar table live operation yields when the feed is replayed in daily
-    batches (UTC date of arrival), each batch appending ticks then refreshing bars."""
+    batches (UTC date of arrival), each batch appending ticks then refreshing bars.
+
+    The ticks of all batches are appended, then the bars are written as they stand
+    after each batch, and the last state of each becomes the bar table.
+    """
     accepted = materialize(msg.accepted_ticks(classified(spark, tables_dir)).select(
         "seq", "market_id", "time_raw", "price", local_day(F.unix_millis("received_at"), "UTC").alias("batch")))
+    stored = read_table(spark, tables_dir, "local_ticks")
+    store = TickStore(spark, work_path(spark, "ticks"), base=stored)
     bars = BarStore(spark, work_path(spark, "bars"), initial=read_table(spark, tables_dir, "stored_bars"))
-    result = replayed_bars(read_table(spark, tables_dir, "local_ticks"), accepted, bars.read(),
-                           read_table(spark, tables_dir, "markets"))
-    bars.replace(result)
+    first_batch = accepted.agg(F.min("batch")).first()[0]
+    if first_batch is None:
+        return bars.read()
+    new = materialize(first_written_by_batch(stored, accepted), "new_ticks")
+    store.append(new)
+    # Stored ticks are there from the first refresh on.
+    ticks = stored.select(*TICK_COLUMNS).withColumn("batch", F.lit(first_batch)).unionByName(new)
+    ticks = only_markets(ticks, aggregated_markets(read_table(spark, tables_dir, "markets")))
+    states = materialize(bars_by_batch(ticks, bars.read()), "bars_by_batch")
+    values = F.struct("open", "high", "low", "close")
+    last = states.groupBy(*BAR_KEY).agg(F.max_by(values, "batch").alias("last")).select(*BAR_KEY, "last.*")
+    bars.replace(upsert_bars(bars.read(), last))
     return bars.read()
