@@ -16,10 +16,15 @@ from tickforge.sources.tables import materialize, read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter and those between two languages."""
-    columns = docs.columns
+    """Drop documents without a letter and those between two languages.
+
+    Without any labelled text there are no languages to tell apart, and all documents with a letter stay.
+    """
+    columns, model = docs.columns, language_id.train(docs)
+    if not model.languages:
+        return language_id.with_letters(docs)
     language, score, ambiguous = free_names(docs, "found_language", "found_score", "ambiguous")
-    found = language_id.identify(docs, language_id.train(docs), language=language, score=score, ambiguous=ambiguous)
+    found = language_id.identify(docs, model, language=language, score=score, ambiguous=ambiguous)
     return found.where((F.col(language) != language_id.UNKNOWN) & ~F.col(ambiguous)).select(columns)
 
 

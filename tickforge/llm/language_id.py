@@ -33,6 +33,17 @@ def trigrams(text: str) -> np.ndarray:
     return found / max(1e-9, float(np.linalg.norm(found)))
 
 
+def with_letters(df: DataFrame, text: str = "text") -> DataFrame:
+    """The rows whose text has a letter."""
+    position = df.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([bool(t and _LETTER.search(t)) for t in batch.column(position).to_pylist()], pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
+
+
 def codewords(languages: int, seed: int = 7) -> np.ndarray:
     """A row of +1 and -1 for each language.
 
