@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickforge.llm.names import free_names
 from tickforge.sources.tables import materialize
 
 NGRAM_WORDS = 5
@@ -161,10 +162,36 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text: str = "text", t
     ``links`` counts the other documents whose word 5-grams have a Jaccard similarity of
     at least ``threshold``, and ``class_id`` is the smallest id that a document is linked to,
     directly or through others.  Documents with the same n-grams are compared once.  Those
-    without words (null texts too) have no links.  Rows that repeat an id count as separate
-    documents of one class.  A group of n candidates takes n squared comparisons in all,
-    spread over tasks of ``BLOCK_DOCUMENTS`` squared.
+    without words (null texts too) have no links.  Rows that repeat an id are separate
+    documents, each with the links of its own text.  A group of n candidates takes n squared
+    comparisons in all, spread over tasks of ``BLOCK_DOCUMENTS`` squared.
     """
+    rows = df.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "rows")
+    found = _row_classes(rows, "row", "text", threshold, target_recall).join(rows.select("row", "id"), "row")
+    found = materialize(found, "classes")
+    # Only a class of several rows can have a smaller id than a row's own.
+    least = found.groupBy("class_row").agg(F.min("id").alias("class_id"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return found.join(least, "class_row", "left").select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"), "links")
+
+
+def keep_one_of_each_class(df: DataFrame, id_col: str = "doc_id", text: str = "text", threshold: float = THRESHOLD,
+                           target_recall: float = TARGET_RECALL) -> DataFrame:
+    """The rows of ``df`` without near duplicates: from each class the row of smallest id stays.
+
+    A null id ranks last.  Of rows that repeat the smallest id, one stays.
+    """
+    (row,) = free_names(df, "row")
+    rows = materialize(df.withColumn(row, F.monotonically_increasing_id()), "rows")
+    found = _row_classes(rows, row, text, threshold, target_recall).withColumnRenamed("row", row)
+    found = materialize(found.join(rows.select(row, F.col(id_col).alias("id")), row), "classes")
+    first = found.groupBy("class_row").agg(F.min(F.struct(F.col("id").isNull(), "id", row)).alias("first"), F.count("*").alias("n")).where("n > 1")
+    others = found.join(first, "class_row").where(F.col(row) != F.col(f"first.{row}")).select(row)
+    return rows.join(others, row, "left_anti").select(df.columns)
+
+
+def _row_classes(df: DataFrame, row: str, text: str, threshold: float, target_recall: float) -> DataFrame:
+    """``row, class_row, links`` for rows with a distinct number each; a class is named by one of its rows."""
     depth = prefix_depth(threshold, target_recall)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,9 +205,9 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text: str = "text", t
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
                                              ["id", "digest", "prefixes"])
 
-    documents = df.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
+    documents = df.select(F.col(row).alias("id"), F.col(text).alias("text"))
     signed = materialize(documents.mapInArrow(sign, "id bigint, digest binary, prefixes array<bigint>"), "signatures")
-    # Documents with the same n-grams have the same prefixes: their smallest id stands for all.
+    # Documents with the same n-grams have the same prefixes: their smallest number stands for all.
     nodes = signed.groupBy("digest").agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.min("prefixes").alias("prefixes"))
     nodes = materialize(nodes, "nodes")
     tries = nodes.select("node", F.posexplode("prefixes").alias("tree", "prefix"))
@@ -197,7 +224,7 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text: str = "text", t
             names = ["root", "node", "copies", "block", "blocks"]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(found, pa.binary())], [*names, "found"])
 
-    texts = documents.join(members, documents.id == members.node).dropDuplicates(["node"])
+    texts = documents.join(members, documents.id == members.node)
     sets = texts.select("root", "node", "copies", "block", "blocks", "text").mapInArrow(
         shingle, "root bigint, node bigint, copies bigint, block int, blocks int, found binary")
     # A block meets itself and every other block of its group once.
@@ -211,6 +238,6 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text: str = "text", t
     classes = connected(found.where("partner is not null").select(F.col("node").alias("a"), F.col("partner").alias("b")))
     linked = found.groupBy("node").agg(F.sum("links").alias("links"))
     facts = nodes.select("digest", "node", "copies").join(classes, "node", "left").join(linked, "node", "left").select(
-        F.col("digest").alias("own"), F.coalesce("root", "node").alias("class_id"),
+        F.col("digest").alias("own"), F.coalesce("root", "node").alias("class_row"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
-    return signed.join(facts, F.col("digest") == F.col("own")).select(F.col("id").alias(id_col), "class_id", "links")
+    return signed.join(facts, F.col("digest") == F.col("own")).select(F.col("id").alias("row"), "class_row", "links")

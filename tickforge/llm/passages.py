@@ -68,27 +68,31 @@ def drop_repeated_passages(df: DataFrame, id_col: str = "doc_id", text: str = "t
     """Return all rows and columns, with repeated units cut out of ``text``.
 
     ``removed`` and ``kept`` hold the spans of the original text (in characters).  Documents
-    rank by id, a null id last; documents of one id rank equal and keep what they share.
+    rank by id, a null id last; of rows that repeat an id, one keeps what they share.
     Units under ``min_words`` words always stay.  A null text stays null with no spans.
     """
     df = df.drop(removed, kept)
+    own_row, of_row, own_later = free_names(df, "row", "later_row", "later")
+    df = materialize(df.withColumn(own_row, F.monotonically_increasing_id()), "rows")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             which, found = [], []
-            for i, t in enumerate(batch.column(1).to_pylist()):
+            for i, t in enumerate(batch.column(2).to_pylist()):
                 own = {u[2] for u in units(t or "", min_words)}
                 found += own
                 which += [i] * len(own)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(which, pa.int64())), pa.array(found, pa.binary())], ["id", "digest"])
+            which = pa.array(which, pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(which), batch.column(1).take(which), pa.array(found, pa.binary())], ["row", "id", "digest"])
 
     kind = df.schema[id_col].dataType.simpleString()
-    found = materialize(df.select(id_col, text).mapInArrow(hashed, f"id {kind}, digest binary"), "units")
+    found = materialize(df.select(own_row, id_col, text).mapInArrow(hashed, f"row bigint, id {kind}, digest binary"), "units")
     firsts = found.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = found.join(firsts.drop("n"), "digest").where("id > first or id is null and first is not null")
-    own_id, own_later = free_names(df, "later_id", "later")
-    later = later.groupBy(F.col("id").alias(own_id)).agg(F.collect_set("digest").alias(own_later))
-    joined = df.join(later, df[id_col].eqNullSafe(F.col(own_id)), "left").drop(own_id)
+    shared = materialize(found.join(firsts.drop("n"), "digest").select("digest", "row", F.expr("id <=> first").alias("least")), "shared")
+    keepers = shared.where("least").groupBy("digest").agg(F.min("row").alias("keeper"))
+    later = shared.join(keepers, "digest").where("row <> keeper")
+    later = later.groupBy(F.col("row").alias(of_row)).agg(F.collect_set("digest").alias(own_later))
+    joined = df.join(later, F.col(own_row) == F.col(of_row), "left").drop(own_row, of_row)
     position = df.columns.index(text)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,5 +109,5 @@ def drop_repeated_passages(df: DataFrame, id_col: str = "doc_id", text: str = "t
                 columns.append(pa.array([[{"start": a, "end": b} for a, b in spans_] for spans_ in x], spans))
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], removed, kept])
 
-    schema = StructType([*df.schema.fields, *StructType.fromDDL(f"`{removed}` {SPANS}, `{kept}` {SPANS}").fields])
+    schema = StructType([*df.drop(own_row).schema.fields, *StructType.fromDDL(f"`{removed}` {SPANS}, `{kept}` {SPANS}").fields])
     return joined.mapInArrow(cut, schema)
