@@ -1,6 +1,7 @@
 """Substring deduplication by hashed lines and sentences.
 
-Lines, and the sentences inside them, are normalised (case and white space) and hashed.
+Lines, the sentences inside them, and runs of short ones are normalised (case and white
+space) and hashed.
 The earliest document that holds a unit keeps it; all others lose it.  What remains and
 what went are both reported by their offsets in the original text.
 """
@@ -9,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,40 +23,96 @@ from tickforge.sources.tables import materialize
 
 MIN_WORDS = 8
 _LINE = re.compile(r"[^\n]+")
-_SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
+_SENTENCE = re.compile(r"[^.!?。！？\n]+[.!?。！？]*")
+_WORD = re.compile(r"\S+")
+# Longer stretches without a space count as a word for each so many characters.
+LONGEST_WORD, CHARS_A_WORD = 20, 8
+# A copy inside a sentence of more words is found if it has half as many in one run.
+LONG_SENTENCE = 50
 SPANS = "array<struct<start:int,end:int>>"
 
 
-def _digest(unit: str, min_words: int) -> bytes | None:
-    words = unit.lower().split()
-    return hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest() if len(words) >= min_words else None
+def _size(words: list[str]) -> int:
+    """The number of words; a long stretch without spaces counts by its characters."""
+    return sum(1 if len(w) <= LONGEST_WORD else len(w) // CHARS_A_WORD for w in words)
 
 
-def units(text: str, min_words: int = MIN_WORDS) -> Iterator[tuple[int, int, bytes, bool]]:
-    """``start, end, digest, whole``: each line of enough words, followed by its sentences."""
-    for line in _LINE.finditer(text):
-        digest = _digest(line[0], min_words)
-        if digest is None:
+def _digest(words: list[str]) -> bytes:
+    return hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()
+
+
+def _runs(parts: list[tuple[int, int, list[str], int]], least: int, short: bool) -> Iterator[tuple[int, int, bytes]]:
+    """From each part on, the run of parts that reaches the least size; with ``short``, from short parts only."""
+    for i, (start, end, words, size) in enumerate(parts):
+        if not words or short and size >= least:
             continue
-        yield line.start(), line.end(), digest, True
-        sentences = list(_SENTENCE.finditer(text, line.start(), line.end()))
-        if len(sentences) > 1:
-            for sentence in sentences:
-                if (digest := _digest(sentence[0], min_words)) is not None:
-                    yield sentence.start(), sentence.end(), digest, False
+        run = list(words)
+        for _, later_end, more, more_size in parts[i + 1 :]:
+            if size >= least:
+                break
+            run += more
+            size += more_size
+            end = later_end if more else end
+        if size >= least:
+            yield start, end, _digest(run)
+
+
+def _pieces(text: str, start: int, end: int) -> list[tuple[int, int, list[str], int]]:
+    """A long sentence in pieces whose ends depend on single words, so copies are cut alike anywhere."""
+    pieces, words, begin = [], [], None
+    for word in _WORD.finditer(text, start, end):
+        begin = word.start() if begin is None else begin
+        words.append(word[0].lower())
+        if zlib.crc32(words[-1].encode()) % 4 == 0:
+            pieces.append((begin, word.end(), words, _size(words)))
+            words, begin = [], None
+    return pieces
+
+
+def units(text: str, min_words: int = MIN_WORDS) -> Iterator[tuple[int, int, bytes]]:
+    """``start, end, digest`` of all units by their start.
+
+    Units are lines and sentences of enough words, runs that start at a shorter sentence
+    and go on, over line breaks too, until they have enough, and runs inside long sentences.
+    """
+    found, parts = [], []
+    for line in _LINE.finditer(text):
+        words = line[0].lower().split()
+        size = _size(words)
+        sentences = [m.span() for m in _SENTENCE.finditer(text, line.start(), line.end())]
+        if size >= min_words:
+            found.append((line.start(), line.end(), _digest(words)))
+        if len(sentences) < 2:
+            sentences = [line.span()]
+        for start, end in sentences:
+            own = words if len(sentences) == 1 else text[start:end].lower().split()
+            own_size = size if len(sentences) == 1 else _size(own)
+            parts.append((start, end, own, own_size))
+            if own_size >= min_words and len(sentences) > 1:
+                found.append((start, end, _digest(own)))
+            if own_size > LONG_SENTENCE:
+                found += _runs(_pieces(text, start, end), LONG_SENTENCE // 2, False)
+    found += _runs(parts, min_words, True)
+    return iter(sorted(found, key=lambda unit: (unit[0], -unit[1])))
 
 
 def repeated_spans(text: str, later: set[bytes], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
     """Spans of units that an earlier document or an earlier part of this text holds."""
-    spans, seen, covered = [], set(), 0
-    for start, end, digest, whole in units(text, min_words):
-        if start < covered:
+    spans: list[tuple[int, int]] = []
+    ends: dict[bytes, int] = {}  # where the first unit of each digest ends
+    covered = 0
+    for start, end, digest in units(text, min_words):
+        if end <= covered:
             continue
-        if digest in later or digest in seen:
-            end += whole and end < len(text)  # a line goes with its line break
-            spans.append((start, end))
+        if digest in later or ends.get(digest, len(text) + 1) <= start:
+            if text[end : end + 1] == "\n" and (start == 0 or text[start - 1] == "\n" or start < covered):
+                end += 1  # whole lines go with their line break
+            if spans and start <= covered:
+                spans[-1] = (spans[-1][0], end)
+            else:
+                spans.append((start, end))
             covered = end
-        seen.add(digest)
+        ends.setdefault(digest, end)
     return spans
 
 
@@ -69,7 +127,7 @@ def drop_repeated_passages(df: DataFrame, id_col: str = "doc_id", text: str = "t
 
     ``removed`` and ``kept`` hold the spans of the original text (in characters).  Documents
     rank by id, a null id last; of rows that repeat an id, one keeps what they share.
-    Units under ``min_words`` words always stay.  A null text stays null with no spans.
+    Less than ``min_words`` words in a row always stay.  A null text stays null with no spans.
     """
     df = df.drop(removed, kept)
     own_row, of_row, own_later = free_names(df, "row", "later_row", "later")
@@ -79,7 +137,7 @@ def drop_repeated_passages(df: DataFrame, id_col: str = "doc_id", text: str = "t
         for batch in batches:
             which, found = [], []
             for i, t in enumerate(batch.column(2).to_pylist()):
-                own = {u[2] for u in units(t or "", min_words)}
+                own = {digest for _, _, digest in units(t or "", min_words)}
                 found += own
                 which += [i] * len(own)
             which = pa.array(which, pa.int64())
