@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from tickforge.llm import (
     packing,
     passages,
     quality,
+    token_alignment,
     top_k,
+    whitening,
 )
 from tickforge.sources.tables import materialize, read_table
 
@@ -89,3 +93,20 @@ def join_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log10 probability of every document by a model of four fifths of them."""
     return context_mixing.score_texts(read_table(spark, tables_dir, "documents"), fold("doc_id", 5) == 1)
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two public tokenizers cut every document, and how usual the links between their tokens are."""
+    ranks = byte_bpe.read_ranks(byte_bpe.default_ranks())
+    pieces = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    aligned = token_alignment.align(read_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks, pieces)
+    lists = token_alignment.ALIGNED
+    described = aligned.select(
+        "doc_id", *[F.size(ids).cast("long").alias(name) for ids, name in zip(lists, ("n_a", "n_b", "n_groups"))],
+        token_alignment.group_digest(*lists).alias("groups_sha256"), *lists)
+    return token_alignment.count_links(described)
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight main components of every embedding at unit variance."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
