@@ -78,21 +78,22 @@ def test_alignment_against_the_libraries(spark, monkeypatch):
     highest = {}
     for (_, j), n in counts.items():
         highest[j] = max(n, highest.get(j, 0))
-    found = aligned.withColumn("digest", token_alignment.group_digest(*token_alignment.ALIGNED)).collect()
+    found = aligned.collect()
     assert len(found) == len(texts)
     for r in found:
         a_ids, b_ids, groups = plain[r["block"]]
         assert (r["a_ids"], r["b_ids"]) == (a_ids, b_ids), r["text"]
         ends = [(0, 0), *zip(r["a_ends"], r["b_ends"])]
         assert [(a_ids[i:j], b_ids[k:m]) for (i, k), (j, m) in zip(ends, ends[1:])] == groups
-        written = ";".join(",".join(map(str, left)) + "|" + ",".join(map(str, right)) for left, right in groups)
-        assert r["digest"] == (hashlib.sha256(written.encode()).hexdigest() if groups else "")
     counted = token_alignment.count_links(aligned)
-    assert counted.columns == ["doc_id", "text", "block", "n_links", "n_best", "count_sum"]
+    assert counted.columns == ["doc_id", "text", "block", "groups_sha256", "n_links", "n_best", "count_sum"]
     for r in counted.collect():
-        links = [(left[-1], right[-1]) for left, right in plain[r["block"]][2]]
+        groups = plain[r["block"]][2]
+        written = ";".join(",".join(map(str, left)) + "|" + ",".join(map(str, right)) for left, right in groups)
+        assert r["groups_sha256"] == (hashlib.sha256(written.encode()).hexdigest() if groups else "")
+        links = [(left[-1], right[-1]) for left, right in groups]
         best = sum(counts[pair] == highest[pair[1]] for pair in links)
-        assert tuple(r)[3:] == (len(links), best, sum(counts[pair] for pair in links))
+        assert tuple(r)[4:] == (len(links), best, sum(counts[pair] for pair in links))
 
 
 def test_an_empty_table_gives_an_empty_result(spark):

@@ -102,8 +102,7 @@ def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
     aligned = token_alignment.align(read_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks, pieces)
     lists = token_alignment.ALIGNED
     described = aligned.select(
-        "doc_id", *[F.size(ids).cast("long").alias(name) for ids, name in zip(lists, ("n_a", "n_b", "n_groups"))],
-        token_alignment.group_digest(*lists).alias("groups_sha256"), *lists)
+        "doc_id", *[F.size(ids).cast("long").alias(name) for ids, name in zip(lists, ("n_a", "n_b", "n_groups"))], *lists)
     return token_alignment.count_links(described)
 
 

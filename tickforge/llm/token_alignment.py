@@ -36,18 +36,16 @@ ALIGNED = ("a_ids", "b_ids", "a_ends", "b_ends")
 PIECE_STEPS = 1 << 16
 BLOCK_CHARS = 1 << 22
 BLOCK_LINKS = 1 << 21
-CACHED_WORDS = 100_000
+CACHED_WORDS = 200_000
+LONG_WORD = 10_000
 SPACE = "▁"
 
 
-class UnequalBytes(Exception):
-    """The tokens of a text do not join to its bytes."""
-
-
 class PieceBPE(dict):
-    """Encodes texts by a SentencePiece model, with the ids of frequent words at hand.
+    """Encodes texts by a SentencePiece model, with the ids of words at hand.
 
-    A word is looked up without the space before it, which the model itself adds.
+    A word is looked up without the space before it, which the model itself adds.  Words whose
+    tokens do not join to their bytes are never stored.
     """
 
     def __init__(self, model: bytes):
@@ -59,26 +57,26 @@ class PieceBPE(dict):
         # Texts are cut before spaces, unless the model has a piece that spans such a cut.
         self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in pieces)
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.model.encode(word, num_threads=1) if word else [self.model.piece_to_id(SPACE)]
-        if b"".join(self.tokens[i] for i in ids) != f" {word}".encode():
-            raise UnequalBytes
-        packed = array("I", ids).tobytes()
-        if len(word) <= 32:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = packed
-        return packed
-
-    def encode(self, text: str) -> bytes:
+    def _words(self, text: str) -> list[str]:
         spaced = f" {text}"
         if not self.by_word:
-            words = [text]
-        elif "  " in spaced or text.endswith(" "):
-            words = [part[1:] for part in re.findall(" +[^ ]*", spaced)]
-        else:
-            words = text.split(" ")
-        return b"".join(map(self.__getitem__, words))
+            return [text]
+        if "  " in spaced or text.endswith(" "):
+            return [part[1:] for part in re.findall(" +[^ ]*", spaced)]
+        return text.split(" ")
+
+    def encode(self, texts: list[str | None]) -> list[bytes | None]:
+        """The ids of each text, packed as 32-bit integers; None if they do not join to the text, or it is empty."""
+        split = [self._words(t) if t else [] for t in texts]
+        new = list(set().union(*split).difference(self))
+        for word, ids in zip(new, self.model.encode(new, num_threads=1)):
+            ids = ids or [self.model.piece_to_id(SPACE)]
+            if b"".join(map(self.tokens.__getitem__, ids)) == f" {word}".encode():
+                self[word] = array("I", ids).tobytes()
+        found = [b"".join(map(self.__getitem__, words)) if words and self.keys() >= set(words) else None for words in split]
+        if len(self) > CACHED_WORDS or any(len(word) > LONG_WORD for word in new):
+            self.clear()
+        return found
 
 
 def path_crossings(a: np.ndarray, b: np.ndarray, steps: np.ndarray) -> np.ndarray:
@@ -162,67 +160,78 @@ def align(df: DataFrame, ranks: bytes, pieces: bytes, text: str = "text") -> Dat
         a_sizes[list(a.tokens)] = list(map(len, a.tokens.values()))
         b_sizes = np.array(list(map(len, b.tokens)), np.int64)
 
-        def encoded(text: str | None) -> tuple[bytes, bytes]:
-            try:
-                return (a.encode(f" {text}"), b.encode(text)) if text else (b"", b"")
-            except UnequalBytes:
-                return b"", b""
-
         for batch in batches:
             for part in slices(batch, pc.utf8_length(batch.column(text)).fill_null(0).to_pylist(), BLOCK_CHARS):
-                both = [encoded(t.as_py()) for t in part.column(text)]
+                texts = part.column(text).to_pylist()
+                both = [(a.encode(f" {t}"), ids) if ids else (b"", b"") for t, ids in zip(texts, b.encode(texts))]
                 yield pa.RecordBatch.from_arrays([*part.columns, *_aligned(both, a_sizes, b_sizes)], [*part.schema.names, *ALIGNED])
 
     return df.mapInArrow(run, StructType([*df.schema.fields, *[StructField(c, ArrayType(IntegerType())) for c in ALIGNED]]))
 
 
-@F.arrow_udf(StringType())
-def group_digest(a_ids: pa.Array, b_ids: pa.Array, a_ends: pa.Array, b_ends: pa.Array) -> pa.Array:
-    """SHA-256 of all groups written as ``a1,a2|b1;a3|b2,b3``; empty without groups."""
+class GroupText:
+    """Writes the groups of texts as ``a1,a2|b1;a3|b2,b3`` and takes the SHA-256; empty without groups."""
 
-    def digest(a: list, b: list, a_ends: list, b_ends: list) -> str:
-        a, b = list(map(str, a)), list(map(str, b))
-        groups = [f"{','.join(a[i:j])}|{','.join(b[k:m])}" for i, j, k, m in zip([0, *a_ends], a_ends, [0, *b_ends], b_ends)]
-        return hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else ""
+    def __init__(self):
+        self.size, self.written = 0, []
 
-    return pa.array([digest(*(x.as_py() for x in row)) for row in zip(a_ids, b_ids, a_ends, b_ends)], pa.string())
+    def digests(self, a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray, edges: np.ndarray) -> list[str]:
+        """``a_ends`` and ``b_ends`` tell where each group ends in all ids, ``edges`` where each text's groups start."""
+        largest = int(max(a.max(initial=0), b.max(initial=0)))
+        if largest >= self.size:
+            self.size = largest + 1
+            self.written = [f"{i}{sign}".encode() for sign in ",|;" for i in range(self.size)]
+        a_counts, b_counts = np.diff(a_ends, prepend=0), np.diff(b_ends, prepend=0)
+        signed = np.empty(len(a) + len(b), np.int64)  # each id moved to its sign's part of the list
+        a_signed, b_signed = a.astype(np.int64), b.astype(np.int64)
+        a_signed[a_ends - 1] += self.size
+        b_signed[b_ends - 1] += 2 * self.size
+        signed[np.arange(len(a)) + np.repeat(b_ends - b_counts, a_counts)] = a_signed
+        signed[np.arange(len(b)) + np.repeat(a_ends, b_counts)] = b_signed
+        places = np.concatenate([[0], a_ends + b_ends])[edges]
+        texts = (b"".join(map(self.written.__getitem__, signed[i:j].tolist())) for i, j in zip(places, places[1:]))
+        return [hashlib.sha256(text[:-1]).hexdigest() if text else "" for text in texts]
 
 
-def _numbered_links(aligned: DataFrame, block: str, links: str, pairs: str, uses: str) -> DataFrame:
+def _numbered_links(aligned: DataFrame, digest: str, block: str, links: str, pairs: str, uses: str) -> DataFrame:
     """Each row's links as places in its block's list of distinct pairs, which the block's first row holds with
     the number of their links."""
     kept = [f for f in aligned.schema.fields if f.name not in ALIGNED]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 33
+        number, text = TaskContext.get().partitionId() << 33, GroupText()
         for batch in batches:
             for part in slices(batch, batch.column("a_ends").value_lengths().to_pylist(), BLOCK_LINKS):
                 (a, a_edges), (b, b_edges), (a_ends, edges), (b_ends, _) = (_flat(part.column(c)) for c in ALIGNED)
                 counts = np.diff(edges)
-                last_a = a[a_ends - 1 + np.repeat(a_edges[:-1], counts)].astype(np.int64)
-                last_b = b[b_ends - 1 + np.repeat(b_edges[:-1], counts)]
+                a_ends, b_ends = a_ends + np.repeat(a_edges[:-1], counts), b_ends + np.repeat(b_edges[:-1], counts)
+                last_a, last_b = a[a_ends - 1].astype(np.int64), b[b_ends - 1]
                 distinct, places, times = np.unique(last_a << 32 | last_b, return_inverse=True, return_counts=True)
                 first = np.concatenate([[0], np.full(len(part), len(distinct))])
+                groups = text.digests(a, b, a_ends, b_ends, edges)
                 yield pa.RecordBatch.from_arrays(
-                    [*[part.column(f.name) for f in kept], pa.array(np.full(len(part), number)), _lists(places, edges),
+                    [*[part.column(f.name) for f in kept], pa.array(groups, pa.string()), pa.array(np.full(len(part), number)), _lists(places, edges),
                      _lists(distinct, first, pa.int64()), _lists(times, first, pa.int64())],
-                    [*[f.name for f in kept], block, links, pairs, uses])
+                    [*[f.name for f in kept], digest, block, links, pairs, uses])
                 number += 1
 
-    added = [StructField(block, LongType()), StructField(links, ArrayType(IntegerType())),
+    added = [StructField(digest, StringType()), StructField(block, LongType()), StructField(links, ArrayType(IntegerType())),
              StructField(pairs, ArrayType(LongType())), StructField(uses, ArrayType(LongType()))]
     return aligned.mapInArrow(run, StructType([*kept, *added]))
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
-    """Replace the lists that ``align`` adds by ``n_links, n_best, count_sum``.
+    """Replace the lists that ``align`` adds by ``groups_sha256, n_links, n_best, count_sum``.
 
+    The first is the digest of the row's groups (see ``GroupText``).
     The count of a pair of ids is the number of its links in all rows.  ``n_best`` counts the
     links whose pair has the highest count of all pairs with the same B id (ties included), and
     ``count_sum`` adds up the counts of the row's links.
     """
-    block, links, pairs, uses = free_names(aligned, "block", "links", "pairs", "uses")
-    numbered = materialize(_numbered_links(aligned, block, links, pairs, uses), "links")
+    aligned = aligned.drop("groups_sha256", "n_links", "n_best", "count_sum")
+    names = ["groups_sha256", *free_names(aligned, "block", "links", "pairs", "uses")]
+    numbered = materialize(_numbered_links(aligned, *names), "links")
+    _, block, links, pairs, uses = names
     in_blocks = numbered.where(F.size(pairs) > 0).select(
         F.col(block).alias("block"), F.posexplode(F.arrays_zip(F.col(pairs).alias("pair"), F.col(uses).alias("uses"))).alias("place", "of"))
     in_blocks = in_blocks.select("block", "place", "of.pair", "of.uses")

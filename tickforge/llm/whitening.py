@@ -121,6 +121,14 @@ def count_above(diagonal: np.ndarray, beside: np.ndarray, shift: float) -> int:
     return count
 
 
+def _edges(holds, low: float, high: float, width: float) -> tuple[float, float]:
+    """Bounds, ``width`` apart at most, of the point up to which ``holds`` is true."""
+    while high - low > width:
+        middle = (low + high) / 2
+        low, high = (middle, high) if holds(middle) else (low, middle)
+    return low, high
+
+
 def largest_eigenpairs(matrix: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``wanted`` largest eigenvalues above rounding error, falling, and their unit eigenvectors as columns."""
     width, total = len(matrix), float(np.trace(matrix))
@@ -129,14 +137,13 @@ def largest_eigenpairs(matrix: np.ndarray, wanted: int) -> tuple[np.ndarray, np.
     unit = matrix / total
     diagonal, beside = tridiagonal(unit)
     noise = width * np.finfo(float).eps
-    low, high = noise, 1 + noise
+    inside = min(wanted, count_above(diagonal, beside, noise))
+    # The interval reaches a little beyond the wanted values and so takes in those that nearly equal the last one.
+    _, top = _edges(lambda shift: count_above(diagonal, beside, shift) > 0, noise, 1 + noise, noise)
+    _, least = _edges(lambda shift: count_above(diagonal, beside, shift) >= inside, noise, top, noise)
+    margin = (top - least + least / 100) / 10
+    low, high = max(least - margin, noise), top + margin
     inside = count_above(diagonal, beside, low)
-    if inside > wanted:
-        refused = high
-        while inside != wanted and refused - low > noise:
-            middle = (low + refused) / 2
-            found = count_above(diagonal, beside, middle)
-            low, refused, inside = (middle, refused, found) if found >= wanted else (low, middle, inside)
     values, vectors = _inside(unit, low, high, inside)
     return values[:wanted] * total, vectors[:, :wanted]
 
