@@ -17,6 +17,7 @@ from tickforge.llm import (
     packing,
     passages,
     quality,
+    repeated_bytes,
     token_alignment,
     top_k,
     whitening,
@@ -109,3 +110,11 @@ def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eight main components of every embedding at unit variance."""
     return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+
+
+def cut_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier document holds."""
+    found = repeated_bytes.cut_repeated_bytes(read_table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size("starts").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
