@@ -34,8 +34,8 @@ from pyspark.sql import functions as F
 from tickforge.sources.tables import materialize
 
 DEPTH = 50
-BLOCK_BYTES = 1 << 23
-CHUNK_WINDOWS = 1 << 19
+BLOCK_BYTES = 1 << 22
+CHUNK_WINDOWS = 1 << 17
 PLACE_BITS = 20  # tell apart all places of a chunk
 LOWEST = -(1 << 63)
 
