@@ -13,8 +13,14 @@ new snapshot folder ``version=<n>``.
 Every write, of ticks or of bars, goes to a folder of its own and is recorded in
 the store's ``commits`` table once it has ended.  Readers take recorded folders only,
 so a write shows all at once or not at all, even if the driver dies while it runs.
+
+A record can also name writes that its own write replaces.  Upkeep uses this: it merges
+small writes into one, and a single record swaps them.  Replaced folders are removed after a time of
+grace for running readers, by the store object that wrote them; those of earlier jobs are left to
+whoever manages the storage (``replaced_writes`` names them).
 """
 
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -36,14 +42,57 @@ def read_parquet_or_none(spark: SparkSession, path: str, schema=None):
         raise
 
 
-def read_commits(spark: SparkSession, path: str) -> DataFrame:
-    """The names of the recorded writes under ``path``."""
-    found = read_parquet_or_none(spark, f"{path}/commits", "name string")
-    return spark.createDataFrame([], "name string") if found is None else found
-
+class Commits:
+    """The recorded writes of a store, and the removal of replaced ones that this object made."""
 
-def record_commit(spark: SparkSession, path: str, name: str) -> None:
-    spark.createDataFrame([(name,)], "name string").coalesce(1).write.mode("append").parquet(f"{path}/commits")
+    def __init__(self, spark: SparkSession, path: str, folder: str):
+        self.spark = spark
+        self.path = f"{path}/commits"
+        self.folder = folder
+        self._made = {}
+
+    def _files(self, path: str):
+        location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+
+    def size(self, name: str) -> int:
+        """Bytes of a write."""
+        files, location = self._files(self.folder + name)
+        return files.getContentSummary(location).getLength()
+
+    def _recorded(self) -> tuple[set[str], set[str]]:
+        found = read_parquet_or_none(self.spark, self.path, "replaces array<string>, record string")
+        rows = [] if found is None else found.select("record", "replaces").collect()
+        return {r["record"] for r in rows}, {name for r in rows for name in r["replaces"]}
+
+    def current(self) -> list[str]:
+        """The writes that hold the store's rows."""
+        recorded, replaced = self._recorded()
+        return sorted(recorded - replaced)
+
+    def replaced(self) -> list[str]:
+        """Recorded writes that others have replaced, as long as their records exist."""
+        recorded, replaced = self._recorded()
+        return sorted(recorded & replaced)
+
+    def add(self, name: str, replaces: list[str] = ()) -> None:
+        """Record a finished write; from then on it shows instead of those that it replaces."""
+        record = self.spark.createDataFrame([(list(replaces),)], "replaces array<string>")
+        record.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/record={name}")
+        self._made[name] = None
+        for old in replaces:
+            if old in self._made:
+                self._made[old] = time.monotonic()
+
+    def remove_replaced(self, grace: float) -> int:
+        """Remove writes made by this object that were replaced at least ``grace`` seconds ago."""
+        due = [name for name, since in self._made.items() if since is not None and time.monotonic() - since >= grace]
+        for name in due:
+            for path in (self.folder + name, f"{self.path}/record={name}"):
+                files, location = self._files(path)
+                files.delete(location, True)
+            del self._made[name]
+        return len(due)
 
 
 def tick_month(time_raw):
@@ -57,6 +106,11 @@ def months_of(ticks: DataFrame) -> list[int]:
     return sorted(r[0] for r in ticks.select(tick_month("time_raw")).distinct().collect())
 
 
+# Writes below this size are merged; files of replaced writes stay this long for running readers.
+SMALL_BYTES = 1 << 30
+GRACE_SECONDS = 3600.0
+
+
 class TickStore:
     """An insert-only tick table: ``base`` (read-only, may be None) plus appends."""
 
@@ -67,6 +121,7 @@ class TickStore:
         self.base = base
         self.partition_by = tuple(partition_by)
         self.keep_seq = keep_seq
+        self.commits = Commits(spark, self.path, f"{self.path}/ticks/write=")
 
     def _schema(self):
         # Partition values are read with a declared type: a market id that
@@ -79,21 +134,24 @@ class TickStore:
                 schema = schema.add(name, T.StringType())
         return schema
 
+    def _written(self, writes: list[str]) -> DataFrame:
+        own = [T.StructField("month", T.IntegerType()), T.StructField("write", T.StringType())]
+        schema = T.StructType([*self._schema().fields, *own])
+        if not writes:
+            return self.spark.createDataFrame([], schema).drop("write")
+        # Only the named folders are listed, so others may come and go meanwhile.
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/ticks")
+        return reader.parquet(*[self.commits.folder + name for name in writes]).drop("write")
+
     def appended(self, with_extra: bool = False, months: list[int] = None) -> DataFrame:
         """Rows appended under this store's own path (empty when none).
 
         ``with_extra`` keeps the feed sequence number (when kept) and routing columns.
         """
-        schema = self._schema()
-        own = [T.StructField("write", T.StringType()), T.StructField("month", T.IntegerType())]
-        df = read_parquet_or_none(self.spark, f"{self.path}/ticks", T.StructType([*schema.fields, *own]))
-        if df is None:
-            df = self.spark.createDataFrame([], schema)
-        else:
-            commits = read_commits(self.spark, self.path).withColumnRenamed("name", "write")
-            if months is not None:
-                df = df.filter(F.col("month").isin(months))
-            df = df.join(commits, "write", "left_semi").drop("write", "month")
+        df = self._written(self.commits.current())
+        if months is not None:
+            df = df.filter(F.col("month").isin(months))
+        df = df.drop("month")
         return df if with_extra else df.select(*TICK_COLUMNS)
 
     def read(self, months: list[int] = None) -> DataFrame:
@@ -112,6 +170,9 @@ class TickStore:
         Callers guarantee the keys are new (see ``operators.merge``); the store
         does not check keys, so one writer per store is assumed.
         """
+        self._write(ticks)
+
+    def _write(self, ticks: DataFrame, replaces: list[str] = ()) -> None:
         extra = [c for c in self.partition_by if c not in TICK_COLUMNS]
         if self.keep_seq:
             extra = ["seq"] + extra
@@ -124,9 +185,27 @@ class TickStore:
             out.hint("rebalance", *self.partition_by)
             .sortWithinPartitions(*self.partition_by, "time_raw")
             .write.partitionBy(*self.partition_by)
-            .parquet(f"{self.path}/ticks/write={write}")
+            .parquet(self.commits.folder + write)
         )
-        record_commit(self.spark, self.path, write)
+        self.commits.add(write, replaces)
+
+    def replaced_writes(self) -> list[str]:
+        """Writes that no longer count and whose files are still there."""
+        return self.commits.replaced()
+
+    def upkeep(self, small_bytes: int = SMALL_BYTES, grace: float = GRACE_SECONDS) -> int:
+        """Merge all writes smaller than ``small_bytes`` into one; return how many it replaced.
+
+        Large writes are left alone, so the work follows what came in since the last upkeep and
+        not the whole store.  Readers see the old writes or the merged one, never both, and
+        a merge that is cut off leaves the old ones in place.  Appends may go on meanwhile.
+        """
+        small = [name for name in self.commits.current() if self.commits.size(name) < small_bytes]
+        if len(small) > 1:
+            # Earlier replacements are named again, as the record that names them may be removed first.
+            self._write(self._written(small), replaces=[*small, *self.commits.replaced()])
+        self.commits.remove_replaced(grace)
+        return len(small) if len(small) > 1 else 0
 
 
 class BarStore:
@@ -136,9 +215,10 @@ class BarStore:
         self.spark = spark
         self.path = path.rstrip("/")
         self.initial = initial
+        self.commits = Commits(spark, self.path, f"{self.path}/version=")
 
     def latest_version(self):
-        return read_commits(self.spark, self.path).agg(F.max(F.col("name").cast("bigint"))).first()[0]
+        return max(map(int, self.commits.current()), default=None)  # the latest is never replaced
 
     def read(self) -> DataFrame:
         version = self.latest_version()
@@ -161,5 +241,9 @@ class BarStore:
             .write.mode("overwrite")
             .parquet(f"{self.path}/version={version}")
         )
-        record_commit(self.spark, self.path, str(version))
+        self.commits.add(str(version), self.commits.current())
         return version
+
+    def upkeep(self, grace: float = GRACE_SECONDS) -> int:
+        """Remove superseded snapshots that this object wrote; return how many."""
+        return self.commits.remove_replaced(grace)

@@ -32,7 +32,7 @@ from tickforge.plans.bars import (
 )
 from tickforge.schemas import FEED_MESSAGES, REJECTS
 from tickforge.settings import BAD_JSON, BAD_PRICE, BAD_TIME
-from tickforge.sources.stores import BarStore, TickStore, read_parquet_or_none, tick_month
+from tickforge.sources.stores import GRACE_SECONDS, BarStore, TickStore, read_parquet_or_none, tick_month
 
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int = None) -> DataFrame:
@@ -55,11 +55,14 @@ class LiveIngest:
     refresh recomputes the touched periods and upserts them.  With ``by_setting`` it
     runs the aggregation that each market's settings name over all its ticks instead;
     ``aggregations`` adds functions by name, and an unknown name is an error at once.
+    Every ``upkeep_every`` micro-batches (None: never) the small files of both stores are merged
+    and superseded bar snapshots removed, after ``grace`` seconds for running readers.
     """
 
     def __init__(self, spark: SparkSession, ticks: TickStore, quarantine_path: str, markets: DataFrame = None,
                  bars: BarStore = None, refresh_every: float = 60.0, pending_path: str = None,
-                 route: bool = False, by_setting: bool = False, aggregations: dict = None):
+                 route: bool = False, by_setting: bool = False, aggregations: dict = None,
+                 upkeep_every: int = None, grace: float = GRACE_SECONDS):
         self.spark = spark
         self.ticks = ticks
         self.quarantine_path = quarantine_path.rstrip("/")
@@ -70,6 +73,8 @@ class LiveIngest:
         self.route = route
         self.by_setting = by_setting
         self.aggregations = aggregations
+        self.upkeep_every = upkeep_every
+        self.grace = grace
         self._last_refresh = None
         self._refreshed_through = None
         self._record = None
@@ -133,6 +138,12 @@ class LiveIngest:
         self.spark.createDataFrame([(self._record,)], "record long").write.mode("append").parquet(self._refreshed_path)
         self._refreshed_through = self._record
 
+    def upkeep(self) -> None:
+        """Merge small tick writes and remove superseded bar snapshots; no row changes."""
+        self.ticks.upkeep(grace=self.grace)
+        if self.bars is not None:
+            self.bars.upkeep(grace=self.grace)
+
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         classified = msg.classify_feed(batch).persist()
         try:
@@ -154,6 +165,8 @@ class LiveIngest:
             self.ticks.append(new)
             if self.bars is not None and self._refresh_due():
                 self.refresh()
+            if self.upkeep_every and (epoch_id + 1) % self.upkeep_every == 0:
+                self.upkeep()
         finally:
             classified.unpersist()
 
