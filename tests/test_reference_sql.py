@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from tickforge.plans import archive, bars, history, reconcile, sync, ticks
+from tickforge.plans import archive, bars, deployment, history, reconcile, sync, ticks
 
 TABLES = ["markets", "archive_ticks", "remote_ticks", "local_ticks", "stored_bars", "bar_history", "day_requests"]
 
@@ -37,6 +37,7 @@ CASES = [
     ("bar_history_import", history.bar_history_import, history.BAR_HISTORY_IMPORT_SQL),
     ("bar_history_rejects", history.bar_history_rejects, history.BAR_HISTORY_REJECTS_SQL),
     ("history_then_refresh", history.history_then_refresh, history.HISTORY_THEN_REFRESH_SQL),
+    ("ohlc_backfill", deployment.ohlc_backfill_from_history_and_ticks, deployment.OHLC_BACKFILL_SQL),
     ("expand_day_requests", sync.expand_day_requests, sync.EXPAND_DAY_REQUESTS_SQL),
     ("day_request_errors", sync.day_request_errors, sync.DAY_REQUEST_ERRORS_SQL),
     ("filter_ranges", sync.filter_ranges, sync.FILTER_RANGES_SQL),

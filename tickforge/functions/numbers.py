@@ -8,6 +8,9 @@ from tickforge.schemas import PRICE
 # A decimal number as text: optional sign, digits, optional fraction, optional exponent.
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
+# A decimal number without exponent that fits a long: the usual price, cast at once.
+_PLAIN_PRICE = r"^[+-]?[0-9]{1,15}(\.[0-9]+)?\z"
+
 # An integer as text: digits with an optional leading minus.
 INTEGER_TEXT = r"^-?[0-9]+\z"
 
@@ -40,7 +43,7 @@ def price_from_text(text) -> Column:
     # The power of ten of the first digit that is not 0 decides before any cast:
     # an extreme exponent would make the cast fail instead of giving NULL.
     power = F.when(whole > 0, whole - 1).otherwise(-zeros - 1) + exponent
-    return F.when(
+    return F.when(t.rlike(_PLAIN_PRICE), t.try_cast(PRICE)).when(
         is_decimal_text(t),
         F.when(~mantissa.rlike("[1-9]") | (power < -3), F.lit(0).cast(PRICE)).when(power < 17, t.try_cast(PRICE)),
     )

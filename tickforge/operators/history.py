@@ -4,13 +4,14 @@ Each line is typed row by row; the first good line of a file for a date wins
 (lowest line number), so later good lines for that date are ``repeated``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickforge.functions.clock import calendar_date
 from tickforge.functions.numbers import is_decimal_text, price_from_text
 from tickforge.functions.text import strip_space
 from tickforge.settings import DAILY, MONTHLY, WEEKLY
+from tickforge.sources.files import data_files, listed_file, scanned_file
 
 # History file name -> bar period type.
 FILE_PERIODS = {"daily.csv": DAILY, "weekly.csv": WEEKLY, "monthly.csv": MONTHLY}
@@ -76,36 +77,30 @@ def history_rejects(lines: DataFrame) -> DataFrame:
     return bad.unionByName(repeated)
 
 
-def read_history_files(spark, folders: dict) -> DataFrame:
+def read_history_files(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
     """History CSV files as lines: market_id, source_file, line_no, date, open, high, low, close.
 
     ``folders`` maps a market to the folder holding its daily.csv, weekly.csv
-    and monthly.csv.  Fields stay text (typing happens in ``typed_history``).
-    A small file is read by one task in order, so a per-partition increasing
-    id orders each file's lines; the line number is that order within the file
-    (the header is line 1), numbered per file, a few thousand lines each.
+    and monthly.csv; missing files are left out.  Fields stay text (typing happens in
+    ``typed_history``).  One scan reads all files.  Lines are numbered within their file, which has
+    a few thousand (the header is line 1): by the part of the file, then by the order of reading.
     """
-    frames = []
-    for market, folder in folders.items():
-        paths = [f"{folder.rstrip('/')}/{name}" for name in FILE_PERIODS]
-        lines = (
-            spark.read.option("header", False).schema(
-                "date string, open string, high string, low string, close string")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(paths)
-            .select("*", F.col("_metadata.file_name").alias("source_file"),
-                    F.monotonically_increasing_id().alias("_order"))
-            .withColumn("market_id", F.lit(market))
-        )
-        frames.append(lines)
-    if not frames:
+    files = [(file, market) for market, folder in folders.items() for file in data_files(spark, folder)
+             if file.rsplit("/", 1)[-1] in FILE_PERIODS]
+    if not files:
         return spark.createDataFrame([], "market_id string, source_file string, line_no int, date string, "
                                          "open string, high string, low string, close string")
-    lines = frames[0]
-    for extra in frames[1:]:
-        lines = lines.unionByName(extra)
-    order = Window.partitionBy("market_id", "source_file").orderBy("_order")
-    return lines.select(
+    lines = (
+        spark.read.option("header", False)
+        .schema("date string, open string, high string, low string, close string")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv([file for file, _ in files])
+        .select("*", F.col("_metadata.file_name").alias("source_file"), scanned_file().alias("file"),
+                F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"))
+    )
+    markets = spark.createDataFrame(files, "file string, market_id string").withColumn("file", listed_file("file"))
+    order = Window.partitionBy("market_id", "source_file").orderBy("place")
+    return lines.join(markets, "file").select(
         "market_id", "source_file", F.row_number().over(order).cast("int").alias("line_no"),
         "date", "open", "high", "low", "close",
     )

@@ -6,16 +6,14 @@ non-NULL.  All loaded markets are appended in one write job, so a failure
 leaves no partial rows; a market that fails validation adds nothing.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.operators.bars import ohlc
 from tickforge.plans.ticks import markets_with_ticks
-from tickforge.schemas import TICK_COLUMNS, TICKS
+from tickforge.schemas import TICK_COLUMNS
 from tickforge.settings import PERIOD_TYPES
-from tickforge.sources.archive import archive_key_counts, conform_archive, read_archive
+from tickforge.sources.archive import archive_key_counts, conform_archive, read_archives
 from tickforge.sources.stores import TickStore
 from tickforge.sources.tables import materialize, read_table, work_path
 
@@ -100,9 +98,8 @@ def bootstrap(store: TickStore, archive_ticks: DataFrame, markets: DataFrame) ->
 
 def configured_archives(spark: SparkSession, markets: DataFrame) -> DataFrame:
     """The archive files that ``markets.archive_path`` names, as one table; missing files are skipped."""
-    named = markets.filter(F.col("archive_path").isNotNull()).select("archive_path", "market_id").collect()
-    found = [archive for path, market in named if (archive := read_archive(spark, path, market)) is not None]
-    return reduce(DataFrame.unionByName, found, spark.createDataFrame([], TICKS))
+    named = markets.filter(F.col("archive_path").isNotNull()).select("market_id", "archive_path").collect()
+    return read_archives(spark, dict(map(tuple, named)))
 
 
 def _bootstrapped(spark, tables_dir):

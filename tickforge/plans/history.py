@@ -81,13 +81,15 @@ BAR_HISTORY_REJECTS_SQL = _TYPED_HISTORY_SQL + """
 SELECT market_id, source_file, line_no, reason FROM r WHERE reason IS NOT NULL
 """
 
-BAR_HISTORY_IMPORT_SQL = _TYPED_HISTORY_SQL + """
-, h AS (
-  SELECT market_id, period_type, period_date,
-         TRY_CAST(nullif(open, '') AS DECIMAL(18,2)) AS open, TRY_CAST(nullif(high, '') AS DECIMAL(18,2)) AS high,
-         TRY_CAST(nullif(low, '') AS DECIMAL(18,2)) AS low, TRY_CAST(nullif(close, '') AS DECIMAL(18,2)) AS close
-  FROM r WHERE reason IS NULL
-)
+HISTORY_BARS_SQL = _TYPED_HISTORY_SQL + """
+SELECT market_id, period_type, period_date,
+       TRY_CAST(nullif(open, '') AS DECIMAL(18,2)) AS open, TRY_CAST(nullif(high, '') AS DECIMAL(18,2)) AS high,
+       TRY_CAST(nullif(low, '') AS DECIMAL(18,2)) AS low, TRY_CAST(nullif(close, '') AS DECIMAL(18,2)) AS close
+FROM r WHERE reason IS NULL
+"""
+
+BAR_HISTORY_IMPORT_SQL = f"""
+WITH h AS ({HISTORY_BARS_SQL})
 SELECT market_id, period_type, period_date, open, high, low, close FROM stored_bars
 UNION ALL
 SELECT * FROM h WHERE NOT EXISTS (

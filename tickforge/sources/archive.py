@@ -1,13 +1,15 @@
 """Tick archives: historical (time_raw, price) files, one archive per market."""
 
 import warnings
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.sources.stores import read_parquet_or_none
-
 from tickforge.functions.numbers import price_from_double
+from tickforge.schemas import TICKS
+from tickforge.sources.files import data_files, listed_file, scanned_file
+from tickforge.sources.stores import read_parquet_or_none
 
 
 class ArchiveSchemaError(ValueError):
@@ -61,3 +63,30 @@ def read_archive(spark: SparkSession, path: str, market_id: str):
         warnings.warn(f"archive {path} not found; market {market_id} is not loaded", stacklevel=2)
         return None
     return conform_archive(df.withColumn("market_id", F.lit(market_id)))
+
+
+def read_archives(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The archives of many markets as one table of (market_id, time_raw, price).
+
+    ``paths`` maps a market to its file or folder.  Files whose columns have the same types are read
+    by one scan and mapped to their markets by path, so the plan does not grow with the markets.
+    Missing archives are skipped with a warning; one without time_raw or price is an error.
+    """
+    layouts: dict[tuple[str, str], list[tuple[str, str]]] = {}
+    for market, path in paths.items():
+        files = data_files(spark, path)
+        if not files:
+            warnings.warn(f"archive {path} not found; market {market} is not loaded", stacklevel=2)
+            continue
+        types = dict(spark.read.parquet(files[0]).dtypes)
+        missing = [c for c in REQUIRED if c not in types]
+        if missing:
+            raise ArchiveSchemaError(f"archive {path} lacks column(s): {', '.join(missing)}")
+        layouts.setdefault((types["time_raw"], types["price"]), []).extend((file, market) for file in files)
+    found = []
+    for (time_type, price_type), files in layouts.items():
+        schema = f"time_raw {time_type}, price {price_type}"
+        rows = spark.read.schema(schema).parquet(*[file for file, _ in files]).withColumn("file", scanned_file())
+        markets = spark.createDataFrame(files, "file string, market_id string").withColumn("file", listed_file("file"))
+        found.append(conform_archive(rows.join(markets, "file")))
+    return reduce(DataFrame.unionByName, found, spark.createDataFrame([], TICKS))
