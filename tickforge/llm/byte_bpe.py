@@ -31,13 +31,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
+from tickforge.llm.workers import released
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 LEAF_CHARS = 4096
 LEAF_TOKENS = 4096
 SEGMENT_CHARS = 512
 PIECE_BYTES = 48
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 BREAKS = " \n\t\r"
 _SEGMENTS = re.compile(r"(?<=\S)(?=[ \n\t\r])")
 _PIECES = regex.compile(SPLIT_PATTERN)
@@ -203,7 +205,7 @@ def encode(df: DataFrame, ranks: bytes, text: str = "text", ids: str = "token_id
             column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
             yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, ids])
 
-    return df.mapInArrow(run, StructType([*df.schema.fields, StructField(ids, ArrayType(IntegerType()))]))
+    return df.mapInArrow(released(run), StructType([*df.schema.fields, StructField(ids, ArrayType(IntegerType()))]))
 
 
 def decode(df: DataFrame, ranks: bytes, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
@@ -221,7 +223,7 @@ def decode(df: DataFrame, ranks: bytes, ids: str = "token_ids", decoded: str = "
             column = pa.array(map(bpe.decode, rows), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, decoded])
 
-    return df.mapInArrow(run, StructType([*df.schema.fields, StructField(decoded, BinaryType())]))
+    return df.mapInArrow(released(run), StructType([*df.schema.fields, StructField(decoded, BinaryType())]))
 
 
 def digests(encoded: DataFrame, ids: str = "token_ids", decoded: str = "decoded") -> list:

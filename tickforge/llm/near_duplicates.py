@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickforge.llm.names import free_names
+from tickforge.llm.workers import released
 from tickforge.sources.tables import materialize
 
 NGRAM_WORDS = 5
@@ -30,7 +31,7 @@ DEPTH = 8
 TARGET_RECALL = 0.998
 BLOCK_DOCUMENTS = 256
 FEATURES_AT_ONCE = 8192
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 _MULTIPLIERS = np.random.default_rng(11).integers(0, 1 << 31, TREES * DEPTH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -206,7 +207,7 @@ def _row_classes(df: DataFrame, row: str, text: str, threshold: float, target_re
                                              ["id", "digest", "prefixes"])
 
     documents = df.select(F.col(row).alias("id"), F.col(text).alias("text"))
-    signed = materialize(documents.mapInArrow(sign, "id bigint, digest binary, prefixes array<bigint>"), "signatures")
+    signed = materialize(documents.mapInArrow(released(sign), "id bigint, digest binary, prefixes array<bigint>"), "signatures")
     # Documents with the same n-grams have the same prefixes: their smallest number stands for all.
     nodes = signed.groupBy("digest").agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.min("prefixes").alias("prefixes"))
     nodes = materialize(nodes, "nodes")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickforge.llm.byte_bpe import encoder
+from tickforge.llm.workers import released
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 0
@@ -51,7 +52,7 @@ def cut_pieces(df: DataFrame, ranks: bytes, id_col: str = "doc_id", text: str =
             yield pa.RecordBatch.from_arrays(arrays, [id_col, "piece", "start", "length", "ids_crc32"])
 
     schema = f"`{id_col}` {kind}, piece int, start bigint, length bigint, ids_crc32 bigint"
-    return df.select(id_col, text).mapInArrow(run, schema)
+    return df.select(id_col, text).mapInArrow(released(run), schema)
 
 
 def place(lengths: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> tuple[np.ndarray, np.ndarray]:

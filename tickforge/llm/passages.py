@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickforge.llm.names import free_names
+from tickforge.llm.workers import released
 from tickforge.sources.tables import materialize
 
 MIN_WORDS = 8
@@ -144,7 +145,7 @@ def drop_repeated_passages(df: DataFrame, id_col: str = "doc_id", text: str = "t
             yield pa.RecordBatch.from_arrays([batch.column(0).take(which), batch.column(1).take(which), pa.array(found, pa.binary())], ["row", "id", "digest"])
 
     kind = df.schema[id_col].dataType.simpleString()
-    found = materialize(df.select(own_row, id_col, text).mapInArrow(hashed, f"row bigint, id {kind}, digest binary"), "units")
+    found = materialize(df.select(own_row, id_col, text).mapInArrow(released(hashed), f"row bigint, id {kind}, digest binary"), "units")
     firsts = found.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     shared = materialize(found.join(firsts.drop("n"), "digest").select("digest", "row", F.expr("id <=> first").alias("least")), "shared")
     keepers = shared.where("least").groupBy("digest").agg(F.min("row").alias("keeper"))
@@ -168,4 +169,4 @@ def drop_repeated_passages(df: DataFrame, id_col: str = "doc_id", text: str = "t
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], removed, kept])
 
     schema = StructType([*df.drop(own_row).schema.fields, *StructType.fromDDL(f"`{removed}` {SPANS}, `{kept}` {SPANS}").fields])
-    return joined.mapInArrow(cut, schema)
+    return joined.mapInArrow(released(cut), schema)

@@ -31,6 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickforge.llm.workers import released
 from tickforge.sources.tables import materialize
 
 DEPTH = 50
@@ -245,7 +246,7 @@ def ask(blocks: DataFrame, name: str, entries: Callable[[Block], Entries], bucke
                     pa.schema([("block", pa.int64()), ("bucket", pa.int64()), ("keys", pa.binary()), ("low", pa.binary()),
                                ("more", pa.binary())]))
 
-    sent = blocks.mapInArrow(send, "block long, bucket long, keys binary, low binary, more binary")
+    sent = blocks.mapInArrow(released(send), "block long, bucket long, keys binary, low binary, more binary")
     settled = sent.groupBy("bucket").applyInArrow(_settle, "block long, bucket long, n long, bits binary")
     answers = settled.groupBy("block").agg(F.collect_list(F.struct("bucket", "n", "bits")).alias(name))
     return blocks.join(answers, "block", "left")
@@ -261,7 +262,7 @@ def _each(df: DataFrame, step: Callable[[dict], list[dict]], schema: str) -> Dat
             for i in range(len(batch)):
                 yield pa.RecordBatch.from_pylist(step(batch.slice(i, 1).to_pylist()[0]), arrow)
 
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(released(run), schema)
 
 
 def merged(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -293,7 +294,7 @@ def to_blocks(df: DataFrame, id_col: str, text: str, block_bytes: int) -> DataFr
         if texts:
             yield packed()
 
-    return df.select(F.col(id_col).cast("long"), F.col(text)).mapInArrow(run, BLOCK)
+    return df.select(F.col(id_col).cast("long"), F.col(text)).mapInArrow(released(run), BLOCK)
 
 
 def cut_repeated_bytes(df: DataFrame, id_col: str = "doc_id", text: str = "text", depth: int = DEPTH,

@@ -30,13 +30,14 @@ from sentencepiece import SentencePieceProcessor
 
 from tickforge.llm.byte_bpe import encoder
 from tickforge.llm.names import free_names
+from tickforge.llm.workers import released
 from tickforge.sources.tables import materialize
 
 ALIGNED = ("a_ids", "b_ids", "a_ends", "b_ends")
 PIECE_STEPS = 1 << 16
-BLOCK_CHARS = 1 << 22
-BLOCK_LINKS = 1 << 21
-CACHED_WORDS = 200_000
+BLOCK_CHARS = 1 << 20
+BLOCK_LINKS = 1 << 20
+CACHED_WORDS = 100_000
 LONG_WORD = 10_000
 SPACE = "▁"
 
@@ -166,7 +167,7 @@ def align(df: DataFrame, ranks: bytes, pieces: bytes, text: str = "text") -> Dat
                 both = [(a.encode(f" {t}"), ids) if ids else (b"", b"") for t, ids in zip(texts, b.encode(texts))]
                 yield pa.RecordBatch.from_arrays([*part.columns, *_aligned(both, a_sizes, b_sizes)], [*part.schema.names, *ALIGNED])
 
-    return df.mapInArrow(run, StructType([*df.schema.fields, *[StructField(c, ArrayType(IntegerType())) for c in ALIGNED]]))
+    return df.mapInArrow(released(run), StructType([*df.schema.fields, *[StructField(c, ArrayType(IntegerType())) for c in ALIGNED]]))
 
 
 class GroupText:
@@ -217,7 +218,7 @@ def _numbered_links(aligned: DataFrame, digest: str, block: str, links: str, pai
 
     added = [StructField(digest, StringType()), StructField(block, LongType()), StructField(links, ArrayType(IntegerType())),
              StructField(pairs, ArrayType(LongType())), StructField(uses, ArrayType(LongType()))]
-    return aligned.mapInArrow(run, StructType([*kept, *added]))
+    return aligned.mapInArrow(released(run), StructType([*kept, *added]))
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
