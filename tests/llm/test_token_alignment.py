@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -72,7 +73,8 @@ def test_alignment_against_the_libraries(spark, monkeypatch):
     texts = TEXTS + ["".join(rng.choices(parts, k=rng.randint(1, 60))) for _ in range(300)]
     rows = [(i // 2, t, i) for i, t in enumerate(texts)]  # each id stands in two rows
     df = spark.createDataFrame(rows, "doc_id bigint, text string, block int").repartition(4)
-    aligned = token_alignment.align(df, model_bytes("byte_bpe_50k.tiktoken"), model_bytes("piece_bpe_32k.model"))
+    models = model_bytes("byte_bpe_50k.tiktoken"), model_bytes("piece_bpe_32k.model")
+    aligned = token_alignment.align(df, *models)
     plain = {i: plain_alignment(t, a, b) for i, t in enumerate(texts)}
     counts = Counter((left[-1], right[-1]) for _, _, groups in plain.values() for left, right in groups)
     highest = {}
@@ -85,18 +87,19 @@ def test_alignment_against_the_libraries(spark, monkeypatch):
         assert (r["a_ids"], r["b_ids"]) == (a_ids, b_ids), r["text"]
         ends = [(0, 0), *zip(r["a_ends"], r["b_ends"])]
         assert [(a_ids[i:j], b_ids[k:m]) for (i, k), (j, m) in zip(ends, ends[1:])] == groups
-    counted = token_alignment.count_links(aligned)
-    assert counted.columns == ["doc_id", "text", "block", "groups_sha256", "n_links", "n_best", "count_sum"]
+    counted = token_alignment.count_links(df.withColumn("n_a", F.lit("replaced")), *models)
+    assert counted.columns == ["doc_id", "block", *token_alignment.RESULTS]
     for r in counted.collect():
-        groups = plain[r["block"]][2]
+        a_ids, b_ids, groups = plain[r["block"]]
+        assert (r["n_a"], r["n_b"], r["n_groups"]) == (len(a_ids), len(b_ids), len(groups))
         written = ";".join(",".join(map(str, left)) + "|" + ",".join(map(str, right)) for left, right in groups)
         assert r["groups_sha256"] == (hashlib.sha256(written.encode()).hexdigest() if groups else "")
         links = [(left[-1], right[-1]) for left, right in groups]
         best = sum(counts[pair] == highest[pair[1]] for pair in links)
-        assert tuple(r)[4:] == (len(links), best, sum(counts[pair] for pair in links))
+        assert (r.n_links, r.n_best, r.count_sum) == (len(links), best, sum(counts[pair] for pair in links))
 
 
 def test_an_empty_table_gives_an_empty_result(spark):
     df = spark.createDataFrame([], "doc_id bigint, text string")
-    aligned = token_alignment.align(df, model_bytes("byte_bpe_50k.tiktoken"), model_bytes("piece_bpe_32k.model"))
-    assert token_alignment.count_links(aligned).count() == 0
+    found = token_alignment.count_links(df, model_bytes("byte_bpe_50k.tiktoken"), model_bytes("piece_bpe_32k.model"))
+    assert found.count() == 0

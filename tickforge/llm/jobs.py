@@ -100,11 +100,7 @@ def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How two public tokenizers cut every document, and how usual the links between their tokens are."""
     ranks = byte_bpe.read_ranks(byte_bpe.default_ranks())
     pieces = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    aligned = token_alignment.align(read_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks, pieces)
-    lists = token_alignment.ALIGNED
-    described = aligned.select(
-        "doc_id", *[F.size(ids).cast("long").alias(name) for ids, name in zip(lists, ("n_a", "n_b", "n_groups"))], *lists)
-    return token_alignment.count_links(described)
+    return token_alignment.count_links(read_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks, pieces)
 
 
 def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

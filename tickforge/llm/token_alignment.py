@@ -28,15 +28,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
-from tickforge.llm.byte_bpe import encoder
+from tickforge.llm.byte_bpe import ByteBPE
 from tickforge.llm.names import free_names
 from tickforge.llm.workers import released
 from tickforge.sources.tables import materialize
 
 ALIGNED = ("a_ids", "b_ids", "a_ends", "b_ends")
+RESULTS = ("n_a", "n_b", "n_groups", "groups_sha256", "n_links", "n_best", "count_sum")
 PIECE_STEPS = 1 << 16
 BLOCK_CHARS = 1 << 20
-BLOCK_LINKS = 1 << 20
 CACHED_WORDS = 100_000
 LONG_WORD = 10_000
 SPACE = "▁"
@@ -143,6 +143,18 @@ def _aligned(both: list[tuple[bytes, bytes]], a_sizes: np.ndarray, b_sizes: np.n
             _lists(in_a + 1 - np.repeat(edges[0][:-1], counts), groups), _lists(in_b + 1 - np.repeat(edges[1][:-1], counts), groups)]
 
 
+def _aligned_batches(batches: Iterator[pa.RecordBatch], ranks: bytes, pieces: bytes, text: str) -> Iterator[pa.RecordBatch]:
+    a, b = ByteBPE(ranks), PieceBPE(pieces)
+    a_sizes = np.zeros(max(a.tokens) + 1, np.int64)
+    a_sizes[list(a.tokens)] = list(map(len, a.tokens.values()))
+    b_sizes = np.array(list(map(len, b.tokens)), np.int64)
+    for batch in batches:
+        for part in slices(batch, pc.utf8_length(batch.column(text)).fill_null(0).to_pylist(), BLOCK_CHARS):
+            texts = part.column(text).to_pylist()
+            both = [(a.encode(f" {t}"), ids) if ids else (b"", b"") for t, ids in zip(texts, b.encode(texts))]
+            yield pa.RecordBatch.from_arrays([*part.columns, *_aligned(both, a_sizes, b_sizes)], [*part.schema.names, *ALIGNED])
+
+
 def align(df: DataFrame, ranks: bytes, pieces: bytes, text: str = "text") -> DataFrame:
     """Add ``a_ids, b_ids``, the ids of both tokenizers, and ``a_ends, b_ends``: how many tokens of each have passed
     when a group ends.
@@ -156,16 +168,7 @@ def align(df: DataFrame, ranks: bytes, pieces: bytes, text: str = "text") -> Dat
     df = df.drop(*ALIGNED)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = encoder(ranks), PieceBPE(pieces)
-        a_sizes = np.zeros(max(a.tokens) + 1, np.int64)
-        a_sizes[list(a.tokens)] = list(map(len, a.tokens.values()))
-        b_sizes = np.array(list(map(len, b.tokens)), np.int64)
-
-        for batch in batches:
-            for part in slices(batch, pc.utf8_length(batch.column(text)).fill_null(0).to_pylist(), BLOCK_CHARS):
-                texts = part.column(text).to_pylist()
-                both = [(a.encode(f" {t}"), ids) if ids else (b"", b"") for t, ids in zip(texts, b.encode(texts))]
-                yield pa.RecordBatch.from_arrays([*part.columns, *_aligned(both, a_sizes, b_sizes)], [*part.schema.names, *ALIGNED])
+        yield from _aligned_batches(batches, ranks, pieces, text)
 
     return df.mapInArrow(released(run), StructType([*df.schema.fields, *[StructField(c, ArrayType(IntegerType())) for c in ALIGNED]]))
 
@@ -194,45 +197,47 @@ class GroupText:
         return [hashlib.sha256(text[:-1]).hexdigest() if text else "" for text in texts]
 
 
-def _numbered_links(aligned: DataFrame, digest: str, block: str, links: str, pairs: str, uses: str) -> DataFrame:
+def _numbered_links(df: DataFrame, ranks: bytes, pieces: bytes, text: str, block: str, links: str, pairs: str,
+                    uses: str) -> DataFrame:
     """Each row's links as places in its block's list of distinct pairs, which the block's first row holds with
     the number of their links."""
-    kept = [f for f in aligned.schema.fields if f.name not in ALIGNED]
+    kept = [f for f in df.schema.fields if f.name != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, text = TaskContext.get().partitionId() << 33, GroupText()
-        for batch in batches:
-            for part in slices(batch, batch.column("a_ends").value_lengths().to_pylist(), BLOCK_LINKS):
-                (a, a_edges), (b, b_edges), (a_ends, edges), (b_ends, _) = (_flat(part.column(c)) for c in ALIGNED)
-                counts = np.diff(edges)
-                a_ends, b_ends = a_ends + np.repeat(a_edges[:-1], counts), b_ends + np.repeat(b_edges[:-1], counts)
-                last_a, last_b = a[a_ends - 1].astype(np.int64), b[b_ends - 1]
-                distinct, places, times = np.unique(last_a << 32 | last_b, return_inverse=True, return_counts=True)
-                first = np.concatenate([[0], np.full(len(part), len(distinct))])
-                groups = text.digests(a, b, a_ends, b_ends, edges)
-                yield pa.RecordBatch.from_arrays(
-                    [*[part.column(f.name) for f in kept], pa.array(groups, pa.string()), pa.array(np.full(len(part), number)), _lists(places, edges),
-                     _lists(distinct, first, pa.int64()), _lists(times, first, pa.int64())],
-                    [*[f.name for f in kept], digest, block, links, pairs, uses])
-                number += 1
-
-    added = [StructField(digest, StringType()), StructField(block, LongType()), StructField(links, ArrayType(IntegerType())),
-             StructField(pairs, ArrayType(LongType())), StructField(uses, ArrayType(LongType()))]
-    return aligned.mapInArrow(released(run), StructType([*kept, *added]))
-
-
-def count_links(aligned: DataFrame) -> DataFrame:
-    """Replace the lists that ``align`` adds by ``groups_sha256, n_links, n_best, count_sum``.
-
-    The first is the digest of the row's groups (see ``GroupText``).
-    The count of a pair of ids is the number of its links in all rows.  ``n_best`` counts the
-    links whose pair has the highest count of all pairs with the same B id (ties included), and
-    ``count_sum`` adds up the counts of the row's links.
+        number, written = TaskContext.get().partitionId() << 33, GroupText()
+        for part in _aligned_batches(batches, ranks, pieces, text):
+            (a, a_edges), (b, b_edges), (a_ends, edges), (b_ends, _) = (_flat(part.column(c)) for c in ALIGNED)
+            counts = np.diff(edges)
+            a_ends, b_ends = a_ends + np.repeat(a_edges[:-1], counts), b_ends + np.repeat(b_edges[:-1], counts)
+            last_a, last_b = a[a_ends - 1].astype(np.int64), b[b_ends - 1]
+            distinct, places, times = np.unique(last_a << 32 | last_b, return_inverse=True, return_counts=True)
+            first = np.concatenate([[0], np.full(len(part), len(distinct))])
+            digests = pa.array(written.digests(a, b, a_ends, b_ends, edges), pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [*[part.column(f.name) for f in kept], *map(pa.array, [np.diff(a_edges), np.diff(b_edges), counts]), digests,
+                 pa.array(np.full(len(part), number)), _lists(places, edges), _lists(distinct, first, pa.int64()),
+                 _lists(times, first, pa.int64())], [f.name for f in schema])
+            number += 1
+
+    counted = [StructField(c, LongType()) for c in ("n_a", "n_b", "n_groups")]
+    schema = StructType([*kept, *counted, StructField("groups_sha256", StringType()), StructField(block, LongType()),
+                         StructField(links, ArrayType(IntegerType())), StructField(pairs, ArrayType(LongType())),
+                         StructField(uses, ArrayType(LongType()))])
+    return df.mapInArrow(released(run), schema)
+
+
+def count_links(df: DataFrame, ranks: bytes, pieces: bytes, text: str = "text") -> DataFrame:
+    """Align all texts and replace them by ``n_a, n_b, n_groups, groups_sha256, n_links, n_best, count_sum``.
+
+    These are the numbers of A's and B's tokens and of groups, and the digest of the groups (see
+    ``GroupText``).  A link is the pair of tokens that end a group; its count is the number of such
+    links in all rows.  ``n_best`` counts the links whose pair has the highest count of all
+    pairs with the same B id (ties included), and ``count_sum`` adds up the counts of the row's links.
+    ``align`` tells which texts have no tokens; columns of the new names are replaced.
     """
-    aligned = aligned.drop("groups_sha256", "n_links", "n_best", "count_sum")
-    names = ["groups_sha256", *free_names(aligned, "block", "links", "pairs", "uses")]
-    numbered = materialize(_numbered_links(aligned, *names), "links")
-    _, block, links, pairs, uses = names
+    df = df.drop(*RESULTS)
+    block, links, pairs, uses = free_names(df, "block", "links", "pairs", "uses")
+    numbered = materialize(_numbered_links(df, ranks, pieces, text, block, links, pairs, uses), "links")
     in_blocks = numbered.where(F.size(pairs) > 0).select(
         F.col(block).alias("block"), F.posexplode(F.arrays_zip(F.col(pairs).alias("pair"), F.col(uses).alias("uses"))).alias("place", "of"))
     in_blocks = in_blocks.select("block", "place", "of.pair", "of.uses")
@@ -242,7 +247,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
     back = in_blocks.join(totals, "pair").select("block", "place", "count", "best")
     rows = numbered.drop(pairs, uses)
     kept = [f for f in rows.schema.fields if f.name not in (block, links)]
-    names = [*[f.name for f in kept], "n_links", "n_best", "count_sum"]
+    names = [*[f.name for f in kept], *RESULTS[-3:]]
 
     def run(rows: pa.Table, found: pa.Table) -> pa.Table:
         places = found.column("place").to_numpy()
