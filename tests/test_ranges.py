@@ -105,3 +105,17 @@ def test_ticks_per_request_counts_each_tick_once(spark):
     )
     got = {r["request_id"]: r["ticks"] for r in ticks_per_request(ticks_df(spark, EDGE_TICKS), reqs).collect()}
     assert got == {i: c[2] for i, c in enumerate(CASES)}
+
+
+def test_ranges_years_apart_do_not_read_the_years_between(spark, monkeypatch):
+    day = 86_400_000
+    starts = [k * 400 * day for k in range(9)]
+    ranges = spark.createDataFrame([(s + 5, s + day + 5) for s in starts] + [(starts[0], starts[0] + 20 * day)], "start_ms long, end_ms long")
+    times = sorted({s + d for s in starts for d in (0, 4, 5, day, day + 4, day + 5, 19 * day, 20 * day)})
+    kept = [t for t in times if any(s + 5 <= t < s + day + 5 for s in starts) or t < 20 * day]
+    for most in (64, 2):
+        monkeypatch.setattr(rg, "_MOST_SPANS", most)
+        spans = rg._spans(rg._bucketed(rg.merge_ranges(ranges)))
+        assert len(spans) == min(most, len(starts)) and spans[0][0] == 0 and spans[-1][1] == starts[-1] + day + 5
+        found = rg.filter_ranges(ticks_df(spark, [(t, "1") for t in times]), ranges)
+        assert sorted(r["time_raw"] for r in found.collect()) == kept

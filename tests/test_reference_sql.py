@@ -32,6 +32,7 @@ CASES = [
     ("bar_table_validation", bars.bar_table_validation, bars.BAR_TABLE_VALIDATION_SQL),
     ("price_conflicts", reconcile.price_conflicts, reconcile.PRICE_CONFLICTS_SQL),
     ("remote_local_reconcile", reconcile.remote_local_reconcile, reconcile.REMOTE_LOCAL_RECONCILE_SQL),
+    ("changed_day_reconcile", reconcile.changed_day_reconcile, reconcile.REMOTE_LOCAL_RECONCILE_SQL),
     ("migration_report", reconcile.migration_report, reconcile.MIGRATION_REPORT_SQL),
     ("tick_migration", reconcile.tick_migration, reconcile.TICK_MIGRATION_SQL),
     ("bar_history_import", history.bar_history_import, history.BAR_HISTORY_IMPORT_SQL),

@@ -7,6 +7,8 @@ Requests are expanded row by row with array functions, so no shuffle is needed
 and a bad request never fails the others.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +24,11 @@ START_AFTER_END = "start_after_end"
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 _RANGE_TEXT = r"(?s)^([^:]*):(.*)$"
 
-# Milliseconds per bucket of the range join.
+# Milliseconds per bucket of the range join; the gap that starts a new span for the scan, and how many spans it gets.
 _BUCKET_MS = 86_400_000
+_GAP_DAYS = 31
+_MOST_SPANS = 64
+
 
 def with_day_bounds(df: DataFrame, day_col: str = "day", tz: str = NEW_YORK) -> DataFrame:
     """Add ``start_ms``, ``end_ms`` (local midnights) and ``hours`` (23, 24 or 25)."""
@@ -146,20 +151,34 @@ def _bucketed(intervals: DataFrame) -> DataFrame:
     return intervals.select("start_ms", "end_ms", F.explode(F.sequence(lo_bucket, hi_bucket)).alias("bucket"))
 
 
+def _spans(bucketed: DataFrame) -> list[tuple[int, int]]:
+    """Start and end of each run of days without a gap of over a month, in order; neighbours are joined if there
+    are more than ``_MOST_SPANS``."""
+    days = bucketed.groupBy("bucket").agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"))
+    in_order = Window.orderBy("bucket")
+    apart = F.coalesce(F.col("bucket") - F.lag("bucket").over(in_order) > _GAP_DAYS, F.lit(True))
+    runs = days.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(in_order))
+    found = runs.groupBy("run").agg(F.min("start_ms"), F.max("end_ms")).orderBy("run").collect()
+    size = -(-len(found) // _MOST_SPANS) or 1
+    return [(found[k][1], max(r[2] for r in found[k : k + size])) for k in range(0, len(found), size)]
+
+
 def filter_ranges(ticks: DataFrame, ranges: DataFrame, time_col: str = "time_raw") -> DataFrame:
     """Ticks whose time lies in at least one half-open range ``[start_ms, end_ms)``,
     each tick once however many ranges overlap it.
 
     The ranges are merged into disjoint intervals, cut into UTC days and written as a
-    table, so that Spark knows its size when it plans the semi join.  The overall span
-    becomes literal bounds, which reach the scan of the ticks.
+    table, so that Spark knows its size when it plans the semi join.  Their spans, apart where
+    over a month lies between, become literal bounds, which reach the scan of the ticks: ranges
+    years apart do not read the years between.
     """
     t = F.col(time_col)
     wanted = materialize(_bucketed(merge_ranges(ranges)), "ranges")
-    span = wanted.agg(F.min("start_ms").alias("lo"), F.max("end_ms").alias("hi")).first()
-    if span["lo"] is None:
+    spans = _spans(wanted)
+    if not spans:
         return ticks.limit(0)
-    keyed = ticks.filter((t >= F.lit(span["lo"])) & (t < F.lit(span["hi"]))).withColumn(
+    within = reduce(Column.__or__, [(t >= F.lit(start)) & (t < F.lit(end)) for start, end in spans])
+    keyed = ticks.filter(within).withColumn(
         "_bucket", F.floor(t / F.lit(_BUCKET_MS)).cast("long"))
     inside = (keyed["_bucket"] == wanted["bucket"]) & (t >= wanted["start_ms"]) & (t < wanted["end_ms"])
     return keyed.join(wanted, inside, "left_semi").drop("_bucket")

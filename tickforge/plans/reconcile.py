@@ -53,6 +53,43 @@ def reconcile_days(remote: DataFrame, local: DataFrame, tz: str = NEW_YORK) -> D
     )
 
 
+def day_fingerprints(ticks: DataFrame, tz: str = NEW_YORK) -> DataFrame:
+    """``market_id, day, ticks, print``: the count of each market's day and a digest of its ticks in any order.
+
+    Two exclusive-or sums of 64-bit hashes; they combine before the shuffle, so only one row
+    for each market and day is sent.
+    """
+    hashes = [F.bit_xor(F.xxhash64(F.lit(salt), "time_raw", "price")) for salt in (1, 2)]
+    return ticks.groupBy("market_id", local_day("time_raw", tz).alias("day")).agg(
+        F.count("*").alias("ticks"), F.struct(*hashes).alias("print"))
+
+
+def reconcile_changed_days(remote: DataFrame, local: DataFrame, tz: str = NEW_YORK) -> DataFrame:
+    """The result of ``reconcile_days`` for stores that mostly agree: ticks are only joined for days whose
+    fingerprints differ.  Keys must be unique on each side."""
+    r, loc = (day_fingerprints(t, tz).toDF("market_id", "day", f"{side}_ticks", f"{side}_print")
+              for t, side in ((remote, "remote"), (local, "local")))
+    days = materialize(r.join(loc, ["market_id", "day"], "full"), "fingerprints")
+    differs = F.coalesce(F.col("remote_print") != F.col("local_print"), F.lit(False))
+    changed = days.filter(differs).select("market_id", "day")
+
+    def of_changed_days(ticks: DataFrame) -> DataFrame:
+        return ticks.withColumn("day", local_day("time_raw", tz)).join(changed, ["market_id", "day"], "left_semi")
+
+    none = F.lit(0).cast("long")
+    on_remote, on_local = F.coalesce("remote_ticks", none), F.coalesce("local_ticks", none)
+    settled = days.filter(~differs).select(
+        "market_id", "day", on_remote.alias("remote_ticks"), on_local.alias("local_ticks"),
+        F.when(F.col("local_ticks").isNull(), on_remote).otherwise(none).alias("missing_local"),
+        F.when(F.col("remote_ticks").isNull(), on_local).otherwise(none).alias("extra_local"), none.alias("price_conflicts"))
+    return settled.unionByName(reconcile_days(of_changed_days(remote), of_changed_days(local), tz))
+
+
+def changed_day_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both stores compared per market and day, joining only the days that differ."""
+    return reconcile_changed_days(*_stores(spark, tables_dir))
+
+
 def remote_local_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remote and local stores compared per market and New York day."""
     return reconcile_days(*_stores(spark, tables_dir))
