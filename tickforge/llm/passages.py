@@ -1,9 +1,10 @@
-"""Substring deduplication by hashed lines and sentences.
+"""Substring deduplication by hashed lines and sentences that add up to passages.
 
 Lines, the sentences inside them, and runs of short ones are normalised (case and white
 space) and hashed.
-The earliest document that holds a unit keeps it; all others lose it.  What remains and
-what went are both reported by their offsets in the original text.
+The earliest document that holds a unit keeps it.  All others lose it where it and its
+repeated neighbours add up to a passage; a sentence that two texts merely share stays.
+What remains and what went are both reported by their offsets in the original text.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from tickforge.llm.workers import released
 from tickforge.sources.tables import materialize
 
 MIN_WORDS = 8
+# Repeated units in a row go if they have so many words together.  A copy of 50 words may begin
+# and end inside sentences, whose digests then differ, so fewer words must do.
+MIN_PASSAGE = 20
 _LINE = re.compile(r"[^\n]+")
 _SENTENCE = re.compile(r"[^.!?。！？\n]+[.!?。！？]*")
 _WORD = re.compile(r"\S+")
@@ -97,8 +101,8 @@ def units(text: str, min_words: int = MIN_WORDS) -> Iterator[tuple[int, int, byt
     return iter(sorted(found, key=lambda unit: (unit[0], -unit[1])))
 
 
-def repeated_spans(text: str, later: set[bytes], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
-    """Spans of units that an earlier document or an earlier part of this text holds."""
+def repeated_spans(text: str, later: set[bytes], min_words: int = MIN_WORDS, min_passage: int = MIN_PASSAGE) -> list[tuple[int, int]]:
+    """Passages of units that an earlier document or an earlier part of this text holds."""
     spans: list[tuple[int, int]] = []
     ends: dict[bytes, int] = {}  # where the first unit of each digest ends
     covered = 0
@@ -108,13 +112,13 @@ def repeated_spans(text: str, later: set[bytes], min_words: int = MIN_WORDS) ->
         if digest in later or ends.get(digest, len(text) + 1) <= start:
             if text[end : end + 1] == "\n" and (start == 0 or text[start - 1] == "\n" or start < covered):
                 end += 1  # whole lines go with their line break
-            if spans and start <= covered:
+            if spans and not text[covered:start].strip():
                 spans[-1] = (spans[-1][0], end)
             else:
                 spans.append((start, end))
             covered = end
         ends.setdefault(digest, end)
-    return spans
+    return [(a, b) for a, b in spans if _size(text[a:b].split()) >= min_passage]
 
 
 def kept_spans(length: int, removed: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -123,12 +127,12 @@ def kept_spans(length: int, removed: list[tuple[int, int]]) -> list[tuple[int, i
 
 
 def drop_repeated_passages(df: DataFrame, id_col: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS,
-                           removed: str = "removed", kept: str = "kept") -> DataFrame:
-    """Return all rows and columns, with repeated units cut out of ``text``.
+                           min_passage: int = MIN_PASSAGE, removed: str = "removed", kept: str = "kept") -> DataFrame:
+    """Return all rows and columns, with repeated passages cut out of ``text``.
 
     ``removed`` and ``kept`` hold the spans of the original text (in characters).  Documents
     rank by id, a null id last; of rows that repeat an id, one keeps what they share.
-    Less than ``min_words`` words in a row always stay.  A null text stays null with no spans.
+    Less than ``min_passage`` repeated words in a row always stay.  A null text stays null with no spans.
     """
     df = df.drop(removed, kept)
     own_row, of_row, own_later = free_names(df, "row", "later_row", "later")
@@ -159,7 +163,7 @@ def drop_repeated_passages(df: DataFrame, id_col: str = "doc_id", text: str = "t
         for batch in batches:
             texts, gone, stay = [], [], []
             for t, later in zip(batch.column(position).to_pylist(), batch.column(batch.num_columns - 1).to_pylist()):
-                gone.append(repeated_spans(t or "", set(later or ()), min_words))
+                gone.append(repeated_spans(t or "", set(later or ()), min_words, min_passage))
                 stay.append(kept_spans(len(t or ""), gone[-1]))
                 texts.append(t if t is None or not gone[-1] else "".join(t[a:b] for a, b in stay[-1]))
             columns = batch.columns[:-1]
