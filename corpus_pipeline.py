@@ -41,7 +41,7 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines and sentences that an earlier document holds."""
+    """Cut passages that an earlier document holds."""
     removed, kept = free_names(docs, "removed_spans", "kept_spans")
     cut = passages.drop_repeated_passages(docs, removed=removed, kept=kept)
     return _changed(cut, F.size(removed) > 0, docs.columns)
