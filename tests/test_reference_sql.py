@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from tickforge.plans import archive, bars, deployment, history, reconcile, sync, ticks
+from tickforge.plans import archive, bars, deployment, history, reconcile, resume, series, sync, ticks
 
 TABLES = ["markets", "archive_ticks", "remote_ticks", "local_ticks", "stored_bars", "bar_history", "day_requests"]
 
@@ -47,6 +47,11 @@ CASES = [
     ("sync_report", sync.sync_report, sync.SYNC_REPORT_SQL),
     ("sync_touched_days", sync.sync_touched_days, sync.SYNC_TOUCHED_DAYS_SQL),
     ("sync_then_refresh", sync.sync_then_refresh, sync.SYNC_THEN_REFRESH_SQL),
+    ("hourly_price_series", series.hourly_price_series, series.HOURLY_PRICE_SERIES_SQL),
+    ("chart_history", series.chart_history, series.CHART_HISTORY_SQL),
+    ("outage_repair", series.outage_repair, series.OUTAGE_REPAIR_SQL),
+    ("archive_release", series.archive_release, series.ARCHIVE_RELEASE_SQL),
+    ("resumed_days", lambda spark, folder: resume.resumable_day_sync(spark, folder).drop("finished_in"), resume.SYNCED_DAYS_SQL),
 ]
 
 

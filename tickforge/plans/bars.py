@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickforge.functions.clock import day_start_ms, local_day, month_start, week_start
 from tickforge.operators.bars import ohlc
 from tickforge.operators.merge import upsert_bars
+from tickforge.operators.volatility import volatility
 from tickforge.settings import BAR_KEY, DAILY, MONTHLY, NEW_YORK, PERIOD_TYPES, STANDARD_REFRESH, WEEKLY
 from tickforge.sources.stores import BarStore, TickStore, months_of
 from tickforge.sources.tables import materialize, read_table, work_path
@@ -61,27 +62,43 @@ def _period_end(tz: str):
     return day_start_ms(after, tz)
 
 
+def ticks_of_periods(ticks: DataFrame, periods: DataFrame, tz: str = NEW_YORK) -> DataFrame:
+    """The ticks of all months that the given periods of their market touch."""
+    last_day = F.when(F.col("period_type") == WEEKLY, F.date_add("period_date", 6)).otherwise(F.col("period_date"))
+    months = periods.select(
+        "market_id", F.explode(F.array(month_start("period_date"), month_start(last_day))).alias("month")).distinct()
+    keyed = ticks.withColumn("month", month_start(local_day("time_raw", tz)))
+    return keyed.join(months, ["market_id", "month"], "left_semi").drop("month")
+
+
 def refresh_periods(ticks: DataFrame, stored: DataFrame, periods: DataFrame, tz: str = NEW_YORK) -> DataFrame:
     """Incremental refresh: recompute only the given periods from all their ticks
     and upsert them; every other stored bar stays exactly as it is.
 
     Ticks are first limited to the touched months of their market, by a semi join.
     """
-    periods = periods.select("market_id", "period_type", "period_date").distinct()
-    last_day = F.when(F.col("period_type") == WEEKLY, F.date_add("period_date", 6)).otherwise(F.col("period_date"))
-    months = periods.select(
-        "market_id", F.explode(F.array(month_start("period_date"), month_start(last_day))).alias("month")).distinct()
-    keyed = ticks.withColumn("month", month_start(local_day("time_raw", tz)))
-    fresh = ohlc(keyed.join(months, ["market_id", "month"], "left_semi").drop("month"), PERIOD_TYPES, tz)
-    return upsert_bars(stored, fresh.join(periods, ["market_id", "period_type", "period_date"], "left_semi"))
+    periods = periods.select(*BAR_KEY).distinct()
+    fresh = ohlc(ticks_of_periods(ticks, periods, tz), PERIOD_TYPES, tz)
+    return upsert_bars(stored, fresh.join(periods, list(BAR_KEY), "left_semi"))
+
+
+def refresh_volatility(ticks: DataFrame, stored: DataFrame, periods: DataFrame, tz: str = NEW_YORK) -> DataFrame:
+    """The table of average prices and volatilities with the given periods computed anew from all their ticks."""
+    periods = periods.select(*BAR_KEY).distinct()
+    fresh = volatility(ticks_of_periods(ticks, periods, tz), tz).join(periods, list(BAR_KEY), "left_semi")
+    return stored.join(periods, list(BAR_KEY), "left_anti").unionByName(fresh)
+
+
+# What the live job can keep up to date, by name.  Each takes (ticks, stored table, touched periods, zone).
+PERIOD_AGGREGATIONS = {STANDARD_REFRESH: refresh_periods, "volatility": refresh_volatility}
 
 
-def refresh_touched(ticks: TickStore, bars: BarStore, periods: DataFrame, tz: str = NEW_YORK) -> int:
-    """Refresh the bars of the given periods as one new snapshot, reading only the
-    months of the tick store that these periods lie in."""
+def refresh_touched(ticks: TickStore, bars: BarStore, periods: DataFrame, tz: str = NEW_YORK, refresh=refresh_periods) -> int:
+    """Refresh the given periods as one new snapshot of the bars (or of what ``refresh`` computes),
+    reading only the months of the tick store that these periods lie in."""
     periods = materialize(periods, "periods")
     bounds = periods.select(F.explode(F.array(day_start_ms("period_date", tz), _period_end(tz) - 1)).alias("time_raw"))
-    return bars.replace(refresh_periods(ticks.read(months_of(bounds)), bars.read(), periods, tz))
+    return bars.replace(refresh(ticks.read(months_of(bounds)), bars.read(), periods, tz))
 
 
 def _ohlc_job(spark, tables_dir, period_type):

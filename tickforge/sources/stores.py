@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickforge.functions.clock import utc_clock
-from tickforge.schemas import BAR_COLUMNS, BARS, TICK_COLUMNS, TICKS
+from tickforge.schemas import BARS, TICK_COLUMNS, TICKS
 
 
 def read_parquet_or_none(spark: SparkSession, path: str, schema=None):
@@ -209,12 +209,16 @@ class TickStore:
 
 
 class BarStore:
-    """A bar table kept as whole snapshots; ``initial`` is the state before any write."""
+    """A bar table kept as whole snapshots; ``initial`` is the state before any write.
 
-    def __init__(self, spark: SparkSession, path: str, initial: DataFrame = None):
+    Another ``schema`` with the key of bars keeps other statistics of the same periods.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, initial: DataFrame = None, schema: T.StructType | str = BARS):
         self.spark = spark
         self.path = path.rstrip("/")
         self.initial = initial
+        self.empty = spark.createDataFrame([], schema)
         self.commits = Commits(spark, self.path, f"{self.path}/version=")
 
     def latest_version(self):
@@ -224,9 +228,9 @@ class BarStore:
         version = self.latest_version()
         if version is None:
             if self.initial is not None:
-                return self.initial.select(*BAR_COLUMNS)
-            return self.spark.createDataFrame([], BARS)
-        return self.spark.read.parquet(f"{self.path}/version={version}").select(*BAR_COLUMNS)
+                return self.initial.select(*self.empty.columns)
+            return self.empty
+        return self.spark.read.parquet(f"{self.path}/version={version}").select(*self.empty.columns)
 
     def replace(self, bars: DataFrame) -> int:
         """Write ``bars`` as the next snapshot and return its version number.
@@ -236,7 +240,7 @@ class BarStore:
         """
         version = (self.latest_version() or 0) + 1
         (
-            bars.select(*BAR_COLUMNS)
+            bars.select(*self.empty.columns)
             .sortWithinPartitions("market_id", "period_type", "period_date")
             .write.mode("overwrite")
             .parquet(f"{self.path}/version={version}")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tickforge.operators import messages as msg
 from tickforge.operators.merge import insert_if_absent
 from tickforge.plans.bars import (
+    PERIOD_AGGREGATIONS,
     aggregated_markets,
     named_aggregations,
     only_markets,
@@ -31,7 +32,7 @@ from tickforge.plans.bars import (
     touched_periods,
 )
 from tickforge.schemas import FEED_MESSAGES, REJECTS
-from tickforge.settings import BAD_JSON, BAD_PRICE, BAD_TIME
+from tickforge.settings import BAD_JSON, BAD_PRICE, BAD_TIME, STANDARD_REFRESH
 from tickforge.sources.stores import GRACE_SECONDS, BarStore, TickStore, read_parquet_or_none, tick_month
 
 
@@ -55,6 +56,7 @@ class LiveIngest:
     refresh recomputes the touched periods and upserts them.  With ``by_setting`` it
     runs the aggregation that each market's settings name over all its ticks instead;
     ``aggregations`` adds functions by name, and an unknown name is an error at once.
+    ``keep`` names what ``bars`` holds, one of ``PERIOD_AGGREGATIONS``: bars, or other statistics of the same periods.
     Every ``upkeep_every`` micro-batches (None: never) the small files of both stores are merged
     and superseded bar snapshots removed, after ``grace`` seconds for running readers.
     """
@@ -62,7 +64,7 @@ class LiveIngest:
     def __init__(self, spark: SparkSession, ticks: TickStore, quarantine_path: str, markets: DataFrame = None,
                  bars: BarStore = None, refresh_every: float = 60.0, pending_path: str = None,
                  route: bool = False, by_setting: bool = False, aggregations: dict = None,
-                 upkeep_every: int = None, grace: float = GRACE_SECONDS):
+                 upkeep_every: int = None, grace: float = GRACE_SECONDS, keep: str = STANDARD_REFRESH):
         self.spark = spark
         self.ticks = ticks
         self.quarantine_path = quarantine_path.rstrip("/")
@@ -75,6 +77,7 @@ class LiveIngest:
         self.aggregations = aggregations
         self.upkeep_every = upkeep_every
         self.grace = grace
+        self.keep = PERIOD_AGGREGATIONS[keep]
         self._last_refresh = None
         self._refreshed_through = None
         self._record = None
@@ -133,7 +136,8 @@ class LiveIngest:
             self.bars.replace(refresh_by_settings(self.ticks.read(), self.bars.read(), self.markets, self.aggregations))
         elif pending is not None:
             pending = pending.filter(F.col("record") > F.lit(self._refreshed_through))
-            refresh_touched(self.ticks, self.bars, pending.select("market_id", "period_type", "period_date").distinct())
+            periods = pending.select("market_id", "period_type", "period_date").distinct()
+            refresh_touched(self.ticks, self.bars, periods, refresh=self.keep)
         self._last_refresh = time.monotonic()
         self.spark.createDataFrame([(self._record,)], "record long").write.mode("append").parquet(self._refreshed_path)
         self._refreshed_through = self._record
