@@ -67,3 +67,19 @@ def test_mixing_learns_which_predictor_to_trust():
     seen = np.stack([np.stack([noise[0], noise[1]], axis=1), np.stack([good[0], good[1]], axis=1)])
     chance = mixer.refine().log_chance(*lm.Odds(seen).find([np.arange(20000)] * 2), bit)
     assert np.exp(chance).mean() > 0.97
+
+
+def test_spelling_is_learned_from_every_word(spark):
+    words = [b"%x" % (7 * n) for n in range(21_000)]
+    model = lm.fit_spelling(spark.createDataFrame([(bytearray(w),) for w in words], "word binary"))
+    assert model.mixer.used.sum() == 8 * sum(len(w) + 1 for w in words)
+    assert np.isfinite(model.log10(words[:50], np.zeros(50, int))).all()
+
+
+def test_tables_to_learn_from_leave_out_one_bit():
+    counts = np.random.default_rng(2).integers(1, 400, (3, 50, 2))
+    slots, bit = np.arange(50), np.arange(50) % 2
+    inputs, gate = lm.Odds.to_learn_from(counts).find([2 * slots + bit] * 3)
+    counts[:, slots, bit] -= 1
+    expected, expected_gate = lm.Odds(counts).find([slots] * 3)
+    assert (np.stack(inputs) == np.stack(expected)).all() and (gate == expected_gate).all()

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickforge.llm.workers import released
+from tickforge.llm.workers import released, small_batches
 from tickforge.sources.tables import materialize
 
 ORDERS = 5
@@ -34,8 +34,6 @@ CHUNKS = 64
 BINS = 33
 LEVELS = 6
 GATES = LEVELS * LEVELS
-# Distinct words that set the few hundred weights for spelling; all counts cover every training text.
-TUNING_WORDS = 20_000
 # The commonest words are in the tree, all others are spelled, each once, and found by a join.
 TREE_WORDS = 100_000
 COUNTED_WORDS = 200_000
@@ -46,19 +44,13 @@ VERY_COMMON = 255
 TREE_SLOT_BITS = 20
 TREE_CHUNKS = 64
 SLICE_TOKENS = 1 << 14
+SLICE_WORDS = 1 << 10
 BLOCK_BYTES = 1 << 20
 OTHER, END = b" ", b"\n"  # no word has white space
 START_BYTES = 2
 _SPACE = re.compile(rb"[ \t-\r]")
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices, so that few texts at a time exist as Python objects."""
-    for batch in batches:
-        for start in range(0, len(batch), rows):
-            yield batch.slice(start, rows)
-
-
 def words_of(text: str | None) -> list[bytes]:
     """Runs of bytes other than white space (0x20, 0x09 to 0x0D), with A-Z in lower case."""
     return (text or "").encode().lower().split()
@@ -80,13 +72,26 @@ def level(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _LEVEL.take((zeros + ones).astype(np.int64), mode="clip")
 
 
+def without_one(counts: np.ndarray) -> np.ndarray:
+    """For each slot's zeros and ones, two rows: the same less a zero, and the same less a one."""
+    rest = np.repeat(counts, 2, axis=0)
+    rest[::2, 0] -= 1
+    rest[1::2, 1] -= 1
+    return np.maximum(rest, 0, out=rest)
+
+
 class Odds:
     """Tables of counts for scoring: each slot's log-odds in steps of 1/256 and, in the lowest three bits, its level."""
 
-    def __init__(self, counts: np.ndarray):
+    def __init__(self, counts: Iterable[np.ndarray]):
         self.cells = np.stack([
             (np.rint(np.clip(log_odds(*table.T), -15, 15) * 256).astype(np.int16) << 3) + level(*table.T) for table in counts])
 
+    @classmethod
+    def to_learn_from(cls, counts: np.ndarray) -> Odds:
+        """Tables for bits that ``counts`` hold: cell ``2 * slot + bit`` leaves out one such bit."""
+        return cls(map(without_one, counts))
+
     def find(self, slots: list[np.ndarray] | np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """Log-odds by table, and gate."""
         found = [cells.take(slot) for cells, slot in zip(self.cells, slots)]
@@ -111,8 +116,11 @@ class Mixer:
         return np.clip(sum(x * own.take(gate, mode="clip") for x, own in zip(inputs, weights)), -14, 14)
 
     def learn(self, zeros: np.ndarray, ones: np.ndarray, bit: np.ndarray) -> None:
-        """An online Newton step: the bits are predicted, then learned.  The counts must not hold these bits."""
-        inputs, gate = log_odds(zeros, ones), level(zeros[-2], ones[-2]).astype(np.int64) * LEVELS + level(zeros[-1], ones[-1])
+        """A step from counts, which must not hold these bits."""
+        self.step(log_odds(zeros, ones), level(zeros[-2], ones[-2]).astype(np.int64) * LEVELS + level(zeros[-1], ones[-1]), bit)
+
+    def step(self, inputs: list[np.ndarray] | np.ndarray, gate: np.ndarray, bit: np.ndarray) -> None:
+        """An online Newton step: the bits are predicted, then learned."""
         mixed = self.mix(inputs, gate)
         chance = 1 / (1 + np.exp(-mixed))
         error = bit.astype(np.float32) - chance
@@ -133,6 +141,23 @@ class Mixer:
         """How many bits each gate has learned from."""
         return self.turned_out[0].reshape(GATES, BINS).sum(axis=1)
 
+    def sums(self) -> pa.RecordBatch:
+        """One row for each gate (its use, and its weights times that) and each bin (how chances turned out)."""
+        used = self.used[:, None]
+        values = [*np.column_stack([used, self.weights * used]).tolist(), *self.turned_out.T.tolist()]
+        return pa.RecordBatch.from_arrays([pa.array(range(len(values)), pa.int32()), pa.array(values, pa.list_(pa.float64()))], ["cell", "sums"])
+
+    @classmethod
+    def combined(cls, learned: DataFrame, predictors: int) -> Mixer:
+        """One mixer from the ``sums`` of several; each counts by how often it used a gate."""
+        mixer = cls(predictors)
+        for cell, total, *rest in learned.groupBy("cell").agg(*(F.sum(F.get("sums", F.lit(k))) for k in range(predictors + 1))).collect():
+            if cell >= GATES:
+                mixer.turned_out[:, cell - GATES] = total, *rest[:2]
+            elif total:
+                mixer.weights[cell] = np.array(rest) / total
+        return mixer.refine()
+
     def refine(self) -> Mixer:
         """Shift the log-odds of each bin by how its chances turned out."""
         total, hits, expected = self.turned_out
@@ -187,17 +212,6 @@ class SpellingModel:
     odds: Odds
     mixer: Mixer
 
-    @classmethod
-    def fit(cls, counts: np.ndarray, words: list[bytes]) -> SpellingModel:
-        """``counts`` hold each of the words once."""
-        seen, mixer = counts.reshape(ORDERS, -1, 2), Mixer(ORDERS)
-        for start in range(0, len(words), 256):
-            data, hashes, _, _ = _contexts(words[start : start + 256])
-            for _, node, value in _bits(data):
-                found = np.stack([seen[order][_slots(h, node)] for order, h in enumerate(hashes)])
-                mixer.learn(np.maximum(found[:, :, 0] - (value == 0), 0), np.maximum(found[:, :, 1] - (value == 1), 0), value)
-        return cls(Odds(seen), mixer.refine())
-
     def log10(self, words: list[bytes], given: np.ndarray) -> np.ndarray:
         """The log10 chance that each word goes on and ends so, after as many ``given`` bytes."""
         data, hashes, place, word = _contexts(words)
@@ -208,6 +222,14 @@ class SpellingModel:
         return total / np.log(10)
 
 
+def learn_words(mixer: Mixer, odds: Odds, words: list[bytes]) -> None:
+    """Learn weights from words that the counts behind ``odds`` hold once each."""
+    for start in range(0, len(words), SLICE_WORDS):
+        data, hashes, _, _ = _contexts(words[start : start + SLICE_WORDS])
+        for _, node, value in _bits(data):
+            mixer.step(*odds.find([2 * _slots(h, node) + value for h in hashes]), value)
+
+
 def word_blocks(text: str | None) -> Iterator[list[bytes]]:
     """The words of a text in lists of about ``BLOCK_BYTES``, so that a very long text takes little memory."""
     data, start = (text or "").encode(), 0
@@ -276,11 +298,8 @@ class WordTree:
             salt, slots = split.astype(np.uint32) * np.uint32(0x9E3779B1), np.empty((CONTEXTS, len(token)), np.int64)
             for own_hash, slot in zip(hashes[:, start : start + tokens], slots):
                 mixed = np.repeat(own_hash, length)
-                mixed += salt
-                mixed ^= mixed >> np.uint32(16)
+                mixed ^= salt
                 mixed *= np.uint32(0x85EBCA6B)
-                mixed ^= mixed >> np.uint32(13)
-                mixed *= np.uint32(0xC2B2AE35)
                 slot[:] = mixed >> np.uint32(32 - TREE_SLOT_BITS)
             yield token, split, self.right.take(at), slots
 
@@ -302,17 +321,12 @@ class TreeModel:
         return total / np.log(10)
 
 
-def learn_texts(mixer: Mixer, tree: WordTree, seen: np.ndarray, words: np.ndarray) -> None:
-    """Learn weights from texts that the counts ``seen`` hold; each decision leaves itself out."""
-    pairs = [x.view(np.int64)[:, 0] for x in (tree.seen.astype(np.int32), *seen)]  # both counts of a slot in one number
+def learn_texts(mixer: Mixer, tree: WordTree, odds: Odds, words: np.ndarray) -> None:
+    """Learn weights from texts that the counts behind ``odds`` hold; each decision leaves itself out."""
+    splits = log_odds(*without_one(tree.seen).T)
     for _, split, right, slots in tree.slices(words, SLICE_TOKENS // 4):
-        found = np.empty((2, len(pairs), len(split)), np.float32)
-        for k, (pair, slot) in enumerate(zip(pairs, (split, *slots))):
-            both = pair.take(slot).view(np.int32)
-            found[0, k], found[1, k] = both[::2], both[1::2]
-        found[0] -= right == 0
-        found[1] -= right == 1
-        mixer.learn(*np.maximum(found, 0, out=found), right)
+        inputs, gate = odds.find(2 * slots + right)
+        mixer.step([splits[2 * split + right], *inputs], gate, right)
 
 
 def _numbered(texts: list[str | None], tree: WordTree, outside: list[Counter] | None = None) -> np.ndarray:
@@ -366,26 +380,18 @@ def fit_tree(train: DataFrame, tree: WordTree) -> TreeModel:
     for row in train.select("text").mapInArrow(released(count), schema).repartition(TREE_CHUNKS, "chunk").mapInArrow(released(add), schema).toLocalIterator():
         seen[row["chunk"]] = np.frombuffer(row["counts"], np.int32)
     seen = seen.reshape(CONTEXTS, -1, 2)
-    shared, mixer = context.broadcast(seen), Mixer(CONTEXTS + 1)
+    shared = context.broadcast(Odds.to_learn_from(seen))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for each gate (its use, and its weights times that) and each bin (how chances turned out)."""
         own = Mixer(CONTEXTS + 1)
         for batch in small_batches(batches):
             learn_texts(own, shared_tree.value, shared.value, _numbered(batch.column(0).to_pylist(), shared_tree.value))
-        used = own.used[:, None]
-        values = [*np.column_stack([used, own.weights * used]).tolist(), *own.turned_out.T.tolist()]
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(values)), pa.int32()), pa.array(values, pa.list_(pa.float64()))], ["cell", "sums"])
-
-    learned = train.select("text").mapInArrow(released(learn), "cell int, sums array<double>")
-    for cell, total, *rest in learned.groupBy("cell").agg(*(F.sum(F.get("sums", F.lit(k))) for k in range(CONTEXTS + 2))).collect():
-        if cell >= GATES:
-            mixer.turned_out[:, cell - GATES] = total, *rest[:2]
-        elif total:
-            mixer.weights[cell] = np.array(rest) / total
+        yield own.sums()
+
+    mixer = Mixer.combined(train.select("text").mapInArrow(released(learn), "cell int, sums array<double>"), CONTEXTS + 1)
     shared.unpersist()
     shared_tree.unpersist()
-    return TreeModel(tree, Odds(seen), mixer.refine())
+    return TreeModel(tree, Odds(seen), mixer)
 
 
 def _word_counts(df: DataFrame) -> DataFrame:
@@ -437,6 +443,22 @@ def _bit_counts(words: DataFrame) -> np.ndarray:
     return total.reshape(ORDERS, -1)
 
 
+def fit_spelling(words: DataFrame) -> SpellingModel:
+    """Count the bits of all ``words``, each given once, then learn weights and refinement from all of them."""
+    seen = _bit_counts(words).reshape(ORDERS, -1, 2)
+    shared = words.sparkSession.sparkContext.broadcast(Odds.to_learn_from(seen))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Mixer(ORDERS)
+        for batch in small_batches(batches, 4096):
+            learn_words(own, shared.value, batch.column(0).to_pylist())
+        yield own.sums()
+
+    mixer = Mixer.combined(words.select("word").mapInArrow(released(learn), "cell int, sums array<double>"), ORDERS)
+    shared.unpersist()
+    return SpellingModel(Odds(seen), mixer)
+
+
 def score_texts(df: DataFrame, held_out: Column, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``id_col, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte``.
 
@@ -470,8 +492,7 @@ def score_texts(df: DataFrame, held_out: Column, id_col: str = "doc_id", text: s
     tree = WordTree([*own, *top.column("word").to_pylist()], np.concatenate([list(own.values()), counts]).astype(np.int64))
     model = spark.sparkContext.broadcast(fit_tree(train, tree))
 
-    tuning = known.orderBy(F.xxhash64("word")).limit(TUNING_WORDS).select("word").toArrow()
-    spelling = spark.sparkContext.broadcast(SpellingModel.fit(_bit_counts(known), tuning.column(0).to_pylist()))
+    spelling = spark.sparkContext.broadcast(fit_spelling(known))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 4096):
