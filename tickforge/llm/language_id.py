@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickforge.llm.workers import released
+
 BUCKETS = 4096
 # Labelled rows that the classifiers are fitted on at most, shared evenly by the languages.
 SAMPLE_ROWS = 4096
@@ -41,7 +43,7 @@ def with_letters(df: DataFrame, text: str = "text") -> DataFrame:
         for batch in batches:
             yield batch.filter(pa.array([bool(t and _LETTER.search(t)) for t in batch.column(position).to_pylist()], pa.bool_()))
 
-    return df.mapInArrow(run, df.schema)
+    return df.mapInArrow(released(run), df.schema)
 
 
 def codewords(languages: int, seed: int = 7) -> np.ndarray:
@@ -117,7 +119,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text: str = "text", lang:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["lang", "features"])
 
     drawn = rows.join(F.broadcast(limits), "lang").where("draw <= last").select("lang", "text")
-    sample = drawn.mapInArrow(featurise, "lang string, features binary").limit(2 * sample_rows).toArrow()
+    sample = drawn.mapInArrow(released(featurise), "lang string, features binary").limit(2 * sample_rows).toArrow()
     packed = sample.column("features").to_pylist()
     features = np.frombuffer(b"".join(packed), np.float16).astype(np.float32).reshape(-1, BUCKETS)
     return fit(features, sample.column("lang").to_pylist())
@@ -141,4 +143,4 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text", language:
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, language, score, ambiguous])
 
     empty = df.withColumns({language: F.lit(""), score: F.lit(0.0), ambiguous: F.lit(False)})
-    return df.mapInArrow(run, empty.schema)
+    return df.mapInArrow(released(run), empty.schema)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickforge.llm.names import free_names
-from tickforge.llm.workers import released
+from tickforge.llm.workers import released, small_batches
 from tickforge.sources.tables import materialize
 
 NGRAM_WORDS = 5
@@ -196,7 +196,7 @@ def _row_classes(df: DataFrame, row: str, text: str, threshold: float, target_re
     depth = prefix_depth(threshold, target_recall)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             digests, prefixes = [], []
             for i, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 found = shingles(t or "")
@@ -220,14 +220,14 @@ def _row_classes(df: DataFrame, row: str, text: str, threshold: float, target_re
     members = members.join(nodes.select("node", "copies"), "node")
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [shingles(t or "").tobytes() for t in batch.column("text").to_pylist()]
             names = ["root", "node", "copies", "block", "blocks"]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(found, pa.binary())], [*names, "found"])
 
     texts = documents.join(members, documents.id == members.node)
     sets = texts.select("root", "node", "copies", "block", "blocks", "text").mapInArrow(
-        shingle, "root bigint, node bigint, copies bigint, block int, blocks int, found binary")
+        released(shingle), "root bigint, node bigint, copies bigint, block int, blocks int, found binary")
     # A block meets itself and every other block of its group once.
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     dealt = sets.select("root", "node", "copies", "found", "block", other).select(
