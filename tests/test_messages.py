@@ -1,6 +1,8 @@
+from pyspark.sql import functions as F
+
 from tests.conftest import D
 from tickforge.functions.json_fields import decode_one
-from tickforge.operators.messages import classify_feed
+from tickforge.operators.messages import classify_feed, decode_messages
 
 # Made-up feed messages for the test, subscribed to BTC.
 FEED = [
@@ -57,3 +59,21 @@ def test_decoder_keeps_number_literals_and_is_strict():
     assert decode_one('{"id":"a\\ud800b"}') == (True, None, "a\ufffdb", None, None)
     assert decode_one('{"id":"\\ud83d\\ude00"}') == (True, None, "\U0001F600", None, None)
     assert decode_one("[" * 100000 + "]" * 100000)[0] is False
+
+
+def test_messages_of_one_row_group_are_spread_before_decoding(spark, tmp_path):
+    path = str(tmp_path / "feed")
+    text = F.format_string('{"type":"value","id":"BTC","time":%d,"value":"1.5"}', F.col("id"))  # made up for the test
+    spark.range(20_000).select(F.col("id").alias("seq"), text.alias("message")).coalesce(1).write.parquet(path)
+    settings = {"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.openCostInBytes": "1k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        decoded = decode_messages(spark.read.parquet(path)).where("valid")
+        rows = [r["count"] for r in decoded.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(rows) == 20_000 and max(rows) < 10_000

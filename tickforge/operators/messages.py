@@ -27,9 +27,10 @@ FILTERED = "filtered"
 def spread_for_python(df: DataFrame) -> DataFrame:
     """Spread rows over all cores before CPU-bound Python work.
 
-    A source with fewer splits than the cluster has cores (one large file, a
-    small micro-batch) would run the decoder in a few tasks.  Sources with
-    enough splits are left as they are, with no extra shuffle.
+    A source with fewer splits than the cluster has cores (a small micro-batch)
+    would run the decoder in a few tasks.  Of a larger one the number of splits says
+    little: all rows of a Parquet row group come from one of them.  So its rows are
+    dealt evenly, by hash, as that takes no sort.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
@@ -39,7 +40,7 @@ def spread_for_python(df: DataFrame) -> DataFrame:
         return df
     if splits < cores:
         return df.repartition(cores)
-    return df
+    return df.hint("rebalance", *df.columns)
 
 
 def decode_messages(feed: DataFrame, message_col: str = "message") -> DataFrame:
