@@ -138,6 +138,17 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(found[i]["class_id"] == 0 for i in range(12) if links[i]) and found[len(texts) - 1]["class_id"] == len(texts) - 2
 
 
+def test_links_that_join_a_large_group_grow_with_its_size(spark, monkeypatch):
+    base, joined = words(8, 200).split(), []
+    texts = [" ".join(base[:k] + ["new"] + base[k + 1 :]) for k in range(0, 192, 2)]
+    connected = near_duplicates.connected
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 8)
+    monkeypatch.setattr(near_duplicates, "connected", lambda links: joined.append(links.count()) or connected(links))
+    found = near_duplicates.near_duplicates(docs(spark, texts)).collect()
+    assert {(r["class_id"], r["links"]) for r in found} == {(0, len(texts) - 1)}
+    assert joined[-1] < 2 * len(texts)
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(4)
     parts = {"one": ["ka", "lo", "mi", "tu"], "two": ["sch", "ung", "ein", "er"], "three": ["eau", "oi", "que", "é"]}

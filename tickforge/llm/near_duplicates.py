@@ -120,7 +120,8 @@ def verify(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Compare two blocks of a group (or one with itself).
 
     Returns, for each member, its number of links into the other block, each counted with
-    the copies of the text it leads to, and one link that joins it to its found partners.
+    the copies of the text it leads to.  A ``part`` names members already joined.  One more row
+    joins each part to the first of those that the links connect it to.
     """
     first, second = (rows[rows["side"] == side].reset_index(drop=True) for side in (0, 1))
     alone = second.empty
@@ -135,24 +136,23 @@ def verify(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     for links, own, other in [(similar, first, second)] + ([] if alone else [(similar.T, second, first)]):
         some = links.any(axis=1)
         out.append(pd.DataFrame({"node": own["node"][some], "links": (links @ other["copies"].to_numpy(np.int64))[some]}))
-    # A spanning forest of the links, found by spreading the least label over the block pair.
-    size = len(first)
-    label = np.arange(size + (0 if alone else len(second)))
+    # Parts are joined by spreading the least label over the links between them.
+    names, part = np.unique(first["part"] if alone else pd.concat([first["part"], second["part"]]), return_inverse=True)
     a, b = np.nonzero(similar)
-    b = b if alone else b + size
-    edges = []
-    for i, j in zip(a.tolist(), b.tolist()):
+    pairs = np.unique(part[: len(first)][a] * len(names) + part[-len(second) :][b])
+    label = list(range(len(names)))
+
+    def least(i: int) -> int:
         while label[i] != i:
             label[i] = label[label[i]]
             i = label[i]
-        while label[j] != j:
-            label[j] = label[label[j]]
-            j = label[j]
-        if i != j:
-            label[max(i, j)] = min(i, j)
-            edges.append((i, j))
-    nodes = first["node"].to_list() + ([] if alone else second["node"].to_list())
-    out.append(pd.DataFrame({"node": [nodes[i] for i, _ in edges], "links": 0, "partner": [nodes[j] for _, j in edges]}))
+        return i
+
+    for i, j in zip((pairs // len(names)).tolist(), (pairs % len(names)).tolist()):
+        i, j = least(i), least(j)
+        label[max(i, j)] = min(i, j)
+    joined = [(i, least(i)) for i in range(len(names)) if label[i] != i]
+    out.append(pd.DataFrame({"node": [names[i] for i, _ in joined], "links": 0, "partner": [names[j] for _, j in joined]}))
     return pd.concat([x.reindex(columns=["node", "links", "partner"]) for x in out]).astype({"links": "int64", "partner": "Int64"})
 
 
@@ -213,8 +213,11 @@ def _row_classes(df: DataFrame, row: str, text: str, threshold: float, target_re
     nodes = materialize(nodes, "nodes")
     tries = nodes.select("node", F.posexplode("prefixes").alias("tree", "prefix"))
     heads = tries.groupBy("tree", "prefix").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
-    candidates = tries.join(heads, ["tree", "prefix"]).select(F.col("node").alias("a"), F.col("head").alias("b"))
-    groups = connected(candidates)
+    # A node has one head in each tree.  The least of them stands for it, so only heads need connecting.
+    headed = tries.join(heads, ["tree", "prefix"]).groupBy("node").agg(F.min("head").alias("least"), F.collect_set("head").alias("heads"))
+    headed = materialize(headed, "headed")
+    joined = connected(headed.select(F.explode("heads").alias("a"), F.col("least").alias("b"))).withColumnRenamed("node", "least")
+    groups = headed.join(joined, "least", "left").select("node", F.coalesce("root", "least").alias("root"))
     sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
     members = groups.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     members = members.join(nodes.select("node", "copies"), "node")
@@ -226,16 +229,23 @@ def _row_classes(df: DataFrame, row: str, text: str, threshold: float, target_re
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(found, pa.binary())], [*names, "found"])
 
     texts = documents.join(members, documents.id == members.node)
-    sets = texts.select("root", "node", "copies", "block", "blocks", "text").mapInArrow(
-        released(shingle), "root bigint, node bigint, copies bigint, block int, blocks int, found binary")
-    # A block meets itself and every other block of its group once.
+    sets = materialize(texts.select("root", "node", "copies", "block", "blocks", "text").mapInArrow(
+        released(shingle), "root bigint, node bigint, copies bigint, block int, blocks int, found binary"), "sets")
+
+    def compare(dealt: DataFrame, *blocks: str) -> DataFrame:
+        return dealt.groupBy("root", *blocks).applyInPandas(lambda rows: verify(rows, threshold), "node bigint, links bigint, partner bigint")
+
+    # Each block is first compared with itself.  What is joined there is one part to the other blocks,
+    # so that two blocks of near copies need one more link and not one for each member.
+    own = sets.select("root", "node", "copies", "found", "block", F.lit(0).alias("side"), F.col("node").alias("part"))
+    own = materialize(compare(own, "block"), "own_blocks")
+    parts = own.where("partner is not null").select("node", F.col("partner").alias("part"))
+    # Then it meets every other block of its group once.
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    dealt = sets.select("root", "node", "copies", "found", "block", other).select(
+    dealt = sets.where("blocks > 1").join(parts, "node", "left").select("*", other).where("block <> other").select(
         "root", "node", "copies", "found", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        (F.col("block") > F.col("other")).cast("int").alias("side"))
-    found = dealt.groupBy("root", "low", "high").applyInPandas(
-        lambda rows: verify(rows, threshold), "node bigint, links bigint, partner bigint")
-    found = materialize(found, "verified")
+        (F.col("block") > F.col("other")).cast("int").alias("side"), F.coalesce("part", "node").alias("part"))
+    found = own.union(materialize(compare(dealt, "low", "high"), "other_blocks"))
     classes = connected(found.where("partner is not null").select(F.col("node").alias("a"), F.col("partner").alias("b")))
     linked = found.groupBy("node").agg(F.sum("links").alias("links"))
     facts = nodes.select("digest", "node", "copies").join(classes, "node", "left").join(linked, "node", "left").select(
