@@ -1,10 +1,14 @@
 import datetime as dt
 import re
 
+from pyspark.sql import functions as F
+
 from tests.conftest import D, EDGE_TICKS, ticks_df
+from tickforge.operators import merge
 from tickforge.operators.bars import ohlc
 from tickforge.operators.merge import insert_if_absent, upsert_bars
 from tickforge.plans.bars import refresh_bars, refresh_periods, refresh_touched, touched_periods
+from tickforge.plans.feed import duplicate_tick_conflicts
 
 BARS_SCHEMA = ("market_id string, period_type string, period_date date, open decimal(18,2), "
                "high decimal(18,2), low decimal(18,2), close decimal(18,2)")
@@ -141,3 +145,18 @@ def test_failed_tick_append_adds_nothing(spark):
     assert store.read().count() == 3
     store.append(incoming)
     assert store.read().count() == len(EDGE_TICKS)
+
+
+def rows_by_task(df):
+    return [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_conflicts_of_a_large_feed_are_found_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge, "TASK_ROWS", 100)
+    # Made up for the test: each key is sent twice, with another price.
+    message = """concat('{"type":"value","id":"BTC","time":', 1700000000000 + id div 2, ',"value":"', id, '"}')"""
+    feed = spark.range(4000).selectExpr(
+        "id AS seq", "timestamp'2024-01-01' AS received_at", "'BTC' AS subscription", f"{message} AS message")
+    feed.write.parquet(str(tmp_path / "feed_messages.parquet"))
+    found = rows_by_task(duplicate_tick_conflicts(spark, str(tmp_path)))
+    assert sum(found) == 2000 and max(found) <= 100

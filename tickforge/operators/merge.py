@@ -12,6 +12,22 @@ from pyspark.sql import functions as F
 from tickforge.schemas import BAR_COLUMNS
 from tickforge.settings import BAR_KEY, TICK_KEY
 
+# Ticks of one task where many are compared by key.
+TASK_ROWS = 500_000
+
+
+def dealt_by_key(ticks: DataFrame, rows: int) -> DataFrame:
+    """Deal ticks by key so that no task holds many more than ``TASK_ROWS`` of ``rows`` in all.
+
+    Spark merges shuffled partitions up to a size in bytes.  Ticks take few bytes there and many in
+    sorts and hash tables, so the memory of a task would grow with the table up to that size.  Tables that fit
+    one task are left as they are.
+    """
+    if rows <= TASK_ROWS:
+        return ticks
+    least = int(ticks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ticks.repartition(max(least, -(-rows // TASK_ROWS)), *TICK_KEY)
+
 
 def first_writes(incoming: DataFrame, order_col: str = "seq", carry=()) -> DataFrame:
     """One row per tick key: the row with the lowest ``order_col`` wins, with its

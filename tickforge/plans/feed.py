@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickforge.functions.clock import local_day
 from tickforge.operators import messages as msg
 from tickforge.operators.bars import daily_parts, roll_up
-from tickforge.operators.merge import absent_keys, insert_if_absent as _insert_if_absent, upsert_bars
+from tickforge.operators.merge import absent_keys, dealt_by_key, insert_if_absent as _insert_if_absent, upsert_bars
 from tickforge.plans.bars import aggregated_markets, only_markets, refresh_touched, touched_periods as _touched
 from tickforge.schemas import TICK_COLUMNS
 from tickforge.settings import BAD_JSON, BAD_PRICE, BAD_TIME, BAR_KEY, NEW_YORK, PERIOD_TYPES
@@ -85,7 +85,8 @@ def price_disagreements(incoming: DataFrame) -> DataFrame:
 
 def duplicate_tick_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tick keys the feed sent more than once with disagreeing prices."""
-    return price_disagreements(msg.accepted_ticks(classified(spark, tables_dir)))
+    accepted = msg.accepted_ticks(classified(spark, tables_dir)).select("seq", "market_id", "time_raw", "price")
+    return price_disagreements(dealt_by_key(accepted, _feed(spark, tables_dir).count()))
 
 
 def touched_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
