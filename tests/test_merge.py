@@ -160,3 +160,12 @@ def test_conflicts_of_a_large_feed_are_found_in_tasks_of_bounded_size(spark, tmp
     feed.write.parquet(str(tmp_path / "feed_messages.parquet"))
     found = rows_by_task(duplicate_tick_conflicts(spark, str(tmp_path)))
     assert sum(found) == 2000 and max(found) <= 100
+
+
+def test_many_ticks_are_inserted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(merge, "TASK_ROWS", 100)
+    market = "if(id % 8 < 4, 'BTC', 'ETH') AS market_id"
+    stored = spark.range(0, 4000, 4).selectExpr(market, "id AS time_raw", "0.00BD AS price")
+    incoming = spark.range(4000).selectExpr("id AS seq", market, "id AS time_raw", "1.00BD AS price")
+    found = rows_by_task(insert_if_absent(stored, incoming, rows=5000))
+    assert sum(found) == 3000 and max(found) <= 100

@@ -49,12 +49,15 @@ def absent_keys(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return incoming.join(stored.select(*TICK_KEY), list(TICK_KEY), "left_anti")
 
 
-def insert_if_absent(stored: DataFrame, incoming: DataFrame, order_col: str = "seq", carry=()) -> DataFrame:
+def insert_if_absent(stored: DataFrame, incoming: DataFrame, order_col: str = "seq", carry=(),
+                     rows: int = 0) -> DataFrame:
     """Ticks to append: first write per key among ``incoming``, for keys not stored.
 
     Stored ticks are never changed, whatever their price.  Appending the result
     and running again yields no rows.  ``stored`` may leave out months without incoming ticks.
+    ``rows``, the number of ticks in both where it is known, bounds the ticks of a task.
     """
+    stored, incoming = dealt_by_key(stored, rows), dealt_by_key(incoming, rows)
     return absent_keys(first_writes(incoming, order_col, carry), stored)
 
 

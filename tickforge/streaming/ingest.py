@@ -152,18 +152,20 @@ class LiveIngest:
         classified = msg.classify_feed(batch).persist()
         try:
             # One small job gives the rejects' seq span for the quarantine check
-            # and the accepted ticks' months for the store.
+            # and the accepted ticks' number and months for the store.
             rejected = F.col("outcome").isin(BAD_JSON, BAD_TIME, BAD_PRICE)
             span = classified.agg(
                 F.min(F.when(rejected, F.col("seq"))).alias("seq_lo"),
                 F.max(F.when(rejected, F.col("seq"))).alias("seq_hi"),
+                F.count_if(F.col("outcome") == msg.ACCEPTED).alias("accepted"),
                 F.collect_set(F.when(F.col("outcome") == msg.ACCEPTED, tick_month("time_raw"))).alias("months"),
             ).first()
             self._quarantine(msg.rejected_messages(classified), span["seq_lo"], span["seq_hi"])
             accepted = msg.accepted_ticks(classified).select("seq", "market_id", "time_raw", "price")
             if self.bars is not None:
                 self._record_touched(accepted)
-            new = insert_if_absent(self.ticks.read(span["months"]), accepted)
+            stored = self.ticks.read(span["months"])
+            new = insert_if_absent(stored, accepted, rows=span["accepted"] + stored.count())
             if self.route:
                 new = new.join(self.markets.select("market_id", "table_name"), "market_id")
             self.ticks.append(new)
